@@ -1,0 +1,181 @@
+"""The columns of the fleet's tables, and the checks that inputs have them."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Columns = Mapping[str, str]
+
+TELEMETRY = {
+    "reading_id": "bigint",
+    "site": "string",
+    "reading_ts": "timestamp_ntz",
+    "wpp_id": "bigint",
+    "wtg_id": "bigint",
+    "tem_out": "double",
+    "wind_speed": "double",
+    "wind_speed_std": "double",
+    "rotor_spd": "double",
+    "gen_spd": "double",
+    "rainfall": "double",
+    "power_kw": "double",
+    "wind_dir": "double",
+    "blade_angle_ref": "double",
+    "blade1_position": "double",
+    "blade2_position": "double",
+    "blade3_position": "double",
+    "tem_gea_oil": "double",
+    "fault_code": "int",
+    "received_ts": "timestamp_ntz",
+}
+MINUTE_SAMPLES = {
+    "sample_id": "bigint",
+    "wtg_id": "bigint",
+    "sample_ts": "timestamp_ntz",
+    "tem_out": "double",
+    "wind_speed": "double",
+    "rotor_spd": "double",
+    "gen_spd": "double",
+    "received_ts": "timestamp_ntz",
+}
+MET_READINGS = {
+    "met_id": "bigint",
+    "tower_id": "bigint",
+    "wpp_id": "bigint",
+    "reading_ts": "timestamp_ntz",
+    "air_tc_3m_avg": "double",
+    "ws_icefree_avg": "double",
+    "ws_80m_avg": "double",
+    "ws_80m_std": "double",
+    "ws_40m_avg": "double",
+    "precip": "double",
+}
+INSPECTIONS = {
+    "defect_id": "bigint",
+    "site": "string",
+    "inspect_date": "date",
+    "wpp_id": "bigint",
+    "wtg_id": "bigint",
+    "severity": "int",
+    "defect_distance": "double",
+    "blade": "string",
+    "blade_edge": "string",
+    "defect_type": "string",
+    "contractor": "string",
+    "review_note": "string",
+}
+CONTRACTOR_REPORTS = {
+    "report_id": "bigint",
+    "defect_id": "bigint",
+    "contractor": "string",
+    "wtg_id": "bigint",
+    "inspect_date": "date",
+    "raw_score": "string",
+    "defect_distance": "double",
+    "delivered_ts": "timestamp_ntz",
+}
+SNAPSHOT = {
+    "site": "string",
+    "wpp_id": "bigint",
+    "wtg_id": "bigint",
+    "turbulence_turbine": "double",
+    "rain_wind": "double",
+    "severity": "double",
+    "inspect_date": "date",
+    "oem_id": "bigint",
+    "wtg_model_id": "bigint",
+    "cod_date": "date",
+    "turbine_age": "int",
+}
+WEAR_ARCHIVE = {"archive_id": "bigint", **SNAPSHOT}
+STORM_REPORTS = {
+    "storm_report_id": "bigint",
+    "wpp_id": "bigint",
+    "hazard": "string",
+    "start_ts": "timestamp_ntz",
+    "end_ts": "timestamp_ntz",
+    "narrative": "string",
+}
+TURBINES = {"wtg_id": "bigint", "wpp_id": "bigint", "oem_id": "bigint", "wtg_model_id": "bigint", "cod_date": "date"}
+FARMS = {"wpp_id": "bigint", "site": "string", "farm_name": "string", "elevation_m": "double"}
+TURBINE_MODELS = {"wtg_model_id": "bigint", "model_name": "string", "rotor_diameter_m": "double", "rated_kw": "double"}
+REGISTER_LINES = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
+SCORE_MAP = {"map_id": "bigint", "contractor": "string", "raw_score": "string", "severity": "int"}
+
+TABLES = {
+    "telemetry": TELEMETRY,
+    "minute_samples": MINUTE_SAMPLES,
+    "met_readings": MET_READINGS,
+    "inspections": INSPECTIONS,
+    "contractor_reports": CONTRACTOR_REPORTS,
+    "wear_archive": WEAR_ARCHIVE,
+    "storm_reports": STORM_REPORTS,
+    "turbines": TURBINES,
+    "farms": FARMS,
+    "turbine_models": TURBINE_MODELS,
+    "register_lines": REGISTER_LINES,
+    "score_map": SCORE_MAP,
+}
+
+# Headers of SCADA, mast and inspection exports that differ from ours by more than case and underscores.
+EXPORT_HEADERS = {
+    "TimeStamp": "reading_ts",
+    "Date": "inspect_date",
+    "WS_Thies_80m_Avg": "ws_80m_avg",
+    "WS_Thies_80m_Std": "ws_80m_std",
+}
+
+# For each declared type, the other stored types that are converted to it on reading.
+_CONVERTIBLE = {
+    "int": {"tinyint", "smallint", "bigint"},
+    "bigint": {"tinyint", "smallint", "int"},
+    "double": {"tinyint", "smallint", "int", "bigint", "float", "decimal"},
+    "date": {"timestamp", "timestamp_ntz"},
+    "timestamp_ntz": {"timestamp"},
+}
+
+
+class SchemaError(ValueError):
+    """A table lacks a column, or holds it under a type that cannot be used."""
+
+
+def ddl(columns: Columns) -> str:
+    """Spell declared columns as a schema string."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def declared_name(header: str, columns: Columns) -> str:
+    """Return the declared column that a header such as ``WindSpeed_STD`` stands for, or else the header."""
+
+    def bare(name: str) -> str:
+        return name.strip().replace("_", "").lower()
+
+    known = {bare(exported): name for exported, name in EXPORT_HEADERS.items() if name in columns}
+    known.update({bare(name): name for name in columns})
+    return known.get(bare(header), header)
+
+
+def conform(df: DataFrame, columns: Columns, table: str) -> DataFrame:
+    """Give the declared columns that ``df`` has their declared names and types; others pass through."""
+    names = [declared_name(header, columns) for header in df.columns]
+    if names != df.columns:
+        df = df.toDF(*names)
+    casts = {}
+    for name, found in df.dtypes:
+        wanted = columns.get(name, found)
+        if found == wanted:
+            continue
+        if found.split("(")[0] not in _CONVERTIBLE.get(wanted, ()):
+            raise SchemaError(f"Column {name} of {table} is {found}, but must be {wanted}")
+        casts[name] = F.col(name).cast(wanted)
+    return df.withColumns(casts) if casts else df
+
+
+def require_columns(df: DataFrame, names: Iterable[str], table: str) -> DataFrame:
+    """Return ``df``, or fail before any work starts with the names of all the columns it lacks."""
+    present = set(df.columns)
+    missing = [name for name in names if name not in present]
+    if missing:
+        raise SchemaError(f"{table} lacks required columns: {', '.join(missing)}")
+    return df
