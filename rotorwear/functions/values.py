@@ -1,5 +1,6 @@
 """Missing values, error codes and untidy text."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
@@ -38,6 +39,11 @@ def all_present(*values: ColumnOrName) -> Column:
     return reduce(and_, (as_column(value).isNotNull() for value in values))
 
 
+def constant_array(numbers: Iterable[float]) -> Column:
+    """An array of doubles. ``lit`` would make a call into the JVM for every element."""
+    return F.split(F.lit(",".join(repr(float(number)) for number in numbers)), ",").cast("array<double>")
+
+
 def tidy_text(value: ColumnOrName) -> Column:
     """Strip outer spaces and lower the case, for labels that people typed."""
     return F.lower(F.trim(value))

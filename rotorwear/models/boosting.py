@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwear.functions.statistics import DEFAULT_SEED
+from rotorwear.functions.values import constant_array
 from rotorwear.models.preparation import SEVERITY_INPUTS, ModelInputs, Preparation
 from rotorwear.operators.preprocessing import fill_gaps, learn_categories, learn_scales
 from rotorwear.operators.quantiles import column_quantiles
@@ -30,12 +31,16 @@ CELLS_PER_TASK = 20_000
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of an ensemble. ``learning_rate`` is the share of the remaining error that a tree corrects."""
+    """The size of an ensemble.
+
+    ``learning_rate`` is the share of the remaining error that a tree corrects. ``min_leaf_share`` is the
+    least share of the rows that a leaf must hold, which keeps trees from modelling broken sensors.
+    """
 
     max_depth: int = 4
     learning_rate: float = 0.5
     n_trees: int = 12
-    min_leaf_size: int = 5
+    min_leaf_share: float = 0.02
 
 
 @dataclass(frozen=True)
@@ -47,8 +52,7 @@ class BoostedModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``, which is finite whatever is missing from a row and is not clipped to any scale."""
-        prepared = df.withColumn("_features", array_to_vector(self.preparation.assemble_features()))
-        return self.trees.transform(prepared).drop("_features")
+        return self.trees.transform(_with_vectors(df, self.preparation)).drop("_features")
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the error reduction from the splits; all categories count as one input."""
@@ -76,11 +80,15 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows reduced to weighted cells, from which any number of models can be fitted."""
+    """Training rows reduced to cells, from which any number of models can be fitted.
+
+    A cell has the features' snapped values, the mean label and ``n_rows``, its weight.
+    """
 
     preparation: Preparation
     cells: DataFrame
-    n_levels: int
+    n_cells: int
+    levels: Mapping[str, Sequence[float]]
 
     @classmethod
     def build(
@@ -106,29 +114,28 @@ class TrainingSet:
         scales = learn_scales(complete, inputs.numeric)
         preparation = Preparation(inputs, medians, scales, learn_categories(cells, inputs.categorical))
 
-        # A fixed layout makes the fit independent of how the input happened to be split into files.
-        laid_out = cells.repartition(math.ceil(n_cells / CELLS_PER_TASK), *inputs.features)
-        vectors = laid_out.sortWithinPartitions(*inputs.features).select(
-            array_to_vector(preparation.assemble_features()).alias("_features"), "_label", "_weight"
-        )
-        return cls(preparation, vectors, finest + 1)
+        return cls(preparation, cells, n_cells, levels)
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> BoostedModel:
         """Grow an ensemble."""
+        # A fixed layout makes the fit independent of how the input happened to be split into files.
+        features = self.preparation.inputs.features
+        laid_out = self.cells.repartition(math.ceil(self.n_cells / CELLS_PER_TASK), *features)
+        vectors = _with_vectors(laid_out.sortWithinPartitions(*features), self.preparation)
         learner = GBTRegressor(
             featuresCol="_features",
-            labelCol="_label",
-            weightCol="_weight",
+            labelCol=self.preparation.inputs.label,
+            weightCol="n_rows",
             lossType="squared",
             maxIter=settings.n_trees,
             maxDepth=settings.max_depth,
             # MLlib fits the gradient of the squared error, which is twice the remaining error.
             stepSize=settings.learning_rate / 2,
-            minInstancesPerNode=settings.min_leaf_size,
-            maxBins=self.n_levels + 1,
+            minWeightFractionPerNode=settings.min_leaf_share,
+            maxBins=max(map(len, self.levels.values())) + 1,
             seed=DEFAULT_SEED,
         )
-        return BoostedModel(self.preparation, learner.fit(self.cells))
+        return BoostedModel(self.preparation, learner.fit(vectors))
 
 
 def fit_severity_model(train: DataFrame, settings: TreeSettings = TreeSettings()) -> BoostedModel:
@@ -136,6 +143,10 @@ def fit_severity_model(train: DataFrame, settings: TreeSettings = TreeSettings()
     return TrainingSet.build(train).fit(settings)
 
 
+def _with_vectors(df: DataFrame, preparation: Preparation) -> DataFrame:
+    return df.withColumn("_features", array_to_vector(preparation.assemble_features()))
+
+
 def _aggregate_cells(rows: DataFrame, inputs: ModelInputs, levels: Mapping[str, Sequence[float]]) -> DataFrame:
     """Group rows by category and by the nearest level of each numeric feature.
 
@@ -143,19 +154,18 @@ def _aggregate_cells(rows: DataFrame, inputs: ModelInputs, levels: Mapping[str,
     trees therefore apply to unsnapped rows as they are.
     """
     buckets = {name: f"_level_of_{name}" for name in levels}
-    borders = [[(low + high) / 2 for low, high in pairwise(values)] or [values[0]] for values in levels.values()]
+    # A constant feature's one level is repeated, because a Bucketizer needs two buckets.
+    levels = {name: values if len(values) > 1 else [*values, *values] for name, values in levels.items()}
+    borders = [sorted({(low + high) / 2 for low, high in pairwise(values)}) for values in levels.values()]
     bucketizer = Bucketizer(
-        splitsArray=[[-math.inf, *sorted(set(inner)), math.inf] for inner in borders],
-        inputCols=list(levels),
+        splitsArray=[[-math.inf, *inner, math.inf] for inner in borders],
+        inputCols=list(buckets),
         outputCols=list(buckets.values()),
     )
     cells = (
         bucketizer.transform(rows)
         .groupBy(*buckets.values(), inputs.categorical)
-        .agg(F.avg(inputs.label).alias("_label"), F.count("*").alias("_weight"))
+        .agg(F.avg(inputs.label).alias(inputs.label), F.count("*").alias("n_rows"))
     )
-    snapped = {
-        name: F.coalesce(F.get(F.lit(list(values)), F.col(buckets[name]).cast("int")), F.lit(values[-1]))
-        for name, values in levels.items()
-    }
+    snapped = {name: constant_array(levels[name])[F.col(bucket).cast("int")] for name, bucket in buckets.items()}
     return cells.withColumns(snapped).drop(*buckets.values())

@@ -60,7 +60,7 @@ def compare_feature_sets(
     additions = {"base": (), **families, "all": [name for family in families.values() for name in family]}
     inputs = [replace(SEVERITY_INPUTS, numeric=(*SEVERITY_INPUTS.numeric, *added)) for added in additions.values()]
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
-    models = run_concurrently(rows.sparkSession, lambda columns: TrainingSet.build(train, columns).fit(settings), inputs)
+    models = run_concurrently(rows.sparkSession, lambda used: TrainingSet.build(train, used).fit(settings), inputs)
 
     with_base = models[0].predict(test).withColumn("base_error", residual() ** 2).drop("prediction")
     trials = stack(

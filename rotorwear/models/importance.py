@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwear.functions.statistics import DEFAULT_SEED, uniform_draw
-from rotorwear.models.boosting import BoostedModel
+from rotorwear.functions.values import constant_array
+from rotorwear.models.boosting import BoostedModel, TrainingSet
 from rotorwear.models.diagnostics import mean_squared_error
+from rotorwear.operators.frames import stack
 from rotorwear.operators.ranking import number_rows
 from rotorwear.session import small_table
 
@@ -51,3 +53,22 @@ def permutation_importance(model: BoostedModel, test: DataFrame, key: str, seed:
         [(name, base, errors[name], errors[name] - base, rank) for name, rank in rank_importances(errors)],
         "feature string, base_mse double, shuffled_mse double, mse_increase double, importance_rank int",
     )
+
+
+def partial_dependence(model: BoostedModel, training: TrainingSet) -> DataFrame:
+    """Give the mean prediction over all training rows with one numeric input set in turn to each of its levels.
+
+    The rows of a cell share their predictions, so the cells are scored in their place.
+    """
+    features = model.preparation.inputs.features
+
+    def sweep(name: str) -> DataFrame:
+        others = training.cells.groupBy(*[other for other in features if other != name])
+        swept = others.agg(F.sum("n_rows").alias("n_rows")).withColumn(
+            "value", F.explode(constant_array(training.levels[name]))
+        )
+        return swept.withColumns({"feature": F.lit(name), name: F.col("value")})
+
+    trials = stack(map(sweep, training.levels))
+    weighted_mean = F.sum(F.col("prediction") * F.col("n_rows")) / F.sum("n_rows")
+    return model.predict(trials).groupBy("feature", "value").agg(weighted_mean.alias("mean_prediction"))

@@ -1,23 +1,52 @@
-"""What a turbine with new blades would produce, given more than the wind speed alone."""
+"""What a turbine with new blades would produce, given more than the wind speed alone.
 
-from pyspark.sql import DataFrame
+Power curves have much the same shape and differ mainly in height. So each turbine model gets a size,
+and the trees learn output per unit of size. Models share what is known about the shape, and one
+that has no first-year readings is treated as being of average size.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwear.functions import physics
 from rotorwear.functions.clock import day_of, life_year
-from rotorwear.functions.values import sensor_value
+from rotorwear.functions.values import all_present, sensor_value
 from rotorwear.models.boosting import BoostedModel, TrainingSet, TreeSettings
 from rotorwear.models.preparation import ModelInputs
 from rotorwear.operators.frames import replace_sentinel
-from rotorwear.operators.power import producing
+from rotorwear.operators.power import producing, wind_bin
 from rotorwear.operators.registers import attach_farm, attach_turbine
-
-POWER_INPUTS = ModelInputs(("wind_speed", "turbulence", "tem_out", "wind_dir", "elevation_m"), "wtg_model_id", "power_kw")
-POWER_TREES = TreeSettings(max_depth=6, n_trees=12)
+from rotorwear.session import broadcast_if_small, materialize
 
 # Wind speed decides most of the output and is resolved finely; the rest only bend the curve.
 _QUANTILE_STEPS = {"wind_speed": 64, "turbulence": 4, "tem_out": 4, "wind_dir": 4, "elevation_m": 4}
 
+POWER_INPUTS = ModelInputs(tuple(_QUANTILE_STEPS), "wtg_model_id", "power_per_size")
+POWER_TREES = TreeSettings(max_depth=5, n_trees=10, min_leaf_share=0.005)
+
+
+@dataclass(frozen=True)
+class PowerBaseline:
+    """The turbine models' sizes, and the trees that predict output per unit of size."""
+
+    sizes: DataFrame
+    trees: BoostedModel
+
+    @classmethod
+    def fit(cls, conditions: DataFrame, settings: TreeSettings = POWER_TREES) -> "PowerBaseline":
+        """Learn from the first year of :func:`operating_conditions` only, before erosion can have cost output."""
+        new_blades = conditions.where(F.col("life_year") == 1)
+        sizes = broadcast_if_small(materialize(_model_sizes(new_blades)))
+        train = _with_size(new_blades, sizes).withColumn("power_per_size", F.col("power_kw") / F.col("size"))
+        return cls(sizes, TrainingSet.build(train, POWER_INPUTS, _QUANTILE_STEPS).fit(settings))
+
+    def predict(self, conditions: DataFrame) -> DataFrame:
+        """Add ``expected_kw``."""
+        scored = self.trees.predict(_with_size(conditions, self.sizes))
+        return scored.select(*conditions.columns, (F.col("prediction") * F.col("size")).alias("expected_kw"))
+
 
 def operating_conditions(telemetry: DataFrame, turbines: DataFrame, farms: DataFrame) -> DataFrame:
     """The readings of producing, commissioned turbines with the model's inputs and their ``life_year``."""
@@ -31,22 +60,30 @@ def operating_conditions(telemetry: DataFrame, turbines: DataFrame, farms: DataF
     return conditions.where(F.col("life_year") >= 1).select("wtg_id", "life_year", *POWER_INPUTS.features, "power_kw")
 
 
-def fit_power_baseline(conditions: DataFrame, settings: TreeSettings = POWER_TREES) -> BoostedModel:
-    """Learn power from the turbines' first year only, before erosion can have cost any."""
-    return TrainingSet.build(conditions.where(F.col("life_year") == 1), POWER_INPUTS, _QUANTILE_STEPS).fit(settings)
-
-
-def under_performance(conditions: DataFrame, baseline: BoostedModel) -> DataFrame:
+def under_performance(conditions: DataFrame, baseline: PowerBaseline) -> DataFrame:
     """Per turbine and year of life, compare output with the baseline; a positive residual is a shortfall."""
-    shortfall = F.col("prediction") - F.col("power_kw")
+    shortfall = F.col("expected_kw") - F.col("power_kw")
     return (
         baseline.predict(conditions)
         .groupBy("wtg_id", "life_year")
         .agg(
             F.count("*").alias("n_readings"),
             F.avg("power_kw").alias("mean_power_kw"),
-            F.avg("prediction").alias("mean_expected_kw"),
+            F.avg("expected_kw").alias("mean_expected_kw"),
             F.avg(shortfall).alias("mean_residual_kw"),
             F.sqrt(F.avg(shortfall * shortfall)).alias("rmse_kw"),
         )
     )
+
+
+def _model_sizes(readings: DataFrame) -> DataFrame:
+    """Each model's output over what the fleet's average turbine gave in the same winds."""
+    classes = readings.groupBy("wtg_model_id", wind_bin()).agg(F.count("*").alias("n"), F.sum("power_kw").alias("kw"))
+    same_wind = Window.partitionBy("wind_bin")
+    compared = classes.withColumn("fleet_kw", F.col("n") * F.sum("kw").over(same_wind) / F.sum("n").over(same_wind))
+    sizes = compared.groupBy("wtg_model_id").agg(F.try_divide(F.sum("kw"), F.sum("fleet_kw")).alias("size"))
+    return sizes.where(all_present("wtg_model_id") & (F.col("size") > 0))
+
+
+def _with_size(conditions: DataFrame, sizes: DataFrame) -> DataFrame:
+    return conditions.join(sizes, "wtg_model_id", "left").fillna({"size": 1.0})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rotorwear.functions.statistics import DEFAULT_SEED
 from rotorwear.models.boosting import BoostedModel, TrainingSet, TreeSettings
-from rotorwear.models.diagnostics import mean_squared_error
+from rotorwear.models.diagnostics import mean_squared_error, r_squared
 from rotorwear.operators.frames import stack
 from rotorwear.operators.training_rows import assign_folds
 from rotorwear.session import materialize, run_concurrently
@@ -47,8 +47,8 @@ def out_of_fold_predictions(rows: DataFrame, candidates: Sequence[TreeSettings])
         raise ValueError("Cross-validation needs rows in at least two folds")
 
     def predict_fold(number: int) -> list[DataFrame]:
-        training = TrainingSet.build(rows.where(fold != number))
-        return [model.predict(rows.where(fold == number)) for model in run_concurrently(spark, training.fit, candidates)]
+        models = run_concurrently(spark, TrainingSet.build(rows.where(fold != number)).fit, candidates)
+        return [model.predict(rows.where(fold == number)) for model in models]
 
     return [stack(parts) for parts in zip(*run_concurrently(spark, predict_fold, folds))]
 
@@ -70,6 +70,23 @@ def cross_validate(
     return materialize(predictions)
 
 
+def generalization(rows: DataFrame, units: Mapping[str, str], n_folds: int = 3) -> DataFrame:
+    """Cross-validate once per unit, such as turbine or site, always holding out all rows of a unit together.
+
+    ``units`` maps a name to the column that identifies the unit.
+    """
+
+    def accuracy(unit: str) -> DataFrame:
+        return cross_validate(rows, [units[unit]], n_folds).select(
+            F.lit(unit).alias("held_out"),
+            F.count("*").alias("n_rows"),
+            F.sqrt(mean_squared_error()).alias("rmse"),
+            r_squared().alias("r_squared"),
+        )
+
+    return stack(run_concurrently(rows.sparkSession, accuracy, units))
+
+
 def random_search(
     train: DataFrame,
     keys: Sequence[str],

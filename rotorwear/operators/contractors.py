@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwear.functions.values import all_present, nan_to_null, tidy_text
+from rotorwear.operators.defects import distinct_defects, on_scale
 from rotorwear.operators.registers import attach_farm, attach_turbine
 
 # Which report a stored defect's score came from; null until one has been merged.
@@ -48,6 +49,30 @@ def current_reports(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return grouped.select("defect_id", "latest.*", "n_reports")
 
 
+def contractor_agreement(defects: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per contractor, compare the scores that it gave to known defects with the scores on record.
+
+    A ``mean_shift`` far from 0 says that the contractor's row of the score map needs another look.
+    """
+    on_record = distinct_defects(defects, "severity").where(on_scale()).withColumnRenamed("severity", "recorded")
+    votes = scored.where(is_usable()).groupBy("defect_id", "contractor", "severity").count()
+    shift, count = F.col("severity") - F.col("recorded"), F.col("count")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value.cast("int") * count) / F.sum(count)
+
+    return (
+        votes.join(on_record, "defect_id")
+        .groupBy("contractor")
+        .agg(
+            F.sum(count).alias("n_rescored"),
+            mean(shift == 0).alias("same_share"),
+            mean(F.abs(shift) <= 1).alias("within_one_share"),
+            mean(shift).alias("mean_shift"),
+        )
+    )
+
+
 def merge_reports(defects: DataFrame, scored: DataFrame, turbines: DataFrame, farms: DataFrame) -> DataFrame:
     """Merge scored reports into defects that have one row each and the :data:`REPORT_STAMP` columns.
 

@@ -36,7 +36,9 @@ def shows_wear(severity_above: int = COSMETIC, distance_above: float = ROOT_ZONE
     return (F.col("severity") > severity_above) & (nan_to_null("defect_distance") > distance_above)
 
 
-def filter_defects(defects: DataFrame, severity_above: int = COSMETIC, distance_above: float = ROOT_ZONE_M) -> DataFrame:
+def filter_defects(
+    defects: DataFrame, severity_above: int = COSMETIC, distance_above: float = ROOT_ZONE_M
+) -> DataFrame:
     """Keep the defects that count towards a label; see :func:`shows_wear`."""
     require_columns(defects, ["severity", "defect_distance"], "inspections")
     return defects.where(shows_wear(severity_above, distance_above))
@@ -103,7 +105,8 @@ def check_defects(defects: DataFrame, turbines: DataFrame, models: DataFrame, fa
     require_columns(defects, ["defect_id", *LABEL_KEYS, "severity", "defect_distance"], "inspections")
     listed_turbines = turbines.select("wtg_id", "wtg_model_id", F.lit(True).alias("turbine_listed"))
     listed_sites = broadcast_if_small(materialize(farms.select("site", F.lit(True).alias("site_listed")).distinct()))
-    looked_up = turbine_specs(defects.join(listed_turbines, "wtg_id", "left"), models).join(listed_sites, "site", "left")
+    sized = turbine_specs(defects.join(listed_turbines, "wtg_id", "left"), models)
+    looked_up = sized.join(listed_sites, "site", "left")
 
     distance = nan_to_null("defect_distance")
     rules = {

@@ -39,10 +39,11 @@ def latest_erosion(defects: DataFrame) -> DataFrame:
     score = F.when(is_leading_edge_wear() & on_scale(), F.col("severity")).otherwise(COSMETIC)
     costly = score >= AFFECTS_PERFORMANCE
     named_blades = sum((F.count_if(costly & (F.col("blade") == blade)) > 0).cast("int") for blade in BLADES)
+    n_blades = F.greatest(named_blades, F.max(costly.cast("int")))
     visits = (
         defects.where(all_present("wtg_id", "inspect_date"))
         .groupBy("wtg_id", "inspect_date")
-        .agg(F.max(score).alias("erosion_severity"), F.greatest(named_blades, F.max(costly.cast("int"))).alias("n_blades"))
+        .agg(F.max(score).alias("erosion_severity"), n_blades.alias("n_blades"))
     )
     last = visits.groupBy("wtg_id").agg(F.max(F.struct("inspect_date", "erosion_severity", "n_blades")).alias("last"))
     return last.select("wtg_id", "last.*")
@@ -57,8 +58,8 @@ def erosion_losses(
     make it noisy, so ``loss_share`` blends it with the pooled loss of all turbines in the same condition.
     Blades that were inspected and found sound lose nothing to erosion.
     """
-    mwh_per_kw = 24 * DAYS_PER_YEAR / 1000
-    output = attributable(telemetry).groupBy("wtg_id").agg((F.avg(nan_to_null("power_kw")) * mwh_per_kw).alias("annual_mwh"))
+    annual_mwh = F.avg(nan_to_null("power_kw")) * 24 * DAYS_PER_YEAR / 1000
+    output = attributable(telemetry).groupBy("wtg_id").agg(annual_mwh.alias("annual_mwh"))
     energy = [F.sum(name).alias(name) for name in ("n_readings", "actual_kwh", "expected_kwh")]
     measured = later_performance(telemetry, turbines).groupBy("wtg_id").agg(*energy)
     fleet = turbines.select("wtg_id")
@@ -67,14 +68,14 @@ def erosion_losses(
     fleet = materialize(fleet.withColumn("measured_loss", 1 - performance_ratio()))
 
     # One row per score on the scale and one for the uninspected.
-    peers = fleet.groupBy("erosion_severity").agg(*energy)
-    peers = F.broadcast(peers.select("erosion_severity", F.coalesce(1 - performance_ratio(), F.lit(0.0)).alias("peer_loss")))
+    pooled_loss = F.coalesce(1 - performance_ratio(), F.lit(0.0)).alias("peer_loss")
+    peers = F.broadcast(fleet.groupBy("erosion_severity").agg(*energy).select("erosion_severity", pooled_loss))
     trust = F.col("n_readings") / (F.col("n_readings") + economics.prior_readings)
     blended = F.coalesce(trust * F.col("measured_loss") + (1 - trust) * F.col("peer_loss"), "peer_loss")
     bounded = F.least(F.greatest(blended, F.lit(0.0)), F.lit(economics.max_loss))
-    loss = F.when(F.col("erosion_severity") < AFFECTS_PERFORMANCE, 0.0).otherwise(bounded)
+    loss = F.when(F.col("erosion_severity") < AFFECTS_PERFORMANCE, 0.0).otherwise(bounded).alias("loss_share")
     return join_null_safe(fleet, peers, ["erosion_severity"]).select(
-        "wtg_id", "inspect_date", "erosion_severity", "n_blades", "annual_mwh", "measured_loss", loss.alias("loss_share")
+        "wtg_id", "inspect_date", "erosion_severity", "n_blades", "annual_mwh", "measured_loss", loss
     )
 
 

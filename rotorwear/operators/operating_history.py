@@ -44,18 +44,23 @@ def daily_faults(telemetry: DataFrame) -> DataFrame:
     """Count fault starts and minutes of downtime per turbine, fault code and day.
 
     A reading with a fault code starts a fault unless the one before it, at most ten minutes
-    earlier, has the same code. Readings are compared within a turbine's day; those of the last ten
-    minutes are also lent to the next day, so that a fault can run through midnight.
+    earlier, has the same code. Only the days on which a turbine reports a fault are looked at.
+    The readings of a day's last ten minutes are lent to the next day, so that a fault can run
+    through midnight although each day is handled on its own.
     """
-    time, step = F.col("reading_ts"), F.lit(timedelta(minutes=SLOT_MINUTES))
-    readings = current_readings(telemetry, ["fault_code"]).withColumn(
-        "reading_day", F.explode(F.array_distinct(F.array(day_of(time), day_of(time + step))))
-    )
-    in_order = Window.partitionBy("wtg_id", "reading_day").orderBy(time)
-    continues = (F.lag("fault_code").over(in_order) == F.col("fault_code")) & (F.lag(time).over(in_order) + step >= time)
-    down = readings.withColumn("continues", continues).where(
-        (F.col("fault_code") > 0) & (day_of(time) == F.col("reading_day"))
+    time, code, step = F.col("reading_ts"), F.col("fault_code"), F.lit(timedelta(minutes=SLOT_MINUTES))
+    day_keys = ["wtg_id", "reading_day"]
+    fault_days = telemetry.where(code > 0).select("wtg_id", day_of(time).alias("reading_day")).distinct()
+    nearby = (
+        attributable(telemetry)
+        .withColumn("reading_day", F.explode(F.array_distinct(F.array(day_of(time), day_of(time + step)))))
+        .join(broadcast_if_small(materialize(fault_days)), day_keys, "left_semi")
     )
+    readings = current_readings(nearby, ["fault_code"], within=["reading_day"])
+
+    in_order = Window.partitionBy(*day_keys).orderBy(time)
+    continues = (F.lag(code).over(in_order) == code) & (F.lag(time).over(in_order) + step >= time)
+    down = readings.withColumn("continues", continues).where((code > 0) & (day_of(time) == F.col("reading_day")))
     return down.groupBy("wtg_id", "reading_day", "fault_code").agg(
         (F.count("*") - F.count_if("continues")).alias("n_faults"),
         (F.count("*") * SLOT_MINUTES).alias("down_minutes"),

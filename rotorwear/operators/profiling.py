@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rotorwear.functions.values import all_present
-from rotorwear.operators.frames import columns_of_type, long_form, nulls_for_nan
+from rotorwear.operators.frames import cast_columns, long_form, nulls_for_nan, select_by_type
 from rotorwear.operators.quantiles import exact_quantiles
 from rotorwear.operators.readings import attributable
 from rotorwear.session import materialize
@@ -21,14 +21,16 @@ _KERNEL_REACH = 39
 _SKETCH_LOG_SIZE = 14
 
 
-def summarize_columns(df: DataFrame, figures: Mapping[str, Sequence[Column]], name: str, by: Sequence[str] = ()) -> DataFrame:
+def summarize_columns(
+    df: DataFrame, figures: Mapping[str, Sequence[Column]], name: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Compute each column's aggregates in one pass, and return them as one row per column."""
     rows = F.array(*[F.struct(F.lit(column).alias(name), *aggregates) for column, aggregates in figures.items()])
     return df.groupBy(*by).agg(rows.alias("_rows")).select(*by, F.inline("_rows"))
 
 
 def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return nulls_for_nan(df.select([F.col(name).cast("double") for name in columns]))
+    return nulls_for_nan(cast_columns(df.select(*columns), dict.fromkeys(columns, "double")))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def preview(df: DataFrame, order_by: Sequence[Column], n: int = 5) -> DataFrame:
 
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Give the count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
-    columns = columns_of_type(df, NumericType)
+    columns = select_by_type(df, NumericType).columns
     figures = {
         name: [
             F.count(name).alias("n_values"),
@@ -141,12 +143,12 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 100, marg
     )
 
     place, reach = (F.col("value") - origin) / step, _KERNEL_REACH * bandwidth / step
-    reached = F.sequence(F.greatest(F.floor(place - reach), F.lit(0)), F.least(F.ceil(place + reach), F.lit(points - 1)))
+    first, last = F.greatest(F.floor(place - reach), F.lit(0)), F.least(F.ceil(place + reach), F.lit(points - 1))
     x = origin + F.col("point") * step
     distance = (x - F.col("value")) / bandwidth
     sums = (
         values.join(F.broadcast(axes), "feature")
-        .withColumn("point", F.explode(reached))
+        .withColumn("point", F.explode(F.sequence(first, last)))
         .groupBy("feature", "point")
         .agg(F.sum(F.exp(-distance * distance / 2)).alias("kernel_sum"))
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwear.functions.values import nan_to_null
+from rotorwear.functions.values import constant_array, nan_to_null
 from rotorwear.operators.frames import join_null_safe, long_form
 from rotorwear.session import broadcast_if_small, materialize
 
@@ -43,7 +43,7 @@ def exact_quantiles(
         (F.col(frequency) if frequency else F.lit(1)).alias("_frequency"),
     )
     values = values.where(F.col("_value").isNotNull()).withColumn("_range", _range_of(F.col("_value")))
-    positions = F.transform(F.lit([float(p) for p in probabilities]), lambda p: p * (F.col("_total") - 1))
+    positions = F.transform(constant_array(probabilities), lambda p: p * (F.col("_total") - 1))
 
     in_order = Window.partitionBy(*keys).orderBy("_range")
     spans = _count_spans(values, [*keys, "_range"]).withColumns(

@@ -13,6 +13,7 @@ from rotorwear.functions.weather import direction_components
 from rotorwear.operators.frames import ensure_column, fill_zero
 from rotorwear.operators.ranking import number_rows
 from rotorwear.operators.registers import attach_farm, attach_rotor
+from rotorwear.session import broadcast_if_small, materialize
 from rotorwear.sources.schemas import require_columns
 
 READING_KEYS = ("reading_id", "site", "reading_ts", "wpp_id", "wtg_id")
@@ -51,17 +52,33 @@ def in_sample(fraction: float = 0.1, seed: int = DEFAULT_SEED) -> Column:
     return uniform_draw("reading_id", purpose="sample", seed=seed) < fraction
 
 
-def current_readings(telemetry: DataFrame, columns: Sequence[str], aggregates: Sequence[Column] = ()) -> DataFrame:
+def current_readings(
+    telemetry: DataFrame, columns: Sequence[str], aggregates: Sequence[Column] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """Keep one reading per turbine and time: the last received, then the one with the greatest id.
 
     ``columns`` all come from that one row, and ``aggregates`` are computed over all its rivals.
-    Copies collapse before the shuffle.
+    ``within`` names further columns to group by. Copies collapse before the shuffle.
     """
     winner = F.max_by(F.struct(*columns), F.struct("received_ts", "reading_id")).alias("_winner")
-    grouped = attributable(telemetry).groupBy("wtg_id", "reading_ts").agg(winner, *aggregates)
+    grouped = attributable(telemetry).groupBy("wtg_id", "reading_ts", *within).agg(winner, *aggregates)
     return grouped.select(*["_winner.*" if name == "_winner" else name for name in grouped.columns])
 
 
+def compact_readings(telemetry: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`current_readings` for wide rows, with the ``n_versions`` and ``n_rows`` that each one stands for.
+
+    Nearly all readings have no rival. A count of the keys alone finds those that do, and only they
+    are sorted and compared.
+    """
+    keys, readings = ["wtg_id", "reading_ts"], attributable(telemetry)
+    contested = broadcast_if_small(materialize(readings.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)))
+    tallies = [F.count_distinct("reading_id").alias("n_versions"), F.count("*").alias("n_rows")]
+    winners = current_readings(readings.join(contested, keys, "left_semi"), columns, tallies)
+    unrivalled = readings.join(contested, keys, "left_anti").withColumns({"n_versions": F.lit(1), "n_rows": F.lit(1)})
+    return winners.unionByName(unrivalled.select(*winners.columns))
+
+
 def enrich_readings(telemetry: DataFrame, turbines: DataFrame, models: DataFrame, farms: DataFrame) -> DataFrame:
     """Give dated readings their rotor size and elevation, and count every missing measure as 0.
 

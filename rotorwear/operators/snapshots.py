@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwear.functions import ColumnOrName
 from rotorwear.functions.clock import turbine_age
+from rotorwear.operators.defect_summaries import severity_history
 from rotorwear.operators.defects import erosion_defects, inspection_severity
-from rotorwear.operators.point_in_time import point_in_time_totals
+from rotorwear.operators.point_in_time import period_totals, point_in_time_totals
 from rotorwear.operators.readings import attributable, history_before
 from rotorwear.operators.registers import TURBINE_ATTRIBUTES, attach_turbine, turbine_specs
-from rotorwear.operators.wear import WEAR_SUMS, at_blade_tip, daily_wear, wear_sums
+from rotorwear.operators.wear import WEAR_SUMS, add_rain_wind, at_blade_tip, daily_wear, wear_sums
 from rotorwear.session import materialize
 from rotorwear.sources.schemas import SNAPSHOT
 
@@ -67,6 +68,30 @@ def visit_snapshot(visits: DataFrame, daily: DataFrame, turbines: DataFrame, mod
     return add_turbine_facts(totals, turbines, models, "inspect_date")
 
 
+def wear_between_inspections(
+    defects: DataFrame, telemetry: DataFrame, turbines: DataFrame, models: DataFrame
+) -> DataFrame:
+    """For each inspection after a turbine's first, give the wear since the one before and the change in severity.
+
+    Lifetime totals mix a turbine's past into every row. These differences do not, and a clear fall in
+    severity points to a repair that the snapshot knows nothing about.
+    """
+    in_order = Window.partitionBy("wtg_id").orderBy("inspect_date")
+    steps = severity_history(defects).select(
+        "wtg_id",
+        F.lag("inspect_date").over(in_order).alias("previous_date"),
+        "inspect_date",
+        "severity",
+        (F.col("severity") - F.lag("severity").over(in_order)).alias("severity_change"),
+    )
+    periods = steps.where(F.col("previous_date").isNotNull())
+    daily = daily_wear(telemetry, ["wtg_id"])
+    totals = period_totals(periods, daily, ["wtg_id"], WEAR_SUMS, start="previous_date", end="inspect_date")
+    return add_rain_wind(totals, turbines, models).select(
+        *steps.columns, F.col("n_readings").cast("long"), "turbulence_turbine", "rain_wind"
+    )
+
+
 def wear_as_of(telemetry: DataFrame, turbines: DataFrame, models: DataFrame, as_of: date) -> DataFrame:
     """Describe every turbine with earlier readings as a snapshot would if it were inspected on ``as_of``."""
     sums = wear_sums(history_before(attributable(telemetry), as_of), ["wtg_id"])

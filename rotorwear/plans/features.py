@@ -23,7 +23,9 @@ def _archive(spark: SparkSession, data_dir: str, train_before: date) -> DataFram
     return FleetData(spark, data_dir).wear_archive.withColumn("is_train", F.col("inspect_date") < F.lit(train_before))
 
 
-def train_test_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Split the cleaned snapshot at random, repeatably, into training and test rows."""
     clean = clean_snapshot(FleetData(spark, data_dir).wear_archive).select("archive_id", "wtg_id", "severity")
     return training_rows.train_test_split(clean, ["archive_id"], test_share, seed)
@@ -31,8 +33,9 @@ def train_test_split(spark: SparkSession, data_dir: str, test_share: float = 0.2
 
 def impute_median(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Fill the gaps in the model's numeric features with their training medians."""
-    rows = log_features(_archive(spark, data_dir, train_before)).select("archive_id", "is_train", *SEVERITY_INPUTS.numeric)
-    medians = preprocessing.learn_medians(rows.where("is_train"), SEVERITY_INPUTS.numeric)
+    numeric = SEVERITY_INPUTS.numeric
+    rows = log_features(_archive(spark, data_dir, train_before)).select("archive_id", "is_train", *numeric)
+    medians = preprocessing.learn_medians(rows.where("is_train"), numeric)
     return preprocessing.fill_gaps(rows, medians, counter="n_imputed")
 
 
@@ -66,7 +69,8 @@ def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in the sensor channels with each channel's mean."""
-    readings = replace_sentinel(FleetData(spark, data_dir).telemetry.select("reading_id", "wtg_id", *CHANNELS), CHANNELS)
+    raw = FleetData(spark, data_dir).telemetry.select("reading_id", "wtg_id", *CHANNELS)
+    readings = replace_sentinel(raw, CHANNELS)
     return preprocessing.fill_gaps(readings, preprocessing.learn_means(readings, CHANNELS), counter="n_imputed")
 
 

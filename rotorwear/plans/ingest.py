@@ -7,7 +7,7 @@ from rotorwear.functions.values import all_present, or_zero
 from rotorwear.operators.contractors import REPORT_STAMP, harmonize_scores, merge_reports, unusable_reports
 from rotorwear.operators.defects import check_defects
 from rotorwear.operators.frames import ensure_column, nulls_for_nan, require_unique
-from rotorwear.operators.readings import CHANNELS, current_readings
+from rotorwear.operators.readings import CHANNELS, compact_readings
 from rotorwear.operators.registers import apply_register_lines
 from rotorwear.session import materialize, new_run_folder
 from rotorwear.sources import files
@@ -44,11 +44,10 @@ def telemetry_deduplicate(spark: SparkSession, data_dir: str, output_dir: str |
     reason = F.when(F.col("wtg_id").isNull(), "no_turbine").otherwise("no_time")
     store.write(telemetry.where(~all_present("wtg_id", "reading_ts")).withColumn("reason", reason), "quarantine")
 
-    tallies = [F.count_distinct("reading_id").alias("n_versions"), F.count("*").alias("n_rows")]
-    current = current_readings(telemetry, ["reading_id", "site", "wpp_id", *CHANNELS, "received_ts"], tallies)
-    by_site = nulls_for_nan(current).withColumn("site_key", site_key("site"))
-    files.overwriting(by_site).option("partitionOverwriteMode", "static").partitionBy("site_key").parquet(store.path("telemetry"))
-    return spark.read.schema(by_site.schema).parquet(store.path("telemetry")).drop("site_key")
+    current = compact_readings(telemetry, ["reading_id", "site", "wpp_id", *CHANNELS, "received_ts"])
+    by_site, path = nulls_for_nan(current).withColumn("site_key", site_key("site")), store.path("telemetry")
+    files.overwriting(by_site).option("partitionOverwriteMode", "static").partitionBy("site_key").parquet(path)
+    return spark.read.schema(by_site.schema).parquet(path).drop("site_key")
 
 
 def inspections_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +104,7 @@ def register_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or new_run_folder(spark, "register_upsert")
     data = FleetData(spark, data_dir)
-    lines = parse_register_lines(data.register_lines).where(F.col("line_status").isin(*USABLE_STATUSES))
+    lines = materialize(parse_register_lines(data.register_lines)).where(F.col("line_status").isin(*USABLE_STATUSES))
     table = KeyedTable(spark, f"{output_dir}/turbines", {**TURBINES, "merge_action": "string"}, ["wtg_id"])
     is_first_run = table.last_version() is None
     merged = materialize(apply_register_lines(data.turbines if is_first_run else table.read(), lines))

@@ -31,6 +31,13 @@ def harmonize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return contractors.harmonize_scores(reports, data.score_map)
 
 
+def contractor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the common scale: how closely each contractor's translated scores repeat those on record."""
+    data = FleetData(spark, data_dir)
+    scored = contractors.add_common_score(data.contractor_reports, data.score_map)
+    return contractors.contractor_agreement(data.inspections, scored)
+
+
 def uninspected_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the registered turbines that have no inspection record, with their sites."""
     data = FleetData(spark, data_dir)

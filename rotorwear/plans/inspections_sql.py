@@ -40,6 +40,16 @@ FROM contractor_reports r
 LEFT JOIN score_map m ON m.contractor = {tidy("r.contractor")} AND m.raw_score = {tidy("r.raw_score")}
 """
 
+CONTRACTOR_AGREEMENT = f"""
+SELECT m.contractor, count(*) AS n_rescored, avg((m.severity = d.severity)::INT) AS same_share,
+       avg((abs(m.severity - d.severity) <= 1)::INT) AS within_one_share, avg(m.severity - d.severity) AS mean_shift
+FROM contractor_reports r
+JOIN score_map m ON m.contractor = {tidy("r.contractor")} AND m.raw_score = {tidy("r.raw_score")}
+JOIN {_DEFECTS} d USING (defect_id)
+WHERE d.severity BETWEEN 1 AND 5
+GROUP BY m.contractor
+"""
+
 UNINSPECTED_TURBINES = """
 SELECT wtg_id, wpp_id, site, wtg_model_id, cod_date
 FROM turbines t LEFT JOIN farms USING (wpp_id)

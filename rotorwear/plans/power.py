@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwear.models.power_baseline import fit_power_baseline, operating_conditions, under_performance
+from rotorwear.models.power_baseline import PowerBaseline, operating_conditions, under_performance
 from rotorwear.operators import economics, power
 from rotorwear.sources.fleet import FleetData
 
@@ -35,7 +35,7 @@ def power_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how new blades perform under many conditions, and measure each turbine's later shortfall."""
     data = FleetData(spark, data_dir)
     conditions = operating_conditions(data.telemetry, data.turbines, data.farms)
-    return under_performance(conditions, fit_power_baseline(conditions))
+    return under_performance(conditions, PowerBaseline.fit(conditions))
 
 
 def repair_payback(

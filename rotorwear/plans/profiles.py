@@ -24,7 +24,8 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows that each stage of the snapshot and modelling jobs keeps."""
     data = FleetData(spark, data_dir)
     first_days = data.telemetry.groupBy("site", "wtg_id").agg(day_of(F.min("reading_ts")).alias("first_day"))
-    labels = filter_defects(data.inspections).select(*LABEL_KEYS).distinct().join(first_days, ["site", "wtg_id"], "left")
+    label_keys = filter_defects(data.inspections).select(*LABEL_KEYS).distinct()
+    labels = label_keys.join(first_days, ["site", "wtg_id"], "left")
     archive = log_features(nulls_for_nan(data.wear_archive))
 
     every_row, complete = F.lit(True), is_complete(archive.columns)

@@ -26,6 +26,8 @@ DESCRIBE_NUMERIC = f"""
 WITH numbers AS (
     SELECT COLUMNS(* EXCLUDE (site, inspect_date, cod_date))::DOUBLE
     FROM (SELECT * REPLACE ({FILLED_AGE} AS turbine_age) FROM ({ARCHIVE}))
+    UNION ALL BY NAME
+    SELECT NULL AS archive_id -- keeps the columns listed when the table is empty
 )
 SELECT column_name, count(cell) AS n_values, avg(cell) AS mean_value, stddev_samp(cell) AS std_value,
        min(cell) AS min_value, quantile_cont(cell, 0.25) AS q25, quantile_cont(cell, 0.5) AS q50,

@@ -89,6 +89,12 @@ def lifetime_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.lifetime_snapshot(data.inspections, data.telemetry, data.turbines, data.turbine_models)
 
 
+def wear_between_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the wear between each two consecutive inspections of a turbine against the change in its severity."""
+    data = FleetData(spark, data_dir)
+    return snapshots.wear_between_inspections(data.inspections, data.telemetry, data.turbines, data.turbine_models)
+
+
 def _inspections(data: FleetData) -> DataFrame:
     return require_columns(data.inspections, ["site"], "inspections")
 
@@ -101,7 +107,8 @@ def _build_sites(data: FleetData, sites: Sequence[str]) -> tuple[DataFrame, Data
     """Return the materialized snapshot of some sites and their outcomes, from one scan of their telemetry."""
     labels = inspection_severity(data.inspections.where(F.col("site").isin(list(sites))))
     daily = materialize(daily_wear(data.telemetry_of(sites), snapshots.SERIES_KEYS))
-    snapshot = materialize(snapshots.label_histories(labels, daily, data.turbines, data.turbine_models).select(*SNAPSHOT))
+    histories = snapshots.label_histories(labels, daily, data.turbines, data.turbine_models)
+    snapshot = materialize(histories.select(*SNAPSHOT))
 
     stages = {"days": daily, "labels": labels, "rows": snapshot}
     tallies = stack(rows.select("site", F.lit(stage).alias("stage")) for stage, rows in stages.items())

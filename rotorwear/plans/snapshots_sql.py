@@ -1,6 +1,6 @@
 """The results of the snapshot jobs, in DuckDB SQL. Each is the plain range join that the jobs avoid."""
 
-from rotorwear.plans.common_sql import READING_WEAR
+from rotorwear.plans.common_sql import READING_WEAR, SHOWS_WEAR
 from rotorwear.plans.inspections_sql import EROSION_DEFECTS, INSPECTION_SEVERITY
 
 FLEET_SNAPSHOT = f"""
@@ -44,3 +44,20 @@ JOIN ({READING_WEAR}) r ON r.site = l.site AND r.wtg_id = l.wtg_id AND r.reading
 WHERE t.cod_date IS NULL OR r.reading_ts >= t.cod_date
 GROUP BY l.site, l.wtg_id, l.inspect_date, l.severity, t.cod_date
 """
+
+WEAR_BETWEEN_INSPECTIONS = f"""
+WITH steps AS (
+    SELECT wtg_id, lag(inspect_date) OVER in_order AS previous_date, inspect_date, avg(i.severity) AS severity,
+           avg(i.severity) - lag(avg(i.severity)) OVER in_order AS severity_change
+    FROM inspections i
+    WHERE {SHOWS_WEAR} AND wtg_id IS NOT NULL AND inspect_date IS NOT NULL
+    GROUP BY wtg_id, inspect_date
+    WINDOW in_order AS (PARTITION BY wtg_id ORDER BY inspect_date)
+    QUALIFY previous_date IS NOT NULL
+)
+SELECT s.wtg_id, previous_date, inspect_date, severity, severity_change, count(reading_id) AS n_readings,
+       coalesce(sum(turbulence), 0) AS turbulence_turbine, coalesce(sum(r.rain_wind), 0) AS rain_wind
+FROM steps s
+LEFT JOIN ({READING_WEAR}) r ON r.wtg_id = s.wtg_id AND reading_ts >= previous_date AND reading_ts < inspect_date
+GROUP BY s.wtg_id, previous_date, inspect_date, severity, severity_change
+"""

@@ -39,6 +39,7 @@ def build_session(app_name: str = "rotorwear", settings: dict[str, str] | None =
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=settings or {})
     )

@@ -69,7 +69,7 @@ def write_site_datasets(telemetry: DataFrame, root: str) -> None:
     has_gauge = F.col("site").isin([row.site for row in collect_at_most(gauged, MAX_SITES, "sites")])
     named = telemetry.withColumn("dataset", _dataset_name(F.col("site")))
     for rows in (named.where(has_gauge), named.where(~has_gauge).drop("rainfall")):
-        rows.drop("site").hint("rebalance", "dataset").write.mode("append").partitionBy("dataset").parquet(root)
+        rows.drop("site").write.mode("append").partitionBy("dataset").parquet(root)
     for folder in files.find(spark, f"{root}/dataset=*"):
         files.rename(spark, folder, f"{root}/{unquote(files.base_name(folder).removeprefix('dataset='))}")
 

@@ -62,7 +62,8 @@ class TurbineState(StreamingJob):
         recency = ["reading_ts", "received_ts", "reading_id"]
         reading = F.struct(*recency, "site", "wind_speed", "rotor_spd", "power_kw", "fault_code")
         fault = F.when(F.col("fault_code") > 0, F.struct(*recency, "fault_code"))
-        latest = attributable(arrivals).groupBy("wtg_id").agg(F.max(reading).alias("reading"), F.max(fault).alias("fault"))
+        by_turbine = attributable(arrivals).groupBy("wtg_id")
+        latest = by_turbine.agg(F.max(reading).alias("reading"), F.max(fault).alias("fault"))
         state = latest.select(
             "wtg_id",
             "reading.*",
