@@ -14,8 +14,8 @@ from rotorwear.functions.clock import SLOT_MINUTES, day_of
 from rotorwear.functions.values import sensor_value
 from rotorwear.operators.frames import ensure_column
 from rotorwear.operators.point_in_time import point_in_time_totals
-from rotorwear.operators.readings import current_readings
-from rotorwear.session import materialize
+from rotorwear.operators.readings import attributable, current_readings
+from rotorwear.session import broadcast_if_small, materialize
 
 # Wind speeds in m/s, and the turbulence intensity above which air counts as turbulent.
 CUT_IN_WIND = 3

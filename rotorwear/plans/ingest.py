@@ -14,12 +14,22 @@ from rotorwear.sources import files
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.keyed_table import KeyedTable
 from rotorwear.sources.registers import USABLE_STATUSES, parse_register_lines
-from rotorwear.sources.schemas import INSPECTIONS, TURBINES, require_columns
+from rotorwear.sources.schemas import CONTRACTOR_REPORTS, INSPECTIONS, TURBINES, require_columns
 from rotorwear.sources.site_datasets import scan_telemetry
 from rotorwear.sources.site_folders import site_key
 from rotorwear.sources.stores import ParquetStore
 
 
+class MergedTables:
+    """The tables that the upserting jobs keep under an output folder, for other jobs to read."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        action, reason = {"merge_action": "string"}, {"reason": "string"}
+        self.defects = KeyedTable(spark, f"{folder}/inspections", INSPECTIONS | REPORT_STAMP | action, ["defect_id"])
+        self.rejected_reports = KeyedTable(spark, f"{folder}/quarantine", CONTRACTOR_REPORTS | reason, ["report_id"])
+        self.turbines = KeyedTable(spark, f"{folder}/turbines", TURBINES | action, ["wtg_id"])
+
+
 def site_dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the per-site datasets in ``telemetry/`` as one table, and say what each site delivered."""
     return (
@@ -69,12 +79,10 @@ def inspections_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or new_run_folder(spark, "inspections_merge")
     data = FleetData(spark, data_dir)
     reports = harmonize_scores(data.contractor_reports, data.score_map)
-    rejected = unusable_reports(reports)
-    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", dict(rejected.dtypes), ["report_id"])
-    quarantine.upsert(quarantine.next_version(), rejected)
+    stored = MergedTables(spark, output_dir)
+    stored.rejected_reports.upsert(stored.rejected_reports.next_version(), unusable_reports(reports))
 
-    columns = {**INSPECTIONS, **REPORT_STAMP, "merge_action": "string"}
-    table = KeyedTable(spark, f"{output_dir}/inspections", columns, ["defect_id"])
+    table = stored.defects
     if table.last_version() is None:
         defects = require_columns(data.inspections, INSPECTIONS, "inspections").distinct()
         unstamped = defects.withColumns({name: F.lit(None).cast(kind) for name, kind in REPORT_STAMP.items()})
@@ -105,7 +113,7 @@ def register_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or new_run_folder(spark, "register_upsert")
     data = FleetData(spark, data_dir)
     lines = materialize(parse_register_lines(data.register_lines)).where(F.col("line_status").isin(*USABLE_STATUSES))
-    table = KeyedTable(spark, f"{output_dir}/turbines", {**TURBINES, "merge_action": "string"}, ["wtg_id"])
+    table = MergedTables(spark, output_dir).turbines
     is_first_run = table.last_version() is None
     merged = materialize(apply_register_lines(data.turbines if is_first_run else table.read(), lines))
     require_unique(merged, "wtg_id", "the turbine register")

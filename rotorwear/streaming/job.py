@@ -26,7 +26,12 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.table = KeyedTable(spark, f"{output_dir}/table", self.output_columns, self.keys)
+        self.table = self.table_in(spark, output_dir)
+
+    @classmethod
+    def table_in(cls, spark: SparkSession, output_dir: str) -> KeyedTable:
+        """The job's table, which other jobs may read while the stream runs."""
+        return KeyedTable(spark, f"{output_dir}/table", cls.output_columns, cls.keys)
 
     @abstractmethod
     def changes(self, arrivals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from rotorwear.session import build_session
 from tests.odd_fleet import odd_tables
-from tests.support import write_tables
+from tests.support import data_folder, write_tables
 
 settings.register_profile(
     "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -31,6 +31,12 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def sample_fleet() -> str:
+    """A data folder large enough to judge samples and models on."""
+    return data_folder("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_fleet(tmp_path_factory) -> str:
     """A small data folder full of gaps, repeats, ties and boundary values."""

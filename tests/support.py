@@ -73,9 +73,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert not differences, f"{len(differences)} of {len(found)} rows differ, such as (found, wanted) {differences[:2]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     """Compare a result's columns, types and rows with those of DuckDB SQL."""
     columns, rows = run_sql(sql, data_dir)
+    assert rows or may_be_empty, "the data gives the comparison nothing to compare"
     assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
     assert_same_rows(actual, rows)
 
