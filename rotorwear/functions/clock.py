@@ -16,6 +16,11 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def month_of(time: ColumnOrName) -> Column:
+    """The first day of a time's calendar month."""
+    return F.trunc(day_of(time), "month")
+
+
 def start_of_day(day: ColumnOrName) -> Column:
     """00:00 on a day."""
     return as_column(day).cast("timestamp_ntz")

@@ -37,7 +37,7 @@ class PowerBaseline:
     @classmethod
     def fit(cls, conditions: DataFrame, settings: TreeSettings = POWER_TREES) -> "PowerBaseline":
         """Learn from the first year of :func:`operating_conditions` only, before erosion can have cost output."""
-        new_blades = conditions.where(F.col("life_year") == 1)
+        new_blades = materialize(conditions.where(F.col("life_year") == 1).select(*POWER_INPUTS.features, "power_kw"))
         sizes = broadcast_if_small(materialize(_model_sizes(new_blades)))
         train = _with_size(new_blades, sizes).withColumn("power_per_size", F.col("power_kw") / F.col("size"))
         return cls(sizes, TrainingSet.build(train, POWER_INPUTS, _QUANTILE_STEPS).fit(settings))

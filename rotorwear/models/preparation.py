@@ -31,6 +31,11 @@ class ModelInputs:
         """All input features."""
         return (*self.numeric, self.categorical)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """Everything that training reads: the features and the label."""
+        return (*self.features, self.label)
+
 
 SEVERITY_INPUTS = ModelInputs(("rain_wind_log", "turbine_age", "turbulence_turbine_log"), "wtg_model_id", "severity")
 

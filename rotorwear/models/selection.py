@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rotorwear.functions.statistics import DEFAULT_SEED
 from rotorwear.models.boosting import BoostedModel, TrainingSet, TreeSettings
 from rotorwear.models.diagnostics import mean_squared_error, r_squared
+from rotorwear.models.preparation import SEVERITY_INPUTS
 from rotorwear.operators.frames import stack
 from rotorwear.operators.training_rows import assign_folds
 from rotorwear.session import materialize, run_concurrently
@@ -95,7 +96,7 @@ def random_search(
     seed: int = DEFAULT_SEED,
 ) -> SearchResult:
     """Score the candidates on the same folds of ``train`` and refit the best; a tie goes to the earlier one."""
-    rows = materialize(assign_folds(train, keys, n_folds, seed))
+    rows = materialize(assign_folds(train, keys, n_folds, seed).select("fold", *SEVERITY_INPUTS.columns))
 
     def score(predictions: DataFrame) -> float:
         return -fold_errors(predictions).agg(F.avg("fold_mse")).first()[0]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rotorwear.functions.values import all_present, nan_to_null, tidy_text
 from rotorwear.operators.registers import attach_rotor, turbine_specs
+from rotorwear.schemas import require_columns
 from rotorwear.session import broadcast_if_small, materialize
-from rotorwear.sources.schemas import require_columns
 
 # The common damage scale.
 SEVERITY_NAMES = {

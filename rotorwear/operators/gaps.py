@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwear.functions.clock import SLOTS_PER_DAY, day_of, first_slot_of, slot_number, slot_start
+from rotorwear.functions.clock import SLOTS_PER_DAY, first_slot_of, month_of, slot_number, slot_start
 from rotorwear.operators.frames import ensure_column
 from rotorwear.operators.readings import attributable
 from rotorwear.operators.registers import attach_rotor
@@ -17,7 +17,7 @@ def _monthly_record(telemetry: DataFrame) -> DataFrame:
     slots = readings.groupBy("wtg_id", "slot").agg(
         F.count("*").alias("n_rows"), F.avg(rain_rotation()).alias("rain_rotation")
     )
-    months = slots.groupBy("wtg_id", F.trunc(day_of("slot"), "month").alias("month_start")).agg(
+    months = slots.groupBy("wtg_id", month_of("slot").alias("month_start")).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_slots"),
         F.sum("rain_rotation").alias("rain_rotation"),

@@ -12,7 +12,7 @@ from rotorwear.operators.operating_history import CUT_IN_WIND, CUT_OUT_WIND, HIG
 from rotorwear.operators.quantiles import exact_quantiles
 from rotorwear.operators.readings import add_density_adjustment, dated
 from rotorwear.operators.registers import attach_farm, attach_rotor, attach_turbine
-from rotorwear.session import broadcast_if_small, materialize
+from rotorwear.session import broadcast_if_small, fits_broadcast, materialize
 
 # Differences of power or energy below this many kW or kWh are taken for rounding.
 NEGLIGIBLE = 0.001
@@ -102,33 +102,23 @@ def trimmed_power_curve(
     keys = ["wtg_model_id", "wind_bin"]
     readings = _with_model(producing(telemetry), turbines)
     counts = materialize(readings.groupBy("wtg_model_id", wind_bin(), "power_kw").count())
-    unsettled = counts.groupBy(*keys).agg(
-        F.sum("count").alias("n_readings"),
-        F.percentile_approx("power_kw", 0.5, 100).alias("centre"),
-        F.min("power_kw").alias("low"),
-        F.max("power_kw").alias("high"),
-    )
-    unsettled = materialize(unsettled)
+    extremes = [F.min("power_kw").alias("low"), F.max("power_kw").alias("high")]
+    centre = F.percentile_approx("power_kw", 0.5, 100).alias("centre")
+    unsettled = materialize(counts.groupBy(*keys).agg(F.sum("count").alias("n_readings"), centre, *extremes))
+    few_classes = fits_broadcast(unsettled)
 
     n, mean, squares = _power_moments(F.col("centre"))
+    figures = [n.alias("n_kept"), mean.alias("mean_kw"), F.sqrt(squares / n).alias("std_kw"), *extremes]
+    in_range = F.col("power_kw").between(F.col("low"), F.col("high"))
     reach = deviations * F.col("std_kw") + NEGLIGIBLE
     narrowed = {"low": F.greatest("low", F.col("mean_kw") - reach), "high": F.least("high", F.col("mean_kw") + reach)}
     has_outliers = (narrowed["low"] > F.col("low")) | (narrowed["high"] < F.col("high"))
     settled = []
     for n_rounds in range(max_rounds + 1):
-        kept = counts.join(broadcast_if_small(unsettled), keys).where(
-            F.col("power_kw").between(F.col("low"), F.col("high"))
-        )
-        classes = kept.groupBy(*keys, "n_readings", "centre").agg(
-            n.alias("n_kept"),
-            mean.alias("mean_kw"),
-            F.sqrt(squares / n).alias("std_kw"),
-            F.min("power_kw").alias("low"),
-            F.max("power_kw").alias("high"),
-        )
-        classes = materialize(classes).withColumn("n_rounds", F.lit(n_rounds))
-        goes_on = has_outliers & F.lit(n_rounds < max_rounds)
-        settled.append(classes.where(~goes_on))
+        kept = counts.join(F.broadcast(unsettled) if few_classes else unsettled, keys).where(in_range)
+        classes = materialize(kept.groupBy(*keys, "n_readings", "centre").agg(*figures))
+        goes_on = has_outliers if n_rounds < max_rounds else F.lit(False)
+        settled.append(classes.where(~goes_on).withColumn("n_rounds", F.lit(n_rounds)))
         unsettled = classes.where(goes_on).withColumns(narrowed).select(*unsettled.columns)
         if unsettled.isEmpty():
             break

@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 from rotorwear.functions.values import constant_array, nan_to_null
 from rotorwear.operators.frames import join_null_safe, long_form
-from rotorwear.session import broadcast_if_small, materialize
-
-# The most values of one range that a task is asked to put in order.
-TASK_VALUE_LIMIT = 1_000_000
+from rotorwear.session import TASK_ROW_LIMIT, broadcast_if_small, materialize
 
 # First-pass ranges are 0.4% of their values wide, so all doubles together fill fewer than a million.
 _RANGES_PER_LOG_UNIT = 256
@@ -28,14 +25,14 @@ def exact_quantiles(
     value: str,
     probabilities: Sequence[float],
     frequency: str | None = None,
-    task_limit: int = TASK_VALUE_LIMIT,
+    task_limit: int = TASK_ROW_LIMIT,
 ) -> DataFrame:
     """Return ``keys`` and ``quantiles``, an array with one entry per probability.
 
     Quantile ``p`` interpolates linearly at position ``p * (n - 1)`` of the sorted values. Null and
     NaN are skipped, and a group without values has no row. ``frequency`` names a column that says
     how often each row's value occurs. ``df`` is read twice, and once more for each time that a range
-    of over ``task_limit`` values has to be divided again.
+    of over ``task_limit`` values has to be divided again, so it must give the same values every time.
     """
     values = df.select(
         *keys,

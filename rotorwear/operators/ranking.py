@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorwear.functions.clock import month_of
 from rotorwear.operators.frames import join_null_safe
-from rotorwear.session import broadcast_if_small, materialize
+from rotorwear.session import TASK_ROW_LIMIT, broadcast_if_small, materialize
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -29,3 +30,22 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
     numbered = join_null_safe(placed, broadcast_if_small(shifts), [*keys, "_slice"])
     return numbered.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
+def number_in_time(
+    df: DataFrame, key: str, order: Sequence[str], name: str, task_limit: int = TASK_ROW_LIMIT
+) -> DataFrame:
+    """:func:`number_rows` for a key and an ``order`` that starts with a time, neither of them ever null.
+
+    Calendar months serve as the slices, which saves writing the sorted rows down. Only if a key has
+    over ``task_limit`` rows in one month are the slices cut from the rows themselves.
+    """
+    rows = df.withColumn("_month", month_of(order[0]))
+    months = materialize(rows.groupBy(key, "_month").agg(F.count("*").alias("_size")))
+    if not months.where(F.col("_size") > task_limit).isEmpty():
+        return number_rows(df, [key], order, name)
+
+    earlier_rows = F.sum("_size").over(Window.partitionBy(key).orderBy("_month")) - F.col("_size")
+    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(key, "_month").orderBy(*order)))
+    numbered = placed.join(months.select(key, "_month", earlier_rows.alias("_shift")), [key, "_month"])
+    return numbered.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))

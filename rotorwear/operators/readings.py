@@ -11,10 +11,10 @@ from rotorwear.functions.statistics import DEFAULT_SEED, uniform_draw
 from rotorwear.functions.values import all_present, or_zero, sensor_value
 from rotorwear.functions.weather import direction_components
 from rotorwear.operators.frames import ensure_column, fill_zero
-from rotorwear.operators.ranking import number_rows
+from rotorwear.operators.ranking import number_in_time
 from rotorwear.operators.registers import attach_farm, attach_rotor
+from rotorwear.schemas import require_columns
 from rotorwear.session import broadcast_if_small, materialize
-from rotorwear.sources.schemas import require_columns
 
 READING_KEYS = ("reading_id", "site", "reading_ts", "wpp_id", "wtg_id")
 CHANNELS = ("tem_out", "wind_speed", "wind_speed_std", "rotor_spd", "gen_spd", "rainfall")
@@ -151,7 +151,7 @@ def condition_features(telemetry: DataFrame) -> DataFrame:
 def tip_speed_series(telemetry: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
     """Give each turbine's tip speeds with ``seq_no``, their place in time order; repeats stay."""
     readings = attributable(telemetry).select("wtg_id", "reading_ts", "reading_id", "wind_speed", "rotor_spd")
-    numbered = number_rows(readings, ["wtg_id"], ["reading_ts", "reading_id"], "seq_no")
+    numbered = number_in_time(readings, "wtg_id", ["reading_ts", "reading_id"], "seq_no")
     return attach_rotor(numbered, turbines, models).select(
         "wtg_id",
         "seq_no",

@@ -6,7 +6,7 @@ A register has one row per id, so a lookup never adds or drops rows; an unlisted
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwear.sources.schemas import TURBINES, require_columns
+from rotorwear.schemas import TURBINES, require_columns
 
 TURBINE_ATTRIBUTES = ("oem_id", "wtg_model_id", "cod_date")
 

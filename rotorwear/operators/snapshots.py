@@ -13,8 +13,8 @@ from rotorwear.operators.point_in_time import period_totals, point_in_time_total
 from rotorwear.operators.readings import attributable, history_before
 from rotorwear.operators.registers import TURBINE_ATTRIBUTES, attach_turbine, turbine_specs
 from rotorwear.operators.wear import WEAR_SUMS, add_rain_wind, at_blade_tip, daily_wear, wear_sums
+from rotorwear.schemas import SNAPSHOT
 from rotorwear.session import materialize
-from rotorwear.sources.schemas import SNAPSHOT
 
 SERIES_KEYS = ("site", "wtg_id", "wpp_id")
 

@@ -9,7 +9,7 @@ from rotorwear.functions.statistics import DEFAULT_SEED, log_total, uniform_draw
 from rotorwear.functions.values import all_present
 from rotorwear.operators.frames import nulls_for_nan
 from rotorwear.operators.preprocessing import fill_gaps, learn_medians
-from rotorwear.sources.schemas import require_columns
+from rotorwear.schemas import require_columns
 
 WEAR_TOTALS = ("turbulence_turbine", "rain_wind")
 LOG_FEATURES = ("turbulence_turbine_log", "rain_wind_log")

@@ -19,7 +19,7 @@ from rotorwear.functions.values import or_zero
 from rotorwear.operators.frames import ensure_column
 from rotorwear.operators.readings import attributable, dated, in_sample
 from rotorwear.operators.registers import attach_rotor
-from rotorwear.sources.schemas import require_columns
+from rotorwear.schemas import require_columns
 
 WEAR_INPUTS = ("reading_ts", "wind_speed", "wind_speed_std", "rotor_spd")
 WEAR_SUMS = ("n_readings", "turbulence_turbine", "rain_rotation")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwear.operators.frames import nulls_for_nan
+from rotorwear.schemas import WEAR_ARCHIVE
 from rotorwear.session import new_run_folder, runs_in_one_process
 from rotorwear.sources.fleet import FleetData
-from rotorwear.sources.schemas import WEAR_ARCHIVE
 from rotorwear.sources.snapshot_csv import scan_site_csv, scan_snapshot_csv, write_site_csv, write_snapshot_csv
 from rotorwear.sources.stores import Warehouse
 

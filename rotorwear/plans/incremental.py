@@ -8,10 +8,10 @@ from rotorwear.operators.frames import join_null_safe, stack
 from rotorwear.operators.readings import attributable
 from rotorwear.operators.snapshots import SERIES_KEYS, label_histories
 from rotorwear.operators.wear import daily_wear
+from rotorwear.schemas import SNAPSHOT
 from rotorwear.sources import files
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.keyed_table import KeyedTable
-from rotorwear.sources.schemas import SNAPSHOT
 
 _TURBINE_KEYS = ["site", "wtg_id"]
 _ROW_KEYS = [*_TURBINE_KEYS, "inspect_date", "inspected_wpp_id", "wpp_id"]

@@ -9,12 +9,12 @@ from rotorwear.operators.defects import check_defects
 from rotorwear.operators.frames import ensure_column, nulls_for_nan, require_unique
 from rotorwear.operators.readings import CHANNELS, compact_readings
 from rotorwear.operators.registers import apply_register_lines
+from rotorwear.schemas import CONTRACTOR_REPORTS, INSPECTIONS, TURBINES, require_columns
 from rotorwear.session import materialize, new_run_folder
 from rotorwear.sources import files
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.keyed_table import KeyedTable
 from rotorwear.sources.registers import USABLE_STATUSES, parse_register_lines
-from rotorwear.sources.schemas import CONTRACTOR_REPORTS, INSPECTIONS, TURBINES, require_columns
 from rotorwear.sources.site_datasets import scan_telemetry
 from rotorwear.sources.site_folders import site_key
 from rotorwear.sources.stores import ParquetStore

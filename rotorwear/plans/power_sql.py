@@ -60,3 +60,12 @@ FROM readings JOIN baseline USING (wtg_id, wind_bin)
 WHERE life_year >= 2
 GROUP BY wtg_id, life_year
 """
+
+OUTPUT_BY_LIFE_YEAR = f"""
+SELECT wtg_id, life_year, count(*) AS n_readings, avg(power_kw) AS mean_power_kw
+FROM ({PRODUCING_READINGS})
+WHERE life_year >= 1
+GROUP BY wtg_id, life_year
+"""
+
+LATER_POWER_VARIANCE = f"SELECT var_pop(power_kw) AS variance FROM ({PRODUCING_READINGS}) WHERE life_year > 1"

@@ -1,7 +1,8 @@
-"""The results of the exact profiling reports, in DuckDB SQL."""
+"""The results of the profiling reports, and the exact figures behind the approximate ones, in DuckDB SQL."""
 
-from rotorwear.plans.common_sql import ARCHIVE, CLEAN_ARCHIVE, COMPLETE_ARCHIVE, FILLED_AGE, SHOWS_WEAR, number
-from rotorwear.sources.schemas import TABLES
+from rotorwear.operators.readings import CHANNELS
+from rotorwear.plans.common_sql import ARCHIVE, CLEAN_ARCHIVE, COMPLETE_ARCHIVE, FILLED_AGE, SHOWS_WEAR, number, sensed
+from rotorwear.schemas import TABLES
 
 STAGE_COUNTS = f"""
 WITH labels AS (SELECT DISTINCT site, inspect_date, wpp_id, wtg_id FROM inspections WHERE {SHOWS_WEAR})
@@ -91,3 +92,17 @@ axes AS (
 )
 SELECT feature, point_no, x, CASE WHEN height < 1e-12 THEN 0 ELSE height END AS density FROM curve
 """
+
+CHANNEL_VALUES = f"""
+SELECT site, channel, coalesce(list(v ORDER BY v) FILTER ({sensed("v")} IS NOT NULL), []) AS sorted_values
+FROM telemetry UNPIVOT INCLUDE NULLS (v FOR channel IN ({", ".join(CHANNELS)}))
+GROUP BY site, channel
+"""
+
+EXACT_COVERAGE = """
+SELECT site, year(reading_ts) AS reading_year, count(*) AS n_rows, count(DISTINCT wtg_id) AS n_turbines,
+       count(DISTINCT (wtg_id, reading_ts)) AS n_readings
+FROM telemetry
+WHERE wtg_id IS NOT NULL AND reading_ts IS NOT NULL
+GROUP BY ROLLUP (site, year(reading_ts))
+"""

@@ -14,11 +14,11 @@ from rotorwear.operators import snapshots
 from rotorwear.operators.defects import distinct_sites, inspection_severity
 from rotorwear.operators.frames import stack
 from rotorwear.operators.wear import daily_wear
+from rotorwear.schemas import SNAPSHOT, ddl, require_columns
 from rotorwear.session import collect_at_most, materialize, new_run_folder, small_table
 from rotorwear.sources import files
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.keyed_table import KeyedTable
-from rotorwear.sources.schemas import SNAPSHOT, ddl, require_columns
 from rotorwear.sources.site_datasets import MAX_SITES
 from rotorwear.sources.site_folders import site_folder
 from rotorwear.sources.snapshot_csv import scan_snapshot_csv, stack_csv_outputs, write_site_csv, write_snapshot_csv

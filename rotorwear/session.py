@@ -17,6 +17,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 CONCURRENT_JOBS = 10
 
+# The most rows of one group that a single task is asked to put in order.
+TASK_ROW_LIMIT = 1_000_000
+
 # Applied by build_session wherever the cluster has no setting of its own.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -82,16 +85,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a flat, materialized table and mark it for broadcast if it fits ``limit_bytes``.
-
-    Spark estimates an aggregate to be as large as its input, and would shuffle a fact table to
-    join it to a few rows. A table over the limit comes back unmarked and is joined by shuffle.
-    """
+def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure a flat, materialized table and tell whether it is small enough to send to every executor."""
     text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
     row_bytes = sum(text_bytes, F.lit(8 * (len(df.columns) + 1)))
     (size,) = df.agg(F.sum(row_bytes)).first()
-    return F.broadcast(df) if (size or 0) <= limit_bytes else df
+    return (size or 0) <= limit_bytes
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a table for broadcast if it :func:`fits_broadcast`; a larger one is left to be joined by shuffle.
+
+    Spark estimates an aggregate to be as large as its input, and would otherwise shuffle a fact table
+    to join it to a few rows.
+    """
+    return F.broadcast(df) if fits_broadcast(df, limit_bytes) else df
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -6,9 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwear.schemas import TABLES, conform
 from rotorwear.sources import files
-from rotorwear.sources.registers import scan_metadata_csv
-from rotorwear.sources.schemas import TABLES, conform
+from rotorwear.sources.registers import scan_metadata_csv, scan_register_lines
 from rotorwear.sources.site_datasets import scan_telemetry
 
 
@@ -16,7 +16,8 @@ class FleetData:
     """Lazy scans of the tables in ``data_dir``, under their declared names and types.
 
     A table is ``NAME.parquet`` or, failing that, ``NAME.csv`` with a header. Telemetry may also be
-    a folder ``telemetry/`` with one dataset per site.
+    a folder ``telemetry/`` with one dataset per site, and the register lines a folder
+    ``register_files/`` with the CSV files themselves.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -33,7 +34,7 @@ class FleetData:
     def telemetry_of(self, sites: Collection[str] | None) -> DataFrame:
         """The readings of the given sites, or of all; the restriction reaches the files."""
         by_site = f"{self.data_dir}/telemetry"
-        if files.exists(self.spark, by_site):
+        if not files.exists(self.spark, f"{by_site}.parquet") and files.exists(self.spark, by_site):
             return scan_telemetry(self.spark, by_site, sites, absent_rainfall=None).drop("has_rainfall")
         readings = self.table("telemetry")
         return readings if sites is None else readings.where(F.col("site").isin(list(sites)))
@@ -91,4 +92,7 @@ class FleetData:
     @cached_property
     def register_lines(self) -> DataFrame:
         """Raw lines of the CSV files that correct the turbine register."""
+        folder = f"{self.data_dir}/register_files"
+        if files.exists(self.spark, folder):
+            return scan_register_lines(self.spark, folder)
         return self.table("register_lines")

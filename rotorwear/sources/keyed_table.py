@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwear.schemas import Columns, ddl
 from rotorwear.session import small_table
 from rotorwear.sources import files
-from rotorwear.sources.schemas import Columns, ddl
 
 _BOOKKEEPING = {"_version": "bigint", "_removed": "boolean"}
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwear.sources.schemas import TURBINES, Columns, declared_name
+from rotorwear.operators.ranking import number_rows
+from rotorwear.schemas import REGISTER_LINES, TURBINES, Columns, declared_name
 
 REGISTER_FIELDS = {**TURBINES, "remark": "string"}
 USABLE_STATUSES = ("ok", "bad_value")
@@ -41,6 +42,17 @@ def scan_metadata_csv(spark: SparkSession, path: str, columns: Columns | None =
     return text.withColumns({name: F.col(name).try_cast(columns[name]) for name in text.columns if name in columns})
 
 
+def scan_register_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of register files as raw lines, with a ``line_id`` that rises in file-name and line order."""
+    position = {
+        "file_name": F.col("_metadata.file_name"),
+        "split_start": F.col("_metadata.file_block_start"),
+        "read_order": F.monotonically_increasing_id(),
+    }
+    lines = spark.read.text(folder).withColumns(position).withColumnRenamed("value", "line_text")
+    return number_rows(lines, [], list(position), "line_id").select(*REGISTER_LINES)
+
+
 def parse_register_lines(lines: DataFrame) -> DataFrame:
     """Parse the raw lines of turbine register files, and say of each whether it can be used.
 

@@ -9,9 +9,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwear.schemas import TELEMETRY, conform, ddl, require_columns
 from rotorwear.session import collect_at_most, run_concurrently, small_table
 from rotorwear.sources import files
-from rotorwear.sources.schemas import TELEMETRY, conform, ddl, require_columns
 
 DATASET_SUFFIX = "_tenAvg.parquet"
 MAX_SITES = 10_000
@@ -20,6 +20,8 @@ REQUIRED_COLUMNS = ("reading_ts", "wpp_id", "wtg_id", "tem_out", "wind_speed", "
 
 def list_site_datasets(spark: SparkSession, root: str) -> dict[str, str]:
     """Map each site to the path of its dataset under ``root``."""
+    if not files.exists(spark, root):
+        raise FileNotFoundError(root)
     paths = files.find(spark, f"{root}/*{DATASET_SUFFIX}")
     return {unquote(files.base_name(path).removesuffix(DATASET_SUFFIX)): path for path in paths}
 

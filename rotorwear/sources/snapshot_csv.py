@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwear.schemas import Columns, ddl, declared_name
 from rotorwear.session import small_table
 from rotorwear.sources import files
-from rotorwear.sources.schemas import Columns, ddl, declared_name
 from rotorwear.sources.site_folders import site_key
 
 # Quoted line breaks keep Spark from splitting a file between tasks, so files are kept moderate.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwear.operators.weather import EPISODE_GAP_MINUTES, icing_episodes, icing_readings
+from rotorwear.schemas import MET_READINGS
 from rotorwear.sources.keyed_table import KeyedTable
-from rotorwear.sources.schemas import MET_READINGS
 from rotorwear.streaming.job import StreamingJob, time_span
 
 _SEEN_COLUMNS = {

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rotorwear.schemas import Columns, ddl
 from rotorwear.sources.keyed_table import KeyedTable
-from rotorwear.sources.schemas import Columns, ddl
 
 
 class StreamingJob(ABC):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rotorwear.operators.contractors import add_common_score, current_reports
 from rotorwear.operators.defects import NEEDS_REVIEW
-from rotorwear.sources.schemas import CONTRACTOR_REPORTS
+from rotorwear.schemas import CONTRACTOR_REPORTS
 from rotorwear.streaming.job import StreamingJob
 
 

@@ -7,8 +7,8 @@ from rotorwear.functions.clock import slot_start
 from rotorwear.functions.statistics import population_std
 from rotorwear.functions.values import all_present, zero_if_tiny
 from rotorwear.operators.frames import nulls_for_nan
+from rotorwear.schemas import MINUTE_SAMPLES
 from rotorwear.sources.keyed_table import KeyedTable
-from rotorwear.sources.schemas import MINUTE_SAMPLES
 from rotorwear.streaming.job import StreamingJob, time_span
 
 MEASURES = ("tem_out", "wind_speed", "rotor_spd", "gen_spd")

@@ -10,7 +10,7 @@ from rotorwear.operators.readings import attributable
 from rotorwear.operators.snapshots import add_turbine_facts
 from rotorwear.operators.training_rows import log_features, training_table
 from rotorwear.operators.wear import add_rain_wind, daily_wear, wear_sums
-from rotorwear.sources.schemas import TELEMETRY
+from rotorwear.schemas import TELEMETRY
 from rotorwear.streaming.job import StreamingJob
 
 

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwear.schemas import TABLES, ddl
 from rotorwear.session import small_table
-from rotorwear.sources.schemas import TABLES, ddl
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from rotorwear.operators.profiling import approximate_coverage
-from rotorwear.operators.readings import CHANNELS
 from rotorwear.operators.training_rows import clean_snapshot, train_test_split
 from rotorwear.plans import features, profiles, telemetry
-from rotorwear.plans.common_sql import READING_WEAR, sensed
+from rotorwear.plans.common_sql import READING_WEAR
+from rotorwear.plans.profiles_sql import CHANNEL_VALUES, EXACT_COVERAGE
 from rotorwear.sources.fleet import FleetData
 from tests.support import assert_same_rows, run_sql
 
@@ -54,13 +54,11 @@ def test_the_split_holds_out_a_fifth_however_the_rows_are_arranged(spark, sample
 
 
 def test_approximate_quantiles_are_within_their_rank_error(spark, sample_fleet):
-    channels = ", ".join(f"list({sensed(name)})" for name in CHANNELS)
-    _, rows = run_sql(f"SELECT site, {channels} FROM telemetry GROUP BY site", sample_fleet)
-    exact = {(site, name): values for site, *lists in rows for name, values in zip(CHANNELS, lists)}
+    exact = {(site, channel): values for site, channel, values in run_sql(CHANNEL_VALUES, sample_fleet)[1]}
     profile = profiles.telemetry_quantiles_approx(spark, sample_fleet).collect()
     assert Counter((row.site, row.channel) for row in profile) == Counter(exact.keys())
     for row in profile:
-        values = np.sort([value for value in exact[row.site, row.channel] if value is not None])
+        values = np.array(exact[row.site, row.channel])
         n = len(values)
         if n == 0:
             assert row[2:] == (0, None, None, None, None, None, None)
@@ -71,12 +69,7 @@ def test_approximate_quantiles_are_within_their_rank_error(spark, sample_fleet):
 
 
 def test_distinct_counts_are_close_and_ignore_repeats(spark, sample_fleet):
-    _, exact = run_sql(
-        """SELECT site, year(reading_ts), count(*), count(DISTINCT wtg_id), count(DISTINCT (wtg_id, reading_ts))
-           FROM telemetry WHERE wtg_id IS NOT NULL AND reading_ts IS NOT NULL
-           GROUP BY ROLLUP (site, year(reading_ts))""",
-        sample_fleet,
-    )
+    _, exact = run_sql(EXACT_COVERAGE, sample_fleet)
     coverage = profiles.telemetry_coverage_approx(spark, sample_fleet)
     found = {row[:2]: row[2:] for row in coverage.collect()}
     assert len(found) == len(exact)

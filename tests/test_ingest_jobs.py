@@ -67,6 +67,17 @@ def test_register_files_may_be_applied_one_by_one_and_then_all_again(spark, odd_
     assert_same_rows(ingest.register_upsert(spark, odd_fleet, output_dir), register)
 
 
+def test_register_corrections_can_come_as_files(spark, odd_fleet, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40k"})
+    tables, folder = odd_tables(), tmp_path / "register_files"
+    folder.mkdir()
+    for line in tables["register_lines"]:
+        with open(folder / line["file_name"], "a", encoding="utf-8") as file:
+            print(line["line_text"] or "", file=file)
+    register = ingest.register_upsert(spark, write_tables(tmp_path, turbines=tables["turbines"]))
+    assert_matches_sql(register, ingest_sql.REGISTER_UPSERT, odd_fleet)
+
+
 def test_a_register_with_a_repeated_turbine_is_not_stored(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", turbines=[{"wtg_id": 5, "oem_id": 1}, {"wtg_id": 5, "oem_id": 2}])
     with pytest.raises(ValueError, match=r"wtg_id is not a unique key .* \[5\]"):

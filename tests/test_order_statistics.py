@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from rotorwear.models.importance import with_shuffled_values
 from rotorwear.operators.preprocessing import ordinal_encode
 from rotorwear.operators.quantiles import column_quantiles, exact_quantiles
-from rotorwear.operators.ranking import number_rows
+from rotorwear.operators.ranking import number_in_time, number_rows
 from rotorwear.session import small_table
+from tests.support import assert_same_rows
 
 PROBABILITIES = [0, 0.1, 0.25, 0.5, 0.75, 0.999, 1]
 
@@ -69,6 +71,15 @@ def test_row_numbers_follow_the_order_within_every_group(spark, many_tasks):
         assert sorted((row.n, row.value) for row in numbered if row.key == key) == expected
 
 
+@pytest.mark.parametrize("task_limit", [10, 10_000])
+def test_numbers_run_on_from_month_to_month_however_crowded(spark, many_tasks, task_limit):
+    draw = random.Random(4)
+    rows = [(draw.choice([1, 1, 2]), datetime(2020, draw.randint(1, 12), draw.randint(1, 3))) for _ in range(900)]
+    numbered = number_in_time(small_table(spark, rows, "key int, time timestamp_ntz"), "key", ["time"], "n", task_limit)
+    series = [sorted(row for row in rows if row[0] == key) for key in (1, 2)]
+    assert_same_rows(numbered, [(*row, n) for one in series for n, row in enumerate(one, start=1)])
+
+
 def test_a_flood_of_identical_rows_is_numbered_by_several_tasks(spark, many_tasks):
     copies = spark.range(0, 8000, numPartitions=8).select((F.col("id") * 0).alias("key"), F.lit("same").alias("value"))
     numbered = number_rows(copies, ["key"], ["value"], "n").withColumn("task", F.spark_partition_id()).collect()

@@ -35,6 +35,8 @@ DEFINITIONS = {
     "snapshot_csv_round_trip": exports_sql.EXPORTED_SNAPSHOT,
     "warehouse_round_trip": exports_sql.EXPORTED_SNAPSHOT,
 }
+# This one reads per-site datasets, and is compared with its SQL where those are tested.
+del DEFINITIONS["site_dataset_inventory"]
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)

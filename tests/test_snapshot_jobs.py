@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rotorwear.functions.statistics import uniform_draw
 from rotorwear.plans import snapshots, snapshots_sql
 from rotorwear.plans.incremental import IncrementalSnapshot, refresh_snapshot
+from rotorwear.schemas import SNAPSHOT, SchemaError
 from rotorwear.sources.fleet import FleetData
-from rotorwear.sources.schemas import SNAPSHOT, SchemaError
 from rotorwear.sources.site_datasets import write_site_datasets
 from rotorwear.sources.site_folders import site_folder
 from rotorwear.sources.snapshot_csv import scan_site_csv, scan_snapshot_csv

@@ -12,11 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rotorwear.plans import ingest, ingest_sql
+from rotorwear.schemas import INSPECTIONS, TELEMETRY, SchemaError, conform
 from rotorwear.session import small_table
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.keyed_table import KeyedTable
 from rotorwear.sources.registers import parse_register_lines, scan_metadata_csv
-from rotorwear.sources.schemas import INSPECTIONS, TELEMETRY, SchemaError, conform
 from rotorwear.sources.site_datasets import list_site_datasets, scan_telemetry, write_site_datasets
 from rotorwear.sources.site_folders import site_folder
 from rotorwear.sources.snapshot_csv import scan_site_csv, scan_snapshot_csv, stack_csv_outputs, write_site_csv
@@ -49,6 +49,8 @@ def test_csv_outputs_are_stacked_by_column_name(spark, tmp_path):
 
 
 def test_site_datasets_lose_no_row_and_no_spelling(spark, odd_fleet, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ingest.site_dataset_inventory(spark, str(tmp_path))
     write_site_datasets(FleetData(spark, odd_fleet).telemetry, f"{tmp_path}/telemetry")
     inventory = ingest.site_dataset_inventory(spark, str(tmp_path))
     assert_matches_sql(inventory, ingest_sql.SITE_DATASET_INVENTORY, odd_fleet)

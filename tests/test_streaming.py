@@ -10,13 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from rotorwear.operators.registers import attach_turbine
 from rotorwear.operators.training_rows import log_features
-from rotorwear.plans.common_sql import READING_WEAR
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.keyed_table import KeyedTable
 from rotorwear.streaming.icing_episodes import IcingEpisodes
 from rotorwear.streaming.review_queue import ReviewQueue
 from rotorwear.streaming.ten_minute_averages import TenMinuteAverages
 from rotorwear.streaming.turbines import DailyFatigue, SeverityScoring, TurbineState
+from rotorwear.streaming.turbines_sql import DAILY_WEAR, LIFETIME_WEAR
 from tests.odd_fleet import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, write_rows
 
@@ -145,10 +145,7 @@ def test_turbine_state(spark, run_with_a_crash):
 def test_daily_fatigue(spark, odd_fleet, run_with_a_crash):
     data = FleetData(spark, odd_fleet)
     days = run_with_a_crash("telemetry", lambda folder: DailyFatigue(spark, folder, data.turbines, data.turbine_models))
-    totals = f"""SELECT site, wtg_id, reading_ts::DATE AS reading_day, count(*) AS n_readings,
-                        sum(turbulence) AS turbulence_turbine, sum(rain_wind) AS rain_wind
-                 FROM ({READING_WEAR}) WHERE wtg_id IS NOT NULL GROUP BY ALL"""
-    assert_matches_sql(days, totals, odd_fleet)
+    assert_matches_sql(days, DAILY_WEAR, odd_fleet)
 
 
 def test_severity_scoring_keeps_its_model_across_a_restart(spark, odd_fleet, run_with_a_crash):
@@ -161,10 +158,6 @@ def test_severity_scoring_keeps_its_model_across_a_restart(spark, odd_fleet, run
         return jobs[-1]
 
     scores = run_with_a_crash("telemetry", make_job)
-    lifetime = f"""SELECT wtg_id, max(reading_ts) AS last_ts, sum(turbulence) AS turbulence_turbine,
-                          sum(rain_wind) AS rain_wind, (max(reading_ts)::DATE - cod_date)::INT AS turbine_age
-                   FROM ({READING_WEAR}) LEFT JOIN turbines USING (wtg_id)
-                   WHERE wtg_id IS NOT NULL GROUP BY wtg_id, cod_date"""
-    assert_matches_sql(scores.drop("prediction"), lifetime, odd_fleet)
+    assert_matches_sql(scores.drop("prediction"), LIFETIME_WEAR, odd_fleet)
     final_values = log_features(attach_turbine(scores.drop("prediction"), data.turbines, "wtg_model_id"))
     assert_same_rows(scores, jobs[0].model.predict(final_values).select(*scores.columns))
