@@ -85,6 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("output_dir")
     stream.add_argument("--data-dir", help="folder of the registers and other static tables")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="fixed by the first run")
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     return parser
 
@@ -121,15 +122,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
-def _run_stream(
-    spark: SparkSession,
-    job: str,
-    inbox: str,
-    output_dir: str,
-    data_dir: str | None,
-    files_per_batch: int | None,
-    every: str | None,
-) -> None:
+def _run_stream(spark: SparkSession, job: str, output_dir: str, data_dir: str | None, **start_options) -> None:
     job_class, table_names = _STREAMS[job]
     tables = [FleetData(spark, data_dir).table(name) for name in table_names]
-    job_class(spark, output_dir, *tables).start(inbox, files_per_batch, every).awaitTermination()
+    job_class(spark, output_dir, *tables).start(**start_options).awaitTermination()

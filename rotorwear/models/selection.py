@@ -14,7 +14,7 @@ from rotorwear.models.diagnostics import mean_squared_error, r_squared
 from rotorwear.models.preparation import SEVERITY_INPUTS
 from rotorwear.operators.frames import stack
 from rotorwear.operators.training_rows import assign_folds
-from rotorwear.session import materialize, run_concurrently
+from rotorwear.session import materialize, run_concurrently, side_by_side
 
 # The settings that a search draws from.
 DEPTH_GRID = {"max_depth": range(3, 10)}
@@ -101,6 +101,9 @@ def random_search(
     def score(predictions: DataFrame) -> float:
         return -fold_errors(predictions).agg(F.avg("fold_mse")).first()[0]
 
-    scores = run_concurrently(rows.sparkSession, score, out_of_fold_predictions(rows, candidates))
+    def score_all() -> list[float]:
+        return run_concurrently(rows.sparkSession, score, out_of_fold_predictions(rows, candidates))
+
+    scores, training = side_by_side(rows.sparkSession, score_all, lambda: TrainingSet.build(rows))
     best = scores.index(max(scores))
-    return SearchResult(candidates, scores, best, TrainingSet.build(rows).fit(candidates[best]))
+    return SearchResult(candidates, scores, best, training.fit(candidates[best]))

@@ -20,6 +20,11 @@ def select_by_type(df: DataFrame, data_type: type[DataType] = NumericType) -> Da
     return df.select(*columns_of_type(df, data_type))
 
 
+def filter_sites(df: DataFrame, sites: Iterable[str]) -> DataFrame:
+    """Keep the rows of the given sites, compared as exact text."""
+    return df.where(F.col("site").isin(list(sites)))
+
+
 def ensure_column(df: DataFrame, name: str = "rainfall", default: float | None = 0.0) -> DataFrame:
     """Add a constant measure where a source does not have the sensor."""
     return df if name in df.columns else df.withColumn(name, F.lit(default).cast("double"))

@@ -6,7 +6,7 @@ reading does not add another ten minutes.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwear.functions import physics
@@ -14,7 +14,7 @@ from rotorwear.functions.clock import SLOT_MINUTES, day_of
 from rotorwear.functions.values import sensor_value
 from rotorwear.operators.frames import ensure_column
 from rotorwear.operators.point_in_time import point_in_time_totals
-from rotorwear.operators.readings import attributable, current_readings
+from rotorwear.operators.readings import current_readings
 from rotorwear.session import broadcast_if_small, materialize
 
 # Wind speeds in m/s, and the turbulence intensity above which air counts as turbulent.
@@ -50,13 +50,14 @@ def daily_faults(telemetry: DataFrame) -> DataFrame:
     """
     time, code, step = F.col("reading_ts"), F.col("fault_code"), F.lit(timedelta(minutes=SLOT_MINUTES))
     day_keys = ["wtg_id", "reading_day"]
-    fault_days = telemetry.where(code > 0).select("wtg_id", day_of(time).alias("reading_day")).distinct()
-    nearby = (
-        attributable(telemetry)
-        .withColumn("reading_day", F.explode(F.array_distinct(F.array(day_of(time), day_of(time + step)))))
-        .join(broadcast_if_small(materialize(fault_days)), day_keys, "left_semi")
-    )
-    readings = current_readings(nearby, ["fault_code"], within=["reading_day"])
+
+    def under_both_days(rows: DataFrame, other_time: Column) -> DataFrame:
+        return rows.withColumn("reading_day", F.explode(F.array_distinct(F.array(day_of(time), day_of(other_time)))))
+
+    fault_days = under_both_days(telemetry.where(code > 0), time - step).select(*day_keys).distinct()
+    by_day = telemetry.withColumn("reading_day", day_of(time))
+    nearby = by_day.join(broadcast_if_small(materialize(fault_days)), day_keys, "left_semi")
+    readings = under_both_days(current_readings(nearby, ["fault_code"]), time + step)
 
     in_order = Window.partitionBy(*day_keys).orderBy(time)
     continues = (F.lag(code).over(in_order) == code) & (F.lag(time).over(in_order) + step >= time)

@@ -14,9 +14,10 @@ from rotorwear.functions.values import constant_array, nan_to_null
 from rotorwear.operators.frames import join_null_safe, long_form
 from rotorwear.session import TASK_ROW_LIMIT, broadcast_if_small, materialize
 
-# First-pass ranges are 0.4% of their values wide, so all doubles together fill fewer than a million.
-_RANGES_PER_LOG_UNIT = 256
+# First-pass ranges are 0.05% of their values wide, so each power of ten fills fewer than 5,000 of them.
+_RANGES_PER_LOG_UNIT = 2048
 _LOG_OF_SMALLEST_DOUBLE = -746
+_PARTS_OF_CROWDED_SPAN = 4096
 
 
 def exact_quantiles(
@@ -86,11 +87,11 @@ def _holds_any(positions: Column) -> Column:
 
 
 def _divide(values: DataFrame, spans: DataFrame, keys: Sequence[str], task_limit: int) -> DataFrame:
-    """Divide each span into its single values or, if it has too many, into ``task_limit`` equal parts."""
+    """Divide each span into its single values or, if it has over ``task_limit``, into parts of equal width."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     inside = join_null_safe(values, broadcast_if_small(spans), [*keys, "_range"]).where(value.between(low, high))
     crowded = (F.col("_size") > task_limit) & (low < high)
-    part = F.when(crowded, F.floor((value - low) / (high - low) * task_limit)).otherwise(value)
+    part = F.when(crowded, F.floor((value - low) / (high - low) * _PARTS_OF_CROWDED_SPAN)).otherwise(value)
     parts = _count_spans(inside, [*keys, "_range", "_total", "_below", part.alias("_part")])
     in_order = Window.partitionBy(*keys, "_below").orderBy("_part")
     return parts.withColumn("_below", F.col("_below") + F.sum("_size").over(in_order) - F.col("_size")).drop("_part")

@@ -13,6 +13,7 @@ from rotorwear.schemas import require_columns
 
 WEAR_TOTALS = ("turbulence_turbine", "rain_wind")
 LOG_FEATURES = ("turbulence_turbine_log", "rain_wind_log")
+MODEL_COLUMNS = (*WEAR_TOTALS, "severity", "wtg_model_id", "turbine_age")
 
 # A log rain impact this high comes from a stuck rain gauge, not from weather.
 RAIN_WIND_LOG_LIMIT = 20
@@ -45,14 +46,15 @@ def clean_snapshot(
 
     By default every column is ``required``; name fewer to save, say, rows without a commissioning date.
     """
-    require_columns(snapshot, [*WEAR_TOTALS, "severity", "wtg_model_id", "turbine_age"], "the snapshot")
+    require_columns(snapshot, MODEL_COLUMNS, "the snapshot")
     rows = log_features(nulls_for_nan(snapshot))
     return rows.where(is_complete(required or rows.columns) & is_plausible(limit))
 
 
 def training_table(snapshot: DataFrame) -> DataFrame:
     """:func:`clean_snapshot`, with missing ages first set to the median of all rows."""
-    return clean_snapshot(fill_median(require_columns(snapshot, ["turbine_age"], "the snapshot")))
+    aged = fill_median(require_columns(snapshot, MODEL_COLUMNS, "the snapshot"))
+    return clean_snapshot(aged).where(all_present("turbine_age"))
 
 
 def train_test_split(

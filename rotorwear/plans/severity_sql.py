@@ -3,7 +3,9 @@
 from rotorwear.plans.common_sql import CLEAN_ARCHIVE, FILLED_AGE, READING_WEAR
 from rotorwear.plans.snapshots_sql import FLEET_SNAPSHOT
 
-TRAINING_TABLE = f"SELECT * REPLACE ({FILLED_AGE} AS turbine_age) FROM ({CLEAN_ARCHIVE})"
+TRAINING_TABLE = f"""
+SELECT * REPLACE ({FILLED_AGE} AS turbine_age) FROM ({CLEAN_ARCHIVE}) WHERE {FILLED_AGE} IS NOT NULL
+"""
 
 SEVERITY_SPREAD = f"SELECT count(*) AS n_rows, var_pop(severity) AS variance FROM ({CLEAN_ARCHIVE})"
 

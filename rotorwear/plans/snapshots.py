@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rotorwear.operators import snapshots
 from rotorwear.operators.defects import distinct_sites, inspection_severity
-from rotorwear.operators.frames import stack
+from rotorwear.operators.frames import filter_sites, stack
 from rotorwear.operators.wear import daily_wear
 from rotorwear.schemas import SNAPSHOT, ddl, require_columns
 from rotorwear.session import collect_at_most, materialize, new_run_folder, small_table
@@ -39,7 +39,7 @@ def fleet_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     snapshot, report = _build_sites(data, _site_list(distinct_sites(_inspections(data))))
     write_site_csv(snapshot, f"{output_dir}/sites")
     write_snapshot_csv(snapshot, f"{output_dir}/fleet")
-    write_snapshot_csv(report, f"{output_dir}/site_report")
+    write_snapshot_csv(report.hint("rebalance"), f"{output_dir}/site_report")
     return snapshot
 
 
@@ -47,7 +47,7 @@ def site_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Rebuild and save one site's snapshot, leaving the other sites' outputs as they are."""
     output_dir = output_dir or new_run_folder(spark, "site_snapshot")
     data = FleetData(spark, data_dir)
-    defects = _inspections(data).where(F.col("site") == site)
+    defects = filter_sites(_inspections(data), [site])
     snapshot = snapshots.fleet_snapshot(defects, data.telemetry_of([site]), data.turbines, data.turbine_models)
     folder = site_folder(f"{output_dir}/sites", site)
     write_snapshot_csv(snapshot, folder)
@@ -74,7 +74,7 @@ def resume_fleet_snapshot(
         write_site_csv(snapshot, site_root, keep_other_sites=True)
         for site in _site_list(report.where(F.col("n_rows") == 0)):
             if files.exists(spark, site_folder(site_root, site)):
-                write_snapshot_csv(snapshot.where(F.col("site") == site), site_folder(site_root, site))
+                write_snapshot_csv(filter_sites(snapshot, [site]), site_folder(site_root, site))
         finished.upsert(finished.next_version(), report)
 
     if this_run == pending:
@@ -105,7 +105,7 @@ def _site_list(sites: DataFrame) -> list[str]:
 
 def _build_sites(data: FleetData, sites: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Return the materialized snapshot of some sites and their outcomes, from one scan of their telemetry."""
-    labels = inspection_severity(data.inspections.where(F.col("site").isin(list(sites))))
+    labels = inspection_severity(filter_sites(data.inspections, sites))
     daily = materialize(daily_wear(data.telemetry_of(sites), snapshots.SERIES_KEYS))
     histories = snapshots.label_histories(labels, daily, data.turbines, data.turbine_models)
     snapshot = materialize(histories.select(*SNAPSHOT))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,11 +27,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the fleet, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 Item = TypeVar("Item")
@@ -67,10 +63,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not configured and not runs_in_one_process(spark):
+    in_use = context.getCheckpointDir()
+    if configured:
+        if in_use is None or urlparse(configured).path.rstrip("/") not in in_use:
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rotorwear-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rotorwear-"))
     return configured or context.getCheckpointDir()
 
 
@@ -122,3 +122,8 @@ def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, and return their results in order."""
+    return run_concurrently(spark, lambda action: action(), actions)

@@ -4,9 +4,9 @@ from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rotorwear.schemas import TABLES, conform
+from rotorwear.operators.frames import filter_sites
+from rotorwear.schemas import TABLES, conform, require_columns
 from rotorwear.sources import files
 from rotorwear.sources.registers import scan_metadata_csv, scan_register_lines
 from rotorwear.sources.site_datasets import scan_telemetry
@@ -37,7 +37,7 @@ class FleetData:
         if not files.exists(self.spark, f"{by_site}.parquet") and files.exists(self.spark, by_site):
             return scan_telemetry(self.spark, by_site, sites, absent_rainfall=None).drop("has_rainfall")
         readings = self.table("telemetry")
-        return readings if sites is None else readings.where(F.col("site").isin(list(sites)))
+        return readings if sites is None else filter_sites(require_columns(readings, ["site"], "telemetry"), sites)
 
     @cached_property
     def telemetry(self) -> DataFrame:

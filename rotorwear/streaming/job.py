@@ -1,7 +1,8 @@
 """What all streaming jobs share: reading an inbox, upserting a table, and restarting safely."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorwear.schemas import Columns, ddl
 from rotorwear.sources.keyed_table import KeyedTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A stream from an inbox folder into one keyed table.
@@ -41,11 +49,18 @@ class StreamingJob(ABC):
         """Apply one batch of :meth:`changes`. The upsert into ``self.table`` must be the last write."""
         self.table.upsert(version, batch)
 
-    def start(self, inbox: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    def start(
+        self,
+        inbox: str,
+        files_per_batch: int | None = None,
+        every: str | None = None,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
         """Start or resume the stream.
 
         With ``every``, such as "1 minute", it keeps polling. Without, it ends once the files that are
-        in ``inbox`` now have been processed.
+        in ``inbox`` now have been processed. The first start fixes ``state_partitions`` for good; by
+        default it is the session's number of shuffle partitions.
         """
         reader = self.spark.readStream.schema(ddl(self.input_columns)).option("recursiveFileLookup", True)
         # By default Spark ignores a file that was last modified a week before the newest one it has seen.
@@ -58,11 +73,19 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(self._store_once)
         )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        # State grows with the fleet, so unless the session says otherwise it is kept on disk, not on the heap.
+        settings = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _temporarily(self.spark, settings):
+            return writer.start()
+
+    def catch_up(
+        self, inbox: str, files_per_batch: int | None = None, state_partitions: int | None = None
+    ) -> DataFrame:
         """Process the files that have arrived since the last run, and return the current table."""
-        self.start(inbox, files_per_batch).awaitTermination()
+        self.start(inbox, files_per_batch, state_partitions=state_partitions).awaitTermination()
         return self.table.read()
 
     def _store_once(self, batch: DataFrame, version: int) -> None:
@@ -77,3 +100,19 @@ def time_span(batch: DataFrame, time: str) -> tuple[Column, Column]:
     """A batch's earliest and latest time as literals, with which a Parquet scan can skip other times."""
     first, last = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
     return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A stream takes its own copy of them as it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

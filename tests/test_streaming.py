@@ -40,7 +40,7 @@ def run_with_a_crash(tmp_path, monkeypatch):
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost after writing"):
             patch.setattr(KeyedTable, "upsert", upsert_then_crash)
-            make_job(output_dir).catch_up(str(inbox), files_per_batch=1)
+            make_job(output_dir).catch_up(str(inbox), files_per_batch=1, state_partitions=3)
         job = make_job(output_dir)
         result = job.catch_up(str(inbox), files_per_batch=1)
         assert job.table.last_version() == 2
@@ -161,3 +161,13 @@ def test_severity_scoring_keeps_its_model_across_a_restart(spark, odd_fleet, run
     assert_matches_sql(scores.drop("prediction"), LIFETIME_WEAR, odd_fleet)
     final_values = log_features(attach_turbine(scores.drop("prediction"), data.turbines, "wtg_model_id"))
     assert_same_rows(scores, jobs[0].model.predict(final_values).select(*scores.columns))
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    write_rows(tmp_path / "inbox" / "0.parquet", "telemetry", TABLES["telemetry"])
+    settings = spark.conf.getAll
+    query = TurbineState(spark, f"{tmp_path}/output").start(f"{tmp_path}/inbox", state_partitions=2)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == settings
