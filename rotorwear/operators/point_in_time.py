@@ -58,15 +58,18 @@ def period_totals(
     """Add to each of the distinct ``periods`` the sums of ``measures`` from day ``start`` until before ``end``.
 
     A null start sets no lower bound. The sums are doubles, and 0 where there is nothing to add.
-    Many periods can share one series, as the turbines of a farm share its weather, at no extra cost.
+    Any number of periods can share one series, as the turbines of a farm share its weather: only
+    their distinct days enter its window.
     """
     opening = F.when(F.col(start) < F.col(end), F.col(start)).when(F.col(start).isNotNull(), F.col(end))
-    edges = F.array(
+    both_edges = F.array(
         F.struct(opening.alias("_edge"), F.lit(False).alias("_closes")),
         F.struct(F.col(end).alias("_edge"), F.lit(True).alias("_closes")),
     )
+    edges = periods.select("*", F.inline(both_edges))
     exact = daily.withColumns({name: F.col(name).cast(_EXACT_SUM) for name in measures})
-    at_edges = point_in_time_totals(periods.select("*", F.inline(edges)), exact, keys, measures, cutoff="_edge")
+    running = point_in_time_totals(edges.select(*keys, "_edge").distinct(), exact, keys, measures, cutoff="_edge")
+    at_edges = edges.join(running, [*keys, "_edge"], "left")
     differences = [
         F.coalesce(F.sum(F.when(F.col("_closes"), F.col(name)).otherwise(-F.col(name))).cast("double"), F.lit(0.0))
         for name in measures

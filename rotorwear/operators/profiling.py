@@ -17,8 +17,10 @@ MAX_HISTOGRAM_BINS = 50
 
 # This many bandwidths from its centre, a Gaussian kernel is exactly 0 in 64-bit arithmetic.
 _KERNEL_REACH = 39
-# Distinct counts are exact up to 2 to this power, and have a standard error of 0.8% beyond.
-_SKETCH_LOG_SIZE = 14
+
+_KLL_SIZE = 8192
+_HLL_LOG_SIZE = 14
+_MERGE_TASKS = 256
 
 
 def summarize_columns(
@@ -162,40 +164,53 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 100, marg
     )
 
 
-def approximate_profile(df: DataFrame, by: str, channels: Sequence[str], accuracy: int = 4000) -> DataFrame:
-    """Per group and channel: exact count and extremes, and quantiles within ``1 / accuracy`` of their rank."""
+def approximate_profile(df: DataFrame, by: str, channels: Sequence[str]) -> DataFrame:
+    """Per group and channel: exact count and extremes, and quantiles from a KLL sketch.
+
+    A quantile is a value that occurs, within about 0.04% of the wanted rank. The tasks' sketches are
+    merged in two steps, so that no one task has to merge all those of a large group.
+    """
     probabilities = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
     figures = {
         name: [
             F.count(name).alias("n_values"),
             F.min(name).alias("min_value"),
-            F.percentile_approx(name, list(probabilities.values()), accuracy).alias("quantiles"),
             F.max(name).alias("max_value"),
+            F.kll_sketch_agg_double(name, _KLL_SIZE).alias("sketch"),
         ]
         for name in channels
     }
-    quantiles = [F.col("quantiles")[position].alias(name) for position, name in enumerate(probabilities)]
-    profile = summarize_columns(df, figures, "channel", [by])
-    return profile.select(by, "channel", "n_values", "min_value", *quantiles, "max_value")
+    salted = df.withColumn("_salt", F.spark_partition_id() % _MERGE_TASKS)
+    merged = (
+        summarize_columns(salted, figures, "channel", [by, "_salt"])
+        .groupBy(by, "channel")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+        )
+    )
+    quantiles = [
+        F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(probability))).alias(name)
+        for name, probability in probabilities.items()
+    ]
+    return merged.select(by, "channel", "n_values", "min_value", *quantiles, "max_value")
 
 
 def approximate_coverage(telemetry: DataFrame) -> DataFrame:
-    """Estimate the distinct turbines and readings per site and year, per site, and overall.
+    """Estimate the distinct turbines and readings per site and year, per site, and overall, to about 1%.
 
     The readings are sketched once per site and year, and the sketches are merged for the totals.
-    A theta sketch depends only on the set of values, so repeats and row order change no estimate.
     """
-    years = (
+    counted = {"approx_turbines": F.col("wtg_id"), "approx_readings": F.xxhash64("wtg_id", "reading_ts")}
+    sketches = [F.hll_sketch_agg(value, _HLL_LOG_SIZE).alias(name) for name, value in counted.items()]
+    merged = (
         attributable(telemetry)
         .groupBy("site", F.year("reading_ts").alias("reading_year"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.theta_sketch_agg("wtg_id", _SKETCH_LOG_SIZE).alias("turbines"),
-            F.theta_sketch_agg(F.xxhash64("wtg_id", "reading_ts"), _SKETCH_LOG_SIZE).alias("readings"),
-        )
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .rollup("site", "reading_year")
+        .agg(F.sum("n_rows").alias("n_rows"), *[F.hll_union_agg(name).alias(name) for name in counted])
     )
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(sketch, _SKETCH_LOG_SIZE)).alias(f"approx_{sketch}")
-        for sketch in ("turbines", "readings")
-    ]
-    return years.rollup("site", "reading_year").agg(F.sum("n_rows").alias("n_rows"), *estimates)
+    # A sketch that was never merged estimates from the order of its values too. Merging it with itself ends that.
+    return merged.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})

@@ -34,7 +34,9 @@ def daily_storm_exposure(
             "end_ts": F.least("end_ts", F.col("covered.last") + F.lit(INSTANT)),
         }
     )
-    spells = merge_intervals(cut_at_midnight(clipped.drop("covered")).distinct(), ["wpp_id", "hazard", "reading_day"])
+    storm_day = ["wpp_id", "hazard", "reading_day"]
+    longest = cut_at_midnight(clipped).groupBy(*storm_day, "start_ts").agg(F.max("end_ts").alias("end_ts"))
+    spells = merge_intervals(longest, storm_day)
 
     time = F.col("reading_ts")
     readings = attributable(telemetry).withColumn("reading_day", day_of(time))

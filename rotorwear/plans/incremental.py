@@ -9,6 +9,7 @@ from rotorwear.operators.readings import attributable
 from rotorwear.operators.snapshots import SERIES_KEYS, label_histories
 from rotorwear.operators.wear import daily_wear
 from rotorwear.schemas import SNAPSHOT
+from rotorwear.session import broadcast_if_small, materialize
 from rotorwear.sources import files
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.keyed_table import KeyedTable
@@ -28,7 +29,7 @@ class IncrementalSnapshot:
     """A snapshot in ``folder``, together with the sums that it can be refreshed from.
 
     Each increment leaves its wear per turbine and day and its score sums per inspection. A refresh
-    recomputes only the turbines that the increment mentions, from those sums, so a late reading
+    recomputes only the turbines that the increment affects, from those sums, so a late reading
     reaches every later inspection of its turbine and a late defect corrects its label.
     """
 
@@ -54,7 +55,7 @@ class IncrementalSnapshot:
         new_days, all_days = self._extend("daily_wear", increment, daily_wear(attributable(telemetry), SERIES_KEYS))
         new_scores, all_scores = self._extend("score_sums", increment, score_sums)
 
-        touched = stack(new.select(*_TURBINE_KEYS) for new in (new_days, new_scores)).distinct()
+        touched = broadcast_if_small(materialize(_turbines_to_refresh(new_days, new_scores, all_scores)))
         labels = (
             all_scores.join(touched, _TURBINE_KEYS, "left_semi")
             .groupBy(*LABEL_KEYS)
@@ -82,6 +83,14 @@ class IncrementalSnapshot:
         return tuple(self.spark.read.schema(sums.schema).parquet(*wanted) for wanted in (paths[-1:], paths))
 
 
+def _turbines_to_refresh(new_days: DataFrame, new_scores: DataFrame, all_scores: DataFrame) -> DataFrame:
+    """Turbines with new defects, or with a new reading from before an inspection. Most readings follow them all."""
+    earliest = new_days.groupBy(*_TURBINE_KEYS).agg(F.min("reading_day").alias("earliest_new_day"))
+    latest = all_scores.groupBy(*_TURBINE_KEYS).agg(F.max("inspect_date").alias("latest_inspection"))
+    read_late = earliest.join(latest, _TURBINE_KEYS).where(F.col("earliest_new_day") < F.col("latest_inspection"))
+    return stack(turbines.select(*_TURBINE_KEYS) for turbines in (read_late, new_scores)).distinct()
+
+
 def refresh_snapshot(spark: SparkSession, data_dir: str, output_dir: str, increment: int) -> DataFrame:
     """Apply a data folder that holds only new inspections and readings to a stored snapshot."""
     data = FleetData(spark, data_dir)
