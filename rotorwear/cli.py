@@ -20,6 +20,7 @@ from rotorwear.plans import (
     profiles,
     severity,
     snapshots,
+    studies,
     telemetry,
     weather,
 )
@@ -42,6 +43,7 @@ _PLAN_MODULES = (
     profiles,
     features,
     severity,
+    studies,
     baseline,
 )
 

@@ -113,7 +113,6 @@ class TrainingSet:
             raise ValueError(f"There are no rows to learn {inputs.label} from")
         scales = learn_scales(complete, inputs.numeric)
         preparation = Preparation(inputs, medians, scales, learn_categories(cells, inputs.categorical))
-
         return cls(preparation, cells, n_cells, levels)
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> BoostedModel:

@@ -59,7 +59,7 @@ class Preparation:
     def assemble_features(self) -> Column:
         """An array of the filled and scaled numeric features, followed by a slot per category."""
         scaled = [self.scales[name].z_score(filled(name, self.medians[name])) for name in self.inputs.numeric]
-        return F.concat(F.array(*scaled), one_hot(self.inputs.categorical, self.categories).cast("array<double>"))
+        return F.array(*scaled, *one_hot(self.inputs.categorical, self.categories))
 
     def to_json(self) -> str:
         """Spell the preparation out, with every digit."""

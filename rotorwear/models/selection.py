@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwear.functions.statistics import DEFAULT_SEED
@@ -14,7 +14,7 @@ from rotorwear.models.diagnostics import mean_squared_error, r_squared
 from rotorwear.models.preparation import SEVERITY_INPUTS
 from rotorwear.operators.frames import stack
 from rotorwear.operators.training_rows import assign_folds
-from rotorwear.session import materialize, run_concurrently, side_by_side
+from rotorwear.session import materialize, run_concurrently, side_by_side, small_table
 
 # The settings that a search draws from.
 DEPTH_GRID = {"max_depth": range(3, 10)}
@@ -30,6 +30,19 @@ class SearchResult:
     best_index: int
     model: BoostedModel
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """One row per candidate, with its settings and score."""
+        rows = [
+            (index + 1, settings.max_depth, settings.learning_rate, settings.n_trees, score, index == self.best_index)
+            for index, (settings, score) in enumerate(zip(self.candidates, self.scores))
+        ]
+        columns = "candidate_no int, max_depth int, learning_rate double, n_trees int, cv_score double, is_best boolean"
+        return small_table(spark, rows, columns)
+
+
+class TooFewFolds(ValueError):
+    """The rows do not fall into at least two folds, so none can be predicted from others."""
+
 
 def draw_candidates(grid: Mapping[str, Sequence], n: int = 2, seed: int = DEFAULT_SEED) -> list[TreeSettings]:
     """Draw distinct points of a grid; settings outside it keep their defaults."""
@@ -45,7 +58,7 @@ def out_of_fold_predictions(rows: DataFrame, candidates: Sequence[TreeSettings])
     spark, fold = rows.sparkSession, F.col("fold")
     folds = sorted(row.fold for row in rows.select(fold).distinct().collect())
     if len(folds) < 2:
-        raise ValueError("Cross-validation needs rows in at least two folds")
+        raise TooFewFolds("Cross-validation needs rows in at least two folds")
 
     def predict_fold(number: int) -> list[DataFrame]:
         models = run_concurrently(spark, TrainingSet.build(rows.where(fold != number)).fit, candidates)
@@ -74,18 +87,19 @@ def cross_validate(
 def generalization(rows: DataFrame, units: Mapping[str, str], n_folds: int = 3) -> DataFrame:
     """Cross-validate once per unit, such as turbine or site, always holding out all rows of a unit together.
 
-    ``units`` maps a name to the column that identifies the unit.
+    ``units`` maps a name to the column that identifies the unit. A unit of which there are too few to
+    fill two folds gets null figures.
     """
 
-    def accuracy(unit: str) -> DataFrame:
-        return cross_validate(rows, [units[unit]], n_folds).select(
-            F.lit(unit).alias("held_out"),
-            F.count("*").alias("n_rows"),
-            F.sqrt(mean_squared_error()).alias("rmse"),
-            r_squared().alias("r_squared"),
-        )
+    def accuracy(unit: str) -> tuple:
+        try:
+            scored = cross_validate(rows, [units[unit]], n_folds)
+        except TooFewFolds:
+            return unit, 0, None, None
+        return unit, *scored.agg(F.count("*"), F.sqrt(mean_squared_error()), r_squared()).first()
 
-    return stack(run_concurrently(rows.sparkSession, accuracy, units))
+    figures = run_concurrently(rows.sparkSession, accuracy, units)
+    return small_table(rows.sparkSession, figures, "held_out string, n_rows bigint, rmse double, r_squared double")
 
 
 def random_search(

@@ -1,9 +1,10 @@
-"""Holes in the ten-minute record, which make a turbine look less worn than it is."""
+"""Holes and errors in the ten-minute record, which make a turbine look less or more worn than it is."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwear.functions.clock import SLOTS_PER_DAY, first_slot_of, month_of, slot_number, slot_start
+from rotorwear.functions.values import SENSOR_ERROR, nan_to_null, or_zero, sensor_value
 from rotorwear.operators.frames import ensure_column
 from rotorwear.operators.readings import attributable
 from rotorwear.operators.registers import attach_rotor
@@ -40,6 +41,30 @@ def telemetry_completeness(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def sensor_health(telemetry: DataFrame) -> DataFrame:
+    """Per turbine, count the readings that distort its wear totals, and weigh those that inflate them.
+
+    A missing rotor speed or rainfall counts as 0 and lowers rain impact. An anemometer that shows no
+    wind while the rotor turns lowers turbulence. An error value or spike, meaning 999 or more, passes
+    for real wear; ``error_wear_share`` is the part of the turbine's rain impact that such readings supply.
+    """
+    rotor, rain = nan_to_null("rotor_spd"), nan_to_null("rainfall")
+    is_error = F.greatest(rotor, rain) >= SENSOR_ERROR
+    error_wear = F.sum(F.when(is_error, rain_rotation()).otherwise(0.0))
+    return (
+        attributable(ensure_column(telemetry, default=None))
+        .groupBy("wtg_id")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(rotor.isNull()).alias("n_without_rotor"),
+            F.count_if(rain.isNull()).alias("n_without_rain"),
+            F.count_if((or_zero("wind_speed") == 0) & (sensor_value("rotor_spd") > 0)).alias("n_dead_anemometer"),
+            F.count_if(is_error).alias("n_error_values"),
+            F.try_divide(error_wear, F.sum(rain_rotation())).alias("error_wear_share"),
+        )
+    )
+
+
 def gap_corrected_totals(telemetry: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
     """Add to each turbine's observed rain impact what its missing slots would have contributed.
 

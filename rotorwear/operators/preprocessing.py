@@ -87,10 +87,10 @@ def learn_categories(train: DataFrame, column: str) -> list:
     return sorted(row[column] for row in collect_at_most(values, MAX_ONE_HOT_SLOTS, f"categories of {column}"))
 
 
-def one_hot(column: str, categories: Sequence) -> Column:
-    """An array with a slot per category: 1 for the row's own, and all 0 for a null or unseen value."""
-    slots = [F.col(column).eqNullSafe(category) for category in categories]
-    return F.array(*slots).cast("array<int>")
+def one_hot(column: str, categories: Sequence) -> list[Column]:
+    """A slot per category: 1 for the row's own, and all 0 for a null or unseen value."""
+    value = F.col(column)
+    return [value.eqNullSafe(category).cast("int") for category in categories]
 
 
 def ordinal_encode(df: DataFrame, names: Mapping[str, str], code_nulls: bool = False) -> DataFrame:

@@ -50,7 +50,7 @@ def one_hot_model(spark: SparkSession, data_dir: str, train_before: date = TRAIN
     """Encode the turbine model as one slot per model seen in training; a later model gets all zeros."""
     rows = _archive(spark, data_dir, train_before).select("archive_id", "is_train", "wtg_model_id")
     categories = preprocessing.learn_categories(rows.where("is_train"), "wtg_model_id")
-    return rows.withColumn("slots", preprocessing.one_hot("wtg_model_id", categories))
+    return rows.withColumn("slots", F.array(*preprocessing.one_hot("wtg_model_id", categories)).cast("array<int>"))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:

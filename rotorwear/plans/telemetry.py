@@ -70,6 +70,11 @@ def telemetry_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.telemetry_completeness(FleetData(spark, data_dir).telemetry)
 
 
+def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each turbine's wear totals can be trusted, given its missing, dead and erring sensors."""
+    return gaps.sensor_health(FleetData(spark, data_dir).telemetry)
+
+
 def gap_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impute by season the rain impact that each turbine's missing readings would have added."""
     data = FleetData(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of the telemetry reports, in DuckDB SQL."""
 
-from rotorwear.plans.common_sql import CURRENT_READINGS, READING_WEAR, VISITS, sensed, zeroed
+from rotorwear.plans.common_sql import CURRENT_READINGS, READING_WEAR, VISITS, number, sensed, zeroed
 
 _MEASURES = "tem_out elevation_m wind_speed wind_speed_std rotor_spd gen_spd rotor_diameter_m rainfall".split()
 
@@ -97,6 +97,20 @@ FROM months LEFT JOIN slots USING (wtg_id, month_start)
 GROUP BY wtg_id, month_start
 """
 
+SENSOR_HEALTH = f"""
+SELECT wtg_id, count(*) AS n_readings,
+       count(*) - count({number("rotor_spd")}) AS n_without_rotor,
+       count(*) - count({number("rainfall")}) AS n_without_rain,
+       count(*) FILTER (turbulence IS NULL AND {sensed("rotor_spd")} > 0) AS n_dead_anemometer,
+       count(*) FILTER (is_error) AS n_error_values,
+       coalesce(sum(wear) FILTER (is_error), 0) / nullif(sum(wear), 0) AS error_wear_share
+FROM (SELECT *, {zeroed("rotor_spd")} >= 999 OR {zeroed("rainfall")} >= 999 AS is_error,
+             ({zeroed("rainfall")} + 1) * {zeroed("rotor_spd")} AS wear
+      FROM ({READING_WEAR}))
+WHERE wtg_id IS NOT NULL
+GROUP BY wtg_id
+"""
+
 GAP_CORRECTED_TOTALS = f"""
 WITH slots AS ({_SLOTS}),
 every_slot AS (

@@ -103,6 +103,11 @@ def test_a_folds_own_severities_do_not_affect_its_predictions(rows):
     assert {row.prediction for row in repeated.where("fold = 1").collect()} == {99.0}
 
 
+def test_a_single_site_cannot_be_held_out(rows):
+    report = selection.generalization(rows.withColumn("site", F.lit("AVO")), {"site": "site"})
+    assert_same_rows(report, [("site", 0, None, None)])
+
+
 def test_the_search_refits_the_better_candidate(rows):
     search = selection.random_search(rows, ["id"], [TreeSettings(max_depth=1, n_trees=1), FEW_TREES])
     assert search.scores[0] < search.scores[1] < 0
