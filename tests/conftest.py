@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from rotorwear.session import build_session
 from tests.odd_fleet import odd_tables
-from tests.support import data_folder, write_tables
+from tests.support import MANY_TASKS, data_folder, write_tables
 
 settings.register_profile(
     "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -60,5 +60,5 @@ def configure(spark):
 
 @pytest.fixture
 def many_tasks(configure):
-    """Keep shuffles spread over several tasks and joins shuffled, as they are on large tables."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Plan one test's queries as if its tables were large."""
+    configure(MANY_TASKS)

@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,9 @@ _SPARK_TYPES = {
     "DOUBLE[]": "array<double>",
 }
 
+# Keeps shuffles spread over several tasks and joins shuffled, as they are on large tables.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def data_folder(scale: str) -> str:
     """The sample fleet of one size, such as ``sf0.01``."""
@@ -55,6 +60,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+@contextmanager
+def started_together(actions: Mapping[str, Callable]) -> Iterator[dict[str, Future]]:
+    """Start actions in the background. Small Spark jobs mostly wait, so tests gain much from overlapping them."""
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(action) for name, action in actions.items()}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run DuckDB SQL over a data folder; return the columns, typed as Spark would name them, and the rows."""
     with duckdb.connect() as connection:

@@ -1,5 +1,7 @@
 """Every report and job with an exact result, against its plain SQL definition."""
 
+from functools import partial
+
 import pytest
 
 from rotorwear.cli import plans
@@ -16,7 +18,7 @@ from rotorwear.plans import (
     telemetry_sql,
     weather_sql,
 )
-from tests.support import assert_matches_sql, data_folder, write_tables
+from tests.support import MANY_TASKS, assert_matches_sql, data_folder, started_together, write_tables
 
 SQL_MODULES = (
     snapshots_sql,
@@ -39,31 +41,26 @@ DEFINITIONS = {
 del DEFINITIONS["site_dataset_inventory"]
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, odd_fleet, name):
-    assert_matches_sql(plans()[name](spark, odd_fleet), DEFINITIONS[name], odd_fleet)
+@pytest.fixture(scope="module", params=["awkward rows", "sample fleet with shuffled joins", "empty tables"])
+def comparisons(request, spark, odd_fleet, tmp_path_factory):
+    """All comparisons on one data folder, under way in a session of their own."""
+    data_dir, settings = {
+        "awkward rows": (odd_fleet, {}),
+        "sample fleet with shuffled joins": (data_folder("sf0.001"), MANY_TASKS),
+        "empty tables": (write_tables(tmp_path_factory.mktemp("empty")), {}),
+    }[request.param]
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
 
+    def compare(name):
+        result = plans()[name](session, data_dir)
+        assert_matches_sql(result, DEFINITIONS[name], data_dir, may_be_empty=request.param == "empty tables")
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_fleet_with_shuffled_joins(spark, many_tasks, name):
-    data_dir = data_folder("sf0.001")
-    assert_matches_sql(plans()[name](spark, data_dir), DEFINITIONS[name], data_dir)
+    with started_together({name: partial(compare, name) for name in DEFINITIONS}) as running:
+        yield running
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fleet_snapshot",
-        "fleet_coverage",
-        "stage_counts",
-        "describe_numeric",
-        "log_center_stats",
-        "log_histogram",
-        "feature_matrix",
-        "regression_metrics",
-        "snapshot_csv_round_trip",
-    ],
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path)
-    assert_matches_sql(plans()[name](spark, data_dir), DEFINITIONS[name], data_dir, may_be_empty=True)
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_the_result_matches_its_definition(comparisons, name):
+    comparisons[name].result()
