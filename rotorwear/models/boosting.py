@@ -26,7 +26,7 @@ from rotorwear.session import materialize, small_table
 from rotorwear.sources import files
 
 QUANTILE_STEPS = 32
-CELLS_PER_TASK = 20_000
+CELLS_PER_TASK = 16_000
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,7 @@ class TrainingSet:
         """Grow an ensemble."""
         # A fixed layout makes the fit independent of how the input happened to be split into files.
         features = self.preparation.inputs.features
-        laid_out = self.cells.repartition(math.ceil(self.n_cells / CELLS_PER_TASK), *features)
+        laid_out = self.cells.repartition(2 + self.n_cells // CELLS_PER_TASK, *features)
         vectors = _with_vectors(laid_out.sortWithinPartitions(*features), self.preparation)
         learner = GBTRegressor(
             featuresCol="_features",

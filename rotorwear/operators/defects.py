@@ -33,7 +33,8 @@ def on_scale() -> Column:
 
 def shows_wear(severity_above: int = COSMETIC, distance_above: float = ROOT_ZONE_M) -> Column:
     """Whether a defect is more than cosmetic and lies beyond the slow-moving root. Gaps fail."""
-    return (F.col("severity") > severity_above) & (nan_to_null("defect_distance") > distance_above)
+    distance = F.col("defect_distance")
+    return (F.col("severity") > severity_above) & (distance > distance_above) & ~F.isnan(distance)
 
 
 def filter_defects(

@@ -24,6 +24,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
 
+    # This window sees one row per task, however large the group is.
     slices = placed.groupBy(*keys, "_slice").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
     earlier_rows = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_size")
     shifts = materialize(slices.select(*keys, "_slice", (earlier_rows - F.col("_first") + 1).alias("_shift")))

@@ -84,11 +84,12 @@ def inspections_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 
     table = stored.defects
     if table.last_version() is None:
-        defects = require_columns(data.inspections, INSPECTIONS, "inspections").distinct()
+        defects = require_columns(data.inspections, INSPECTIONS, "inspections").dropDuplicates(["defect_id"])
         unstamped = defects.withColumns({name: F.lit(None).cast(kind) for name, kind in REPORT_STAMP.items()})
         changes = merge_reports(unstamped, reports, data.turbines, data.farms)
     else:
-        changes = merge_reports(table.read(), reports, data.turbines, data.farms).where("restamped")
+        reported = table.read(matching=reports.select("defect_id").distinct())
+        changes = merge_reports(reported, reports, data.turbines, data.farms).where("restamped")
     table.upsert(table.next_version(), changes)
     return table.read().select(
         "defect_id", "site", "inspect_date", "wpp_id", "wtg_id", "severity", "defect_distance", "merge_action"

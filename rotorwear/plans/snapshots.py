@@ -15,7 +15,7 @@ from rotorwear.operators.defects import distinct_sites, inspection_severity
 from rotorwear.operators.frames import filter_sites, stack
 from rotorwear.operators.wear import daily_wear
 from rotorwear.schemas import SNAPSHOT, ddl, require_columns
-from rotorwear.session import collect_at_most, materialize, new_run_folder, small_table
+from rotorwear.session import collect_at_most, materialize, new_run_folder, run_concurrently, small_table
 from rotorwear.sources import files
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.keyed_table import KeyedTable
@@ -106,7 +106,8 @@ def _site_list(sites: DataFrame) -> list[str]:
 def _build_sites(data: FleetData, sites: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Return the materialized snapshot of some sites and their outcomes, from one scan of their telemetry."""
     labels = inspection_severity(filter_sites(data.inspections, sites))
-    daily = materialize(daily_wear(data.telemetry_of(sites), snapshots.SERIES_KEYS))
+    daily = daily_wear(data.telemetry_of(sites), snapshots.SERIES_KEYS)
+    labels, daily = run_concurrently(data.spark, materialize, [labels, daily])
     histories = snapshots.label_histories(labels, daily, data.turbines, data.turbine_models)
     snapshot = materialize(histories.select(*SNAPSHOT))
 

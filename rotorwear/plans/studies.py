@@ -1,4 +1,4 @@
-"""Studies that tune, judge and explain the blade severity model."""
+"""Studies that tune, evaluate and explain the blade severity model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

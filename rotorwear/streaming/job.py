@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 class StreamingJob(ABC):
@@ -78,7 +80,7 @@ class StreamingJob(ABC):
         settings = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with _temporarily(self.spark, settings):
+        with _STARTING, _temporarily(self.spark, settings):
             return writer.start()
 
     def catch_up(

@@ -33,7 +33,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_fleet() -> str:
-    """A data folder large enough to judge samples and models on."""
+    """A data folder large enough to evaluate samples and models on."""
     return data_folder("sf0.01")
 
 

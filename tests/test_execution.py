@@ -67,6 +67,12 @@ def test_top_turbines_are_chosen_before_a_site_is_brought_together(spark, sample
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(inspections.repair_priority(spark, sample_fleet)))
 
 
+def test_the_label_filter_reaches_the_scan(spark, sample_fleet, plan_of, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(inspections.inspection_severity(spark, sample_fleet))
+    assert "GreaterThan(severity,1)" in plan and "GreaterThan(defect_distance,20.0)" in plan
+
+
 def test_one_site_is_selected_in_the_scan(spark, sample_fleet, plan_of):
     assert "EqualTo(site,AVO)" in plan_of(FleetData(spark, sample_fleet).telemetry_of(["AVO"]))
 
