@@ -82,13 +82,14 @@ class BoostedModel:
 class TrainingSet:
     """Training rows reduced to cells, from which any number of models can be fitted.
 
-    A cell has the features' snapped values, the mean label and ``n_rows``, its weight.
+    ``levels`` are the values that each numeric feature is snapped to. A cell has one of each, a
+    category, the mean label and ``n_rows``, its weight. ``vectors`` are the cells as MLlib reads them.
     """
 
     preparation: Preparation
-    cells: DataFrame
-    n_cells: int
     levels: Mapping[str, Sequence[float]]
+    cells: DataFrame
+    vectors: DataFrame
 
     @classmethod
     def build(
@@ -107,20 +108,16 @@ class TrainingSet:
         levels = {name: sorted(set(values[:: finest // steps[name]])) for name, values in quantiles.items()}
 
         complete = fill_gaps(train, medians)
-        cells = materialize(_aggregate_cells(complete, inputs, levels))
-        n_cells = cells.count()
-        if n_cells == 0:
-            raise ValueError(f"There are no rows to learn {inputs.label} from")
-        scales = learn_scales(complete, inputs.numeric)
+        cells, scales = side_by_side(
+            train.sparkSession,
+            lambda: materialize(_aggregate_cells(complete, inputs, levels)),
+            lambda: learn_scales(complete, inputs.numeric),
+        )
         preparation = Preparation(inputs, medians, scales, learn_categories(cells, inputs.categorical))
-        return cls(preparation, cells, n_cells, levels)
+        return cls(preparation, levels, cells, _lay_out(cells, preparation))
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> BoostedModel:
         """Grow an ensemble."""
-        # A fixed layout makes the fit independent of how the input happened to be split into files.
-        features = self.preparation.inputs.features
-        laid_out = self.cells.repartition(2 + self.n_cells // CELLS_PER_TASK, *features)
-        vectors = _with_vectors(laid_out.sortWithinPartitions(*features), self.preparation)
         learner = GBTRegressor(
             featuresCol="_features",
             labelCol=self.preparation.inputs.label,
@@ -134,7 +131,7 @@ class TrainingSet:
             maxBins=max(map(len, self.levels.values())) + 1,
             seed=DEFAULT_SEED,
         )
-        return BoostedModel(self.preparation, learner.fit(vectors))
+        return BoostedModel(self.preparation, learner.fit(self.vectors))
 
 
 def fit_severity_model(train: DataFrame, settings: TreeSettings = TreeSettings()) -> BoostedModel:
@@ -146,6 +143,15 @@ def _with_vectors(df: DataFrame, preparation: Preparation) -> DataFrame:
     return df.withColumn("_features", array_to_vector(preparation.assemble_features()))
 
 
+def _lay_out(cells: DataFrame, preparation: Preparation) -> DataFrame:
+    """Partition and order the cells by their values, so that a fit does not depend on how its input was split."""
+    inputs, n_cells = preparation.inputs, cells.count()
+    if n_cells == 0:
+        raise ValueError(f"There are no rows to learn {inputs.label} from")
+    ordered = cells.repartition(2 + n_cells // CELLS_PER_TASK, *inputs.features).sortWithinPartitions(*inputs.features)
+    return materialize(_with_vectors(ordered, preparation).select("_features", inputs.label, "n_rows"))
+
+
 def _aggregate_cells(rows: DataFrame, inputs: ModelInputs, levels: Mapping[str, Sequence[float]]) -> DataFrame:
     """Group rows by category and by the nearest level of each numeric feature.
 
