@@ -22,7 +22,7 @@ from rotorwear.functions.values import constant_array
 from rotorwear.models.preparation import SEVERITY_INPUTS, ModelInputs, Preparation
 from rotorwear.operators.preprocessing import fill_gaps, learn_categories, learn_scales
 from rotorwear.operators.quantiles import column_quantiles
-from rotorwear.session import materialize, small_table
+from rotorwear.session import materialize, side_by_side, small_table
 from rotorwear.sources import files
 
 QUANTILE_STEPS = 32
