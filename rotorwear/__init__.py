@@ -1,5 +1,6 @@
 """Wind-turbine fatigue and blade-erosion analytics on Spark.
 
+* ``schemas`` and ``session``: the fleet's tables, and the Spark session with its shared folder.
 * ``functions``: column expressions such as tip speed, air density and icing.
 * ``sources``: readers and writers for the fleet's tables.
 * ``operators``: transformations from DataFrames to a DataFrame.

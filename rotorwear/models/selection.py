@@ -109,7 +109,11 @@ def random_search(
     n_folds: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> SearchResult:
-    """Score the candidates on the same folds of ``train`` and refit the best; a tie goes to the earlier one."""
+    """Score the candidates on the same folds of ``train``, and return the best refitted on all of it.
+
+    A tie goes to the earlier candidate. A fit is a long chain of small jobs that leaves a cluster mostly
+    idle, so every candidate is refitted alongside the folds rather than the winner after them.
+    """
     rows = materialize(assign_folds(train, keys, n_folds, seed).select("fold", *SEVERITY_INPUTS.columns))
 
     def score(predictions: DataFrame) -> float:
@@ -118,6 +122,9 @@ def random_search(
     def score_all() -> list[float]:
         return run_concurrently(rows.sparkSession, score, out_of_fold_predictions(rows, candidates))
 
-    scores, training = side_by_side(rows.sparkSession, score_all, lambda: TrainingSet.build(rows))
+    def refit_all() -> list[BoostedModel]:
+        return run_concurrently(rows.sparkSession, TrainingSet.build(rows).fit, candidates)
+
+    scores, refitted = side_by_side(rows.sparkSession, score_all, refit_all)
     best = scores.index(max(scores))
-    return SearchResult(candidates, scores, best, training.fit(candidates[best]))
+    return SearchResult(candidates, scores, best, refitted[best])

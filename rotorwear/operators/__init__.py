@@ -2,8 +2,8 @@
 
 Three rules keep them balanced when one turbine, farm or site holds much of a table:
 
-* Readings are aggregated before anything else, so windows run over days or months. Their
-  partitions are bounded by the calendar, whatever the number of readings.
+* A window runs over a turbine's daily or monthly totals, or over its readings of one day or month,
+  but never over all its readings.
 * Registers carry no broadcast hint. Spark broadcasts them while their files are small, and
   otherwise joins by shuffle and splits hot keys adaptively.
 * Ranks and exact quantiles come from ``ranking`` and ``quantiles``, which spread a group over tasks.

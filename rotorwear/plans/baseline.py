@@ -1,6 +1,6 @@
 """Diagnostics of the straight-line baseline, fitted on the inspections before ``train_before``.
 
-They show what rain impact alone explains. ``severity.model_report`` has the same for the tree model.
+They show what rain impact alone explains. ``studies.model_report`` has the same for the tree model.
 """
 
 from datetime import date

@@ -61,7 +61,8 @@ def resume_fleet_snapshot(
 
     Sites are built in waves and recorded as finished once their output is complete. A restart
     builds only the others, replacing whatever they left half written. ``max_sites`` stops the run
-    early, to fit it into a time slot. The fleet's output is written when no site is left.
+    early, to fit it into a time slot. The fleet's output is written when no site is left. Start
+    each new snapshot in a new ``output_dir``, since finished sites are never rebuilt.
     """
     data = FleetData(spark, data_dir)
     site_root = f"{output_dir}/sites"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwear.operators.frames import cast_columns
 from rotorwear.operators.ranking import number_rows
 from rotorwear.schemas import REGISTER_LINES, TURBINES, Columns, declared_name
 
@@ -18,16 +19,6 @@ _WELL_FORMED = r"\A" + ",".join([_FIELD] * len(REGISTER_FIELDS)) + r"\z"
 _SPELLINGS = {"bigint": r"\A[0-9]+\z", "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
 
 
-def parse_value(text: Column, kind: str) -> Column:
-    """Cast a CSV field to a type, giving null for an empty or invalid one instead of stopping the job."""
-    if kind == "string":
-        return F.when(text != "", text)
-    bare = F.trim(text)
-    if kind in _SPELLINGS:
-        return F.when(bare.rlike(_SPELLINGS[kind]), bare.try_cast(kind))
-    return bare.try_cast(kind)
-
-
 def scan_metadata_csv(spark: SparkSession, path: str, columns: Columns | None = None) -> DataFrame:
     """Read a register from CSV with a header.
 
@@ -39,7 +30,11 @@ def scan_metadata_csv(spark: SparkSession, path: str, columns: Columns | None =
         return reader.csv(path, inferSchema=True)
     text = reader.csv(path)
     text = text.toDF(*[declared_name(header, columns) for header in text.columns])
-    return text.withColumns({name: F.col(name).try_cast(columns[name]) for name in text.columns if name in columns})
+    declared = {name: columns[name] for name in text.columns if name in columns}
+    # Tools without a missing integer export an id column that has gaps as "3.0".
+    whole_numbers = [name for name, kind in declared.items() if kind in ("int", "bigint")]
+    text = text.withColumns({name: F.regexp_replace(name, r"\.0+\s*\z", "") for name in whole_numbers})
+    return cast_columns(text, declared)
 
 
 def scan_register_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +68,7 @@ def parse_register_lines(lines: DataFrame) -> DataFrame:
     split = records.select("line_id", "file_name", "line_text", well_formed.alias("well_formed"), *fields)
     unquoted = split.withColumns({name: _without_quotes(F.col(name)) for name in REGISTER_FIELDS})
 
-    values = {name: parse_value(F.col(name), kind) for name, kind in REGISTER_FIELDS.items()}
+    values = {name: _parse_field(F.col(name), kind) for name, kind in REGISTER_FIELDS.items()}
     nulled = F.greatest(*[(F.trim(name) != "") & values[name].isNull() for name in TURBINES])
     status = (
         F.when(~F.col("well_formed"), "malformed")
@@ -87,3 +82,13 @@ def parse_register_lines(lines: DataFrame) -> DataFrame:
 def _without_quotes(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _parse_field(text: Column, kind: str) -> Column:
+    """Cast a CSV field to a type, giving null for an empty or invalid one instead of stopping the job."""
+    if kind == "string":
+        return F.when(text != "", text)
+    bare = F.trim(text)
+    if kind in _SPELLINGS:
+        return F.when(bare.rlike(_SPELLINGS[kind]), bare.try_cast(kind))
+    return bare.try_cast(kind)

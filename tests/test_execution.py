@@ -106,13 +106,17 @@ def test_concurrent_jobs_keep_their_order_and_their_job_group(spark):
     assert seen == [(item, "nightly") for item in range(25)]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
+def test_only_a_local_session_may_leave_its_shared_folder_unnamed():
+    def cluster(settings, master="yarn"):
         folders = []
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=folders.append)
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=folders.append)
         return SimpleNamespace(conf=settings, sparkContext=context), folders
 
     session, folders = cluster({"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(session) == "hdfs:///shared" and folders == ["hdfs:///shared"]
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({})[0])
+
+    session, folders = cluster({}, master="local[2]")
+    shared_folder(session)
+    assert len(folders) == 1

@@ -100,7 +100,7 @@ def test_a_column_of_the_wrong_type_is_refused(spark):
 
 
 def test_registers_can_be_csv_with_bad_values(spark, tmp_path):
-    (tmp_path / "turbines.csv").write_text('COD_Date,WTG_ID,OEM_ID\n2018-01-31, 7 ,"3"\n2018-02-31,8,n/a\n')
+    (tmp_path / "turbines.csv").write_text('COD_Date,WTG_ID,OEM_ID\n2018-01-31, 7 ,"3"\n2018-02-31,8.0,12.5\n')
     turbines = FleetData(spark, str(tmp_path)).turbines
     assert turbines.dtypes == [("cod_date", "date"), ("wtg_id", "bigint"), ("oem_id", "bigint")]
     assert_same_rows(turbines, [(date(2018, 1, 31), 7, 3), (None, 8, None)])
