@@ -1,15 +1,19 @@
-"""Jobs that check, clean and merge incoming data. What they cannot use goes to a ``quarantine`` table."""
+"""Jobs that check, clean and merge incoming data.
+
+What they cannot use goes to a ``quarantined_*`` table, with the reason. No output is named like an
+input or like another job's output, so all of them can share one folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwear.functions.values import all_present, or_zero
-from rotorwear.operators.contractors import REPORT_STAMP, harmonize_scores, merge_reports, unusable_reports
+from rotorwear.operators.contractors import REPORT_STAMP, harmonize_scores, is_usable, merge_reports, unusable_reports
 from rotorwear.operators.defects import check_defects
-from rotorwear.operators.frames import ensure_column, nulls_for_nan, require_unique
+from rotorwear.operators.frames import ensure_column, nulls_for_nan, require_unique, stack
 from rotorwear.operators.readings import CHANNELS, compact_readings
 from rotorwear.operators.registers import apply_register_lines
-from rotorwear.schemas import CONTRACTOR_REPORTS, INSPECTIONS, TURBINES, require_columns
+from rotorwear.schemas import CONTRACTOR_REPORTS, INSPECTIONS, TURBINES, Columns, require_columns
 from rotorwear.session import materialize, new_run_folder
 from rotorwear.sources import files
 from rotorwear.sources.fleet import FleetData
@@ -24,10 +28,12 @@ class MergedTables:
     """The tables that the upserting jobs keep under an output folder, for other jobs to read."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        action, reason = {"merge_action": "string"}, {"reason": "string"}
-        self.defects = KeyedTable(spark, f"{folder}/inspections", INSPECTIONS | REPORT_STAMP | action, ["defect_id"])
-        self.rejected_reports = KeyedTable(spark, f"{folder}/quarantine", CONTRACTOR_REPORTS | reason, ["report_id"])
-        self.turbines = KeyedTable(spark, f"{folder}/turbines", TURBINES | action, ["wtg_id"])
+        def table(name: str, columns: Columns, key: str) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", columns, [key])
+
+        self.defects = table("merged_inspections", INSPECTIONS | REPORT_STAMP | {"merge_action": "string"}, "defect_id")
+        self.quarantined_reports = table("quarantined_reports", CONTRACTOR_REPORTS | {"reason": "string"}, "report_id")
+        self.turbines = table("merged_turbines", TURBINES | {"merge_action": "string"}, "wtg_id")
 
 
 def site_dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +58,11 @@ def telemetry_deduplicate(spark: SparkSession, data_dir: str, output_dir: str |
     store = ParquetStore(spark, output_dir or new_run_folder(spark, "telemetry_deduplicate"))
     telemetry = ensure_column(FleetData(spark, data_dir).telemetry, default=None)
     reason = F.when(F.col("wtg_id").isNull(), "no_turbine").otherwise("no_time")
-    store.write(telemetry.where(~all_present("wtg_id", "reading_ts")).withColumn("reason", reason), "quarantine")
+    unattributable = telemetry.where(~all_present("wtg_id", "reading_ts"))
+    store.write(unattributable.withColumn("reason", reason), "quarantined_readings")
 
     current = compact_readings(telemetry, ["reading_id", "site", "wpp_id", *CHANNELS, "received_ts"])
-    by_site, path = nulls_for_nan(current).withColumn("site_key", site_key("site")), store.path("telemetry")
+    by_site, path = nulls_for_nan(current).withColumn("site_key", site_key("site")), store.path("current_readings")
     files.overwriting(by_site).option("partitionOverwriteMode", "static").partitionBy("site_key").parquet(path)
     return spark.read.schema(by_site.schema).parquet(path).drop("site_key")
 
@@ -65,8 +72,8 @@ def inspections_validate(spark: SparkSession, data_dir: str, output_dir: str | N
     store = ParquetStore(spark, output_dir or new_run_folder(spark, "inspections_validate"))
     data = FleetData(spark, data_dir)
     checked = check_defects(data.inspections, data.turbines, data.turbine_models, data.farms)
-    store.write(checked.where(F.col("reasons") == "").drop("reasons"), "inspections")
-    rejected = store.write(checked.where(F.col("reasons") != ""), "quarantine")
+    store.write(checked.where(F.col("reasons") == "").drop("reasons"), "valid_inspections")
+    rejected = store.write(checked.where(F.col("reasons") != ""), "quarantined_inspections")
     return rejected.select("defect_id", "site", "inspect_date", "wtg_id", "severity", "reasons")
 
 
@@ -74,15 +81,18 @@ def inspections_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     """Put contractors' reports on the common scale and upsert them into a stored copy of the defect table.
 
     The first run starts the copy from ``inspections``; later runs write only the defects that take a
-    report. ``merge_action`` tells what the last report to reach a defect did to it.
+    report. ``merge_action`` tells what the last report to reach a defect did to it. A quarantined report
+    is released if it is merged again after the score map has learned its score.
     """
     output_dir = output_dir or new_run_folder(spark, "inspections_merge")
     data = FleetData(spark, data_dir)
     reports = harmonize_scores(data.contractor_reports, data.score_map)
     stored = MergedTables(spark, output_dir)
-    stored.rejected_reports.upsert(stored.rejected_reports.next_version(), unusable_reports(reports))
+    table, quarantine = stored.defects, stored.quarantined_reports
+
+    released = reports.where(is_usable()).join(quarantine.read(), "report_id", "left_semi")
+    quarantine.upsert(quarantine.next_version(), stack([unusable_reports(reports), released]), remove=is_usable())
 
-    table = stored.defects
     if table.last_version() is None:
         defects = require_columns(data.inspections, INSPECTIONS, "inspections").dropDuplicates(["defect_id"])
         unstamped = defects.withColumns({name: F.lit(None).cast(kind) for name, kind in REPORT_STAMP.items()})
@@ -101,7 +111,7 @@ def register_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None
     store = ParquetStore(spark, output_dir or new_run_folder(spark, "register_csv_load"))
     parsed = materialize(parse_register_lines(FleetData(spark, data_dir).register_lines))
     usable = F.col("line_status").isin(*USABLE_STATUSES)
-    store.write(parsed.where(~usable).select("line_id", "file_name", "line_text", "line_status"), "quarantine")
+    store.write(parsed.where(~usable).select("line_id", "file_name", "line_text", "line_status"), "quarantined_lines")
     store.write(parsed.where(usable).drop("line_text"), "register_entries")
     return parsed.drop("line_text")
 

@@ -1,6 +1,7 @@
 """What the ingest jobs store: quarantines that account for every row, and upserts that can be repeated."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -14,24 +15,25 @@ from tests.support import assert_matches_sql, assert_same_rows, write_tables
 def test_valid_and_quarantined_defects_add_up_to_the_input(spark, odd_fleet, tmp_path):
     ingest.inspections_validate(spark, odd_fleet, str(tmp_path))
     store = ParquetStore(spark, str(tmp_path))
-    valid, rejected = store.read("inspections"), store.read("quarantine").drop("reasons")
+    valid, rejected = store.read("valid_inspections"), store.read("quarantined_inspections").drop("reasons")
     assert not valid.isEmpty()
     assert_same_rows(valid.unionByName(rejected), FleetData(spark, odd_fleet).inspections)
 
 
 def test_compacted_and_quarantined_readings_add_up_to_the_input(spark, odd_fleet, tmp_path):
     current = ingest.telemetry_deduplicate(spark, odd_fleet, str(tmp_path)).collect()
-    reasons = Counter(row.reason for row in ParquetStore(spark, str(tmp_path)).read("quarantine").collect())
+    quarantined = ParquetStore(spark, str(tmp_path)).read("quarantined_readings")
+    reasons = Counter(row.reason for row in quarantined.collect())
     assert reasons.keys() == {"no_turbine", "no_time"}
     assert sum(row.n_rows for row in current) + reasons.total() == len(odd_tables()["telemetry"])
-    assert len(list((tmp_path / "telemetry.parquet").glob("site_key=*"))) == len(SITES)
+    assert len(list((tmp_path / "current_readings.parquet").glob("site_key=*"))) == len(SITES)
 
 
 def test_bad_register_lines_are_quarantined_with_their_text(spark, odd_fleet, tmp_path):
     parsed = ingest.register_csv_load(spark, odd_fleet, str(tmp_path)).collect()
     text = {line["line_id"]: line["line_text"] for line in odd_tables()["register_lines"]}
     assert_same_rows(
-        ParquetStore(spark, str(tmp_path)).read("quarantine").select("line_id", "line_text"),
+        ParquetStore(spark, str(tmp_path)).read("quarantined_lines").select("line_id", "line_text"),
         [(row.line_id, text[row.line_id]) for row in parsed if row.line_status in ("malformed", "no_key")],
     )
 
@@ -41,11 +43,29 @@ def test_merging_the_same_reports_again_changes_nothing(spark, odd_fleet, tmp_pa
     again = ingest.inspections_merge(spark, odd_fleet, str(tmp_path))
     assert_matches_sql(again, ingest_sql.INSPECTIONS_MERGE, odd_fleet)
 
-    rejected = ingest.MergedTables(spark, str(tmp_path)).rejected_reports.read().collect()
+    rejected = ingest.MergedTables(spark, str(tmp_path)).quarantined_reports.read().collect()
     assert {row.reason for row in rejected} == {"no_defect_id", "unknown_contractor", "unknown_score"}
     assert len({row.report_id for row in rejected}) == len(rejected)
 
 
+def test_a_report_leaves_the_quarantine_once_its_score_is_known(spark, tmp_path):
+    report = {"report_id": 1, "defect_id": 7, "contractor": "c", "raw_score": "x", "delivered_ts": datetime(2023, 1, 1)}
+    meaning = {"map_id": 1, "contractor": "c", "raw_score": "x", "severity": 4}
+    stored = ingest.MergedTables(spark, f"{tmp_path}/stored")
+    for score_map, n_quarantined, n_merged in [([], 1, 0), ([meaning], 0, 1)]:
+        data_dir = write_tables(tmp_path / str(n_merged), contractor_reports=[report], score_map=score_map)
+        ingest.inspections_merge(spark, data_dir, f"{tmp_path}/stored")
+        assert (stored.quarantined_reports.read().count(), stored.defects.read().count()) == (n_quarantined, n_merged)
+
+
+def test_writing_into_the_data_folder_leaves_the_inputs_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **odd_tables())
+    inputs = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    for job in (ingest.telemetry_deduplicate, ingest.inspections_validate):
+        job(spark, data_dir, data_dir)
+    assert all(path.read_bytes() == content for path, content in inputs.items())
+
+
 def test_deliveries_may_be_merged_newest_first(spark, odd_fleet, tmp_path):
     tables = odd_tables()
     for number, days in enumerate([(3,), (1, 2)]):
