@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwear.operators.frames import nulls_for_nan
+from rotorwear.operators.frames import nulls_for_nan, require_unique
 from rotorwear.schemas import WEAR_ARCHIVE
 from rotorwear.session import new_run_folder, runs_in_one_process
 from rotorwear.sources.fleet import FleetData
@@ -43,7 +43,10 @@ def warehouse_round_trip(
     snapshot = nulls_for_nan(FleetData(spark, data_dir).wear_archive)
     is_older = F.coalesce(F.col("inspect_date") < F.lit(append_from), F.lit(False))
     warehouse.write(snapshot.where(is_older), table, mode)
-    return warehouse.write(snapshot.where(~is_older), table, "append")
+    loaded = warehouse.write(snapshot.where(~is_older), table, "append")
+    # Spark repeats a task that is lost just after its commit, which would load those rows twice.
+    require_unique(loaded, "archive_id", table)
+    return loaded
 
 
 def _configured_url(spark: SparkSession) -> str:

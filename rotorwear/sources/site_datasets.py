@@ -68,8 +68,9 @@ def write_site_datasets(telemetry: DataFrame, root: str) -> None:
     if files.exists(spark, root):
         raise FileExistsError(root)
     gauged = telemetry.where(F.col("rainfall").isNotNull()).select("site").distinct()
-    has_gauge = F.col("site").isin([row.site for row in collect_at_most(gauged, MAX_SITES, "sites")])
-    named = telemetry.withColumn("dataset", _dataset_name(F.col("site")))
+    site = F.coalesce("site", F.raise_error(F.lit("A reading without a site belongs to no dataset")))
+    has_gauge = site.isin([row.site for row in collect_at_most(gauged, MAX_SITES, "sites")])
+    named = telemetry.withColumn("dataset", _dataset_name(site))
     for rows in (named.where(has_gauge), named.where(~has_gauge).drop("rainfall")):
         rows.drop("site").write.mode("append").partitionBy("dataset").parquet(root)
     for folder in files.find(spark, f"{root}/dataset=*"):

@@ -6,11 +6,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rotorwear.models.remaining_life import forecast_remaining_life
+from rotorwear.models.remaining_life import forecast_remaining_life, plan_inspections
 from rotorwear.operators.economics import RepairEconomics, erosion_losses, repair_payback
 from rotorwear.plans import power, severity
+from rotorwear.session import small_table
 from tests.odd_fleet import odd_tables
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 AS_OF = date(2023, 1, 1)
 
@@ -55,6 +56,30 @@ def test_remaining_life_follows_pace_and_last_inspection(spark):
     }
 
 
+def test_drones_go_where_the_most_damage_is_unseen(spark):
+    states = [
+        (1, 3.0, 3.4, "forecast"),
+        (2, None, 2.5, "forecast"),
+        (3, 2.0, 3.0, "forecast"),
+        (4, 2.0, 4.5, "structural_found"),
+        (5, 3.0, 3.0, "forecast"),
+        (6, None, None, "no_telemetry"),
+        (7, 3.0, 3.25, "due_now"),
+    ]
+    forecast = small_table(spark, states, "wtg_id long, last_severity double, current_severity double, outlook string")
+    turbines = frame(spark, "turbines", [{"wtg_id": number, "wpp_id": number // 5} for number in range(1, 8)])
+    farms = frame(spark, "farms", [{"wpp_id": 0, "site": "A"}, {"wpp_id": 1, "site": "B"}])
+    plan = plan_inspections(forecast.withColumn("last_inspect_date", F.lit(AS_OF)), turbines, farms, per_site=2)
+    chosen = plan.select("site", "priority", "wtg_id", "unseen_rise")
+    assert_same_rows(chosen, [("A", 1, 2, 1.5), ("A", 2, 3, 1.0), ("B", 1, 7, 0.25)])
+
+
+def test_the_sample_fleets_plan_fills_each_sites_slots_in_order(spark, sample_fleet):
+    plan = severity.inspection_plan(spark, sample_fleet, per_site=3).where("site = 'AVO'").orderBy("priority").collect()
+    assert [row.priority for row in plan] == [1, 2, 3]
+    assert plan[0].unseen_rise >= plan[1].unseen_rise >= plan[2].unseen_rise > 0
+
+
 def test_repair_payback_prices_the_loss_against_the_first_year(spark):
     later_power = {1: 950.0, 2: 950.0, 3: 999.9, 4: 950.0, 5: 1000.0}
     readings = [

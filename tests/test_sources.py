@@ -8,10 +8,10 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from rotorwear.plans import ingest, ingest_sql
+from rotorwear.plans import exports, exports_sql, ingest, ingest_sql
 from rotorwear.schemas import INSPECTIONS, TELEMETRY, SchemaError, conform
 from rotorwear.session import small_table
 from rotorwear.sources.fleet import FleetData
@@ -75,6 +75,13 @@ def test_a_site_without_rain_gauges_has_no_rainfall_column(spark, tmp_path):
         write_site_datasets(telemetry, root)
 
 
+@pytest.mark.parametrize("rainfall", [None, 1.0])
+def test_a_reading_without_a_site_is_refused_rather_than_lost(spark, tmp_path, rainfall):
+    telemetry = frame(spark, "telemetry", [{"site": "A", "rainfall": rainfall}, {"site": None, "rainfall": rainfall}])
+    with pytest.raises(SparkRuntimeException, match="without a site"):
+        write_site_datasets(telemetry, f"{tmp_path}/telemetry")
+
+
 def test_one_site_that_lacks_a_sensor_is_named(spark, tmp_path):
     readings = frame(spark, "telemetry", [{}]).drop("site")
     readings.write.parquet(f"{tmp_path}/A_tenAvg.parquet")
@@ -143,6 +150,14 @@ def test_the_warehouse_honours_save_modes_and_reads_in_parallel(spark):
     assert_same_rows(warehouse.query('SELECT COUNT("id") AS n FROM "blades"."wear-copy"'), [(len(HOSTILE_TEXT),)])
 
 
+def test_rows_loaded_twice_into_the_warehouse_are_noticed(spark, odd_fleet):
+    url = "jdbc:derby:memory:loaded_twice;create=true"
+    exports.warehouse_round_trip(spark, odd_fleet, url)
+    with pytest.raises(ValueError, match="archive_id is not a unique key"):
+        exports.warehouse_round_trip(spark, odd_fleet, url, mode="append")
+    assert_matches_sql(exports.warehouse_round_trip(spark, odd_fleet, url), exports_sql.EXPORTED_SNAPSHOT, odd_fleet)
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "int", "value": "string"}, ["key"], compact_every=2)
     changes = [{1: "a", 2: "b", None: "c"}, {1: None}, {2: "d", 3: "e"}, {1: "f", None: None}, {}, {3: None, 9: None}]
