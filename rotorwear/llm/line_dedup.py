@@ -9,7 +9,7 @@ templates do not depend on the order of the lines. Everything here runs in the J
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwear.llm.stages import Scratch, store, summarize
+from rotorwear.llm.stages import Scratch, shuffled, store, summarize
 from rotorwear.llm.text import TEXT_KEY, counting, keyed_texts, words
 
 VARIABLE = "<*>"
@@ -30,12 +30,12 @@ def drop_template_lines(
     with Scratch(docs.sparkSession) as scratch:
         leaves = scratch.store(_place_lines(rows, leading_tokens))
         suspects = scratch.store(_line_numbers(_recurring(leaves, "leaf", min_docs)))
-        lines = scratch.store(_parse_lines(rows.join(suspects, TEXT_KEY), leading_tokens))
+        lines = scratch.store(_parse_lines(rows.join(shuffled(suspects), TEXT_KEY), leading_tokens))
         templates = scratch.store(_templates(lines, min_docs, similarity))
         templated = scratch.store(lines.join(templates, "shape").select(*TEXT_KEY, "number", "template"))
         dropped = store(_line_numbers(_recurring(templated, "template", min_docs)), "template-lines")
 
-    marked = rows.join(dropped, TEXT_KEY, "left").select(
+    marked = rows.join(shuffled(dropped), TEXT_KEY, "left").select(
         "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("numbers", F.array()).alias("numbers")
     )
     staying = F.array_except(counting(0, F.size("lines") - 1), "numbers")

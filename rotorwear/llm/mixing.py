@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwear.llm.labels import MAX_EXAMPLES, labelled_sample
-from rotorwear.llm.stages import store
+from rotorwear.llm.stages import shuffled, store
 from rotorwear.llm.text import TEXT_KEY, counting, keyed_texts, whole_row, whole_text, words
 
 MAX_RATE = 4.0
@@ -96,7 +96,7 @@ def apply_mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each document as many times as :func:`mixing_rates` drew for it, which may be none."""
     draws = rates.select(F.struct(*TEXT_KEY).alias("key"), "n_copies").distinct()
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("variant"))
-    drawn = docs.select(whole_row(), key.alias("key")).join(draws, "key")
+    drawn = docs.select(whole_row(), key.alias("key")).join(shuffled(draws), "key")
     return drawn.select("document", F.explode(counting(1, F.col("n_copies")))).select("document.*")
 
 

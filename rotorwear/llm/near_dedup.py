@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rotorwear.llm.components import connected_components
 from rotorwear.llm.minhash import MinHash, set_digest
-from rotorwear.llm.stages import Scratch, store, summarize
+from rotorwear.llm.stages import Scratch, shuffled, store, summarize
 from rotorwear.llm.tasks import map_groups, map_slices
 from rotorwear.llm.text import texts, whole_row
 
@@ -46,14 +46,14 @@ def mark_near_copies(
 
         members = scratch.store(_bucket_members(distinct, minhash))
         involved = members.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
-        candidates = scratch.store(rows.join(involved, "doc_id", "left_semi").distinct())
+        candidates = scratch.store(rows.join(shuffled(involved), "doc_id", "left_semi").distinct())
 
         to_first = _confirmed(_plausible(members, distinct, minhash), candidates, minhash)
         components = connected_components(twinned.select("doc_id", "other").unionByName(to_first), scratch)
 
         cells = _cells(members, components, block_documents, scratch)
         open_pairs = scratch.store(_plausible_in_cells(cells.join(distinct, "doc_id"), minhash))
-        bridges = scratch.store(_confirmed_in_cells(open_pairs.join(candidates, "doc_id"), minhash))
+        bridges = scratch.store(_confirmed_in_cells(open_pairs.join(shuffled(candidates), "doc_id"), minhash))
         if not bridges.isEmpty():
             components = connected_components(components.unionByName(bridges), scratch)
 
@@ -66,7 +66,7 @@ def mark_near_copies(
 def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The documents that :func:`mark_near_copies` keeps: one ``doc_id`` of each group."""
     dropped = mark_near_copies(docs, minhash).where("not kept").select("doc_id")
-    return docs.select("doc_id", whole_row()).join(dropped, "doc_id", "left_anti").select("document.*")
+    return docs.select("doc_id", whole_row()).join(shuffled(dropped), "doc_id", "left_anti").select("document.*")
 
 
 def _sketch(rows: DataFrame, minhash: MinHash) -> DataFrame:

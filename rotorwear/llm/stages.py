@@ -51,6 +51,14 @@ def summarize(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return summaries.withColumns({key: F.when(F.col("_rows") > 0, F.col(key)) for key in keys}).drop("_rows")
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Have a table that grows with the corpus joined by shuffle.
+
+    Spark would decide on a broadcast by the size of its files, which can be a twentieth of its size in memory.
+    """
+    return df.hint("merge")
+
+
 def _write_and_reread(df: DataFrame, path: str) -> DataFrame:
     with _shuffles_released(df.sparkSession):
         df.write.options(**_PARQUET_OPTIONS).parquet(path)

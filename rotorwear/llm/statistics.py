@@ -1,11 +1,9 @@
 """Per-document statistics on which quality is judged. They are computed row by row in the JVM, without a shuffle."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwear.llm.text import counting, whole_row, whole_text, words
+from rotorwear.llm.text import counting, using, whole_row, whole_text, words
 
 REPEAT_WINDOW = 8
 # Words are told apart within segments of this length, so that a long text does not look repetitive.
@@ -65,11 +63,6 @@ def _ratio(part: str, whole: str) -> Column:
     return F.col(part) / F.greatest(whole, F.lit(1))
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` reads it inside its own lambdas."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
 
@@ -98,7 +91,7 @@ def _repeated_words(tokens: Column) -> Column:
 
     def count(windows: Column) -> Column:
         entries = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-        starts = _using(F.sort_array(entries), repeated_starts)
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_using(starts, covered))
+        starts = using(F.sort_array(entries), repeated_starts)
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(using(starts, covered))
 
-    return _using(F.transform(counting(0, F.size(tokens) - REPEAT_WINDOW), window_at), count)
+    return using(F.transform(counting(0, F.size(tokens) - REPEAT_WINDOW), window_at), count)

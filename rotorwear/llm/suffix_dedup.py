@@ -11,14 +11,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwear.llm.hashing import minimizers, ranges, runs, text_bytes
 from rotorwear.llm.prefix_free import rolling_hashes, share_prefix, sort_suffixes
-from rotorwear.llm.stages import Scratch, store, summarize
+from rotorwear.llm.stages import Scratch, shuffled, store, summarize
 from rotorwear.llm.tasks import map_groups, map_slices
-from rotorwear.llm.text import TEXT_KEY, keyed_texts, merged_spans, span_list, span_total, with_spans
+from rotorwear.llm.text import TEXT_KEY, keyed_texts, merged_spans, span_list, span_total, using, with_spans
 
 BUCKET_BYTES = 1 << 17
 
@@ -45,18 +45,21 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, bucket_bytes: int
         covered = repeats.withColumn("end", F.col("end") + (length - 1))
         removed = store(merged_spans(covered, TEXT_KEY), "repeated-bytes")
 
-    n_bytes = F.length("text")
-    resumes, stops = F.array_prepend("ends", 0), F.array_append("starts", n_bytes)
-    pieces = F.zip_with(resumes, stops, lambda at, stop: F.substring("text", at + 1, stop - at).cast("string"))
     return with_spans(rows, removed).select(
         "doc_id",
-        n_bytes.cast("long").alias("n_bytes"),
+        F.length("text").cast("long").alias("n_bytes"),
         span_total().alias("n_removed"),
         span_list().alias("spans"),
-        F.array_join(pieces, "").cast("binary").alias("kept"),
+        using(F.col("text"), _outside_spans).alias("kept"),
     )
 
 
+def _outside_spans(data: Column) -> Column:
+    resumes, stops = F.array_prepend("ends", 0), F.array_append("starts", F.length(data))
+    pieces = F.zip_with(resumes, stops, lambda at, stop: F.substring(data, at + 1, stop - at).cast("string"))
+    return F.concat_ws("", pieces).cast("binary")
+
+
 class _RepeatSearch:
     """Finds the positions at which a repeated string of ``length`` bytes starts."""
 
@@ -84,7 +87,7 @@ class _RepeatSearch:
         )
         text = F.substring("text", F.col("offset") + 1, F.col("n_suffixes") + (self._length - 1))
         return self._store(
-            rows.join(wanted, list(keys))
+            rows.join(shuffled(wanted), list(keys))
             .select(*keys, "text", F.inline("places"))
             .select(*keys, "offset", "anchor", text.alias("text"))
             .withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))

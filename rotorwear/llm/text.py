@@ -1,11 +1,12 @@
 """Column expressions for texts, their words and the spans cut from them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwear.functions import ColumnOrName
+from rotorwear.llm.stages import shuffled
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -43,6 +44,11 @@ def counting(first: int, last: Column) -> Column:
     return F.when(last >= first, F.sequence(F.lit(first), last)).otherwise(F.array())
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` reads it inside its own lambdas."""
+    return F.transform(F.array(value), body)[0]
+
+
 def evaluated_once(value: Column) -> Column:
     """Select a costly value in such a way that a filter on it is not rewritten into a copy of its whole derivation."""
     return F.explode(F.array(value))
@@ -61,7 +67,7 @@ def merged_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Give :func:`keyed_texts` their :func:`merged_spans`, which are empty for a text that has none."""
-    joined = rows.join(spans, TEXT_KEY, "left")
+    joined = rows.join(shuffled(spans), TEXT_KEY, "left")
     return joined.withColumns({name: F.coalesce(name, F.array()) for name in ("starts", "ends")})
 
 
