@@ -8,11 +8,10 @@ from rotorwear.operators.frames import join_null_safe, stack
 from rotorwear.operators.readings import attributable
 from rotorwear.operators.snapshots import SERIES_KEYS, label_histories
 from rotorwear.operators.wear import daily_wear
-from rotorwear.schemas import SNAPSHOT
-from rotorwear.session import broadcast_if_small, materialize
-from rotorwear.sources import files
+from rotorwear.schemas import SNAPSHOT, Columns
+from rotorwear.session import broadcast_if_small, materialize, side_by_side
 from rotorwear.sources.fleet import FleetData
-from rotorwear.sources.keyed_table import KeyedTable
+from rotorwear.sources.keyed_table import KeyedTable, by_hash
 
 _TURBINE_KEYS = ["site", "wtg_id"]
 _ROW_KEYS = [*_TURBINE_KEYS, "inspect_date", "inspected_wpp_id", "wpp_id"]
@@ -23,6 +22,14 @@ _STORED = {
     "increment": "bigint",
     "action": "string",
 }
+_SUM_KEYS = {"wtg_id": "bigint", "site": "string", "wpp_id": "bigint", "increment": "bigint"}
+_SCORE_SUMS = _SUM_KEYS | {"inspect_date": "date", "score_sum": "bigint", "n_defects": "bigint"}
+_DAILY_WEAR = _SUM_KEYS | {
+    "reading_day": "date",
+    "n_readings": "bigint",
+    "turbulence_turbine": "double",
+    "rain_rotation": "double",
+}
 
 
 class IncrementalSnapshot:
@@ -30,13 +37,18 @@ class IncrementalSnapshot:
 
     Each increment leaves its wear per turbine and day and its score sums per inspection. A refresh
     recomputes only the turbines that the increment affects, from those sums, so a late reading
-    reaches every later inspection of its turbine and a late defect corrects its label.
+    reaches every later inspection of its turbine and a late defect corrects its label. All three
+    tables are compacted into ``buckets`` by turbine, of which a refresh opens only those it affects.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/snapshot", _STORED, _ROW_KEYS)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 256, compact_every: int = 8):
+        def table(name: str, columns: Columns, keys: list[str]) -> KeyedTable:
+            by_turbine = by_hash("wtg_id", buckets=buckets)
+            return KeyedTable(spark, f"{folder}/{name}", columns, keys, by_turbine, compact_every)
+
+        self.table = table("snapshot", _STORED, _ROW_KEYS)
+        self.days = table("daily_wear", _DAILY_WEAR, [*_SUM_KEYS, "reading_day"])
+        self.scores = table("score_sums", _SCORE_SUMS, [*_SUM_KEYS, "inspect_date"])
 
     def apply(
         self, increment: int, defects: DataFrame, telemetry: DataFrame, turbines: DataFrame, models: DataFrame
@@ -52,8 +64,13 @@ class IncrementalSnapshot:
             .groupBy(*LABEL_KEYS)
             .agg(F.sum("severity").alias("score_sum"), F.count("*").alias("n_defects"))
         )
-        new_days, all_days = self._extend("daily_wear", increment, daily_wear(attributable(telemetry), SERIES_KEYS))
-        new_scores, all_scores = self._extend("score_sums", increment, score_sums)
+        new_days, new_scores = side_by_side(
+            defects.sparkSession,
+            lambda: _extend(self.days, increment, daily_wear(attributable(telemetry), SERIES_KEYS)),
+            lambda: _extend(self.scores, increment, score_sums),
+        )
+        reporting = stack(sums.select(*_TURBINE_KEYS) for sums in (new_days, new_scores)).distinct()
+        all_scores = materialize(self.scores.read(matching=reporting))
 
         touched = broadcast_if_small(materialize(_turbines_to_refresh(new_days, new_scores, all_scores)))
         labels = (
@@ -61,7 +78,7 @@ class IncrementalSnapshot:
             .groupBy(*LABEL_KEYS)
             .agg((F.sum("score_sum") / F.sum("n_defects")).alias("severity"))
         )
-        rebuilt = label_histories(labels, all_days.join(touched, _TURBINE_KEYS, "left_semi"), turbines, models)
+        rebuilt = label_histories(labels, materialize(self.days.read(matching=touched)), turbines, models)
 
         evidence = F.struct("n_readings", "severity")
         stored = self.table.read(matching=touched).select(*_ROW_KEYS, evidence.alias("before"))
@@ -76,11 +93,11 @@ class IncrementalSnapshot:
         action = F.when(is_recent, F.col("action")).otherwise("kept")
         return self.table.read().select(*SNAPSHOT, action.alias("refresh_action"))
 
-    def _extend(self, name: str, increment: int, sums: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store an increment's sums, replacing a stopped attempt; return them and those of all increments."""
-        paths = [f"{self.folder}/{name}/{number:06d}" for number in range(increment + 1)]
-        files.overwriting(sums).parquet(paths[-1])
-        return tuple(self.spark.read.schema(sums.schema).parquet(*wanted) for wanted in (paths[-1:], paths))
+
+def _extend(table: KeyedTable, increment: int, sums: DataFrame) -> DataFrame:
+    """Store an increment's sums, unless a stopped refresh already has, and return them as stored."""
+    table.upsert(increment, sums.withColumn("increment", F.lit(increment)))
+    return table.last_change()
 
 
 def _turbines_to_refresh(new_days: DataFrame, new_scores: DataFrame, all_scores: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """A Parquet table with one current row per key, for jobs that upsert."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwear.functions.clock import day_of
 from rotorwear.schemas import Columns, ddl
 from rotorwear.session import small_table
 from rotorwear.sources import files
@@ -13,27 +16,59 @@ from rotorwear.sources import files
 _BOOKKEEPING = {"_version": "bigint", "_removed": "boolean"}
 
 
+class Partitioning(NamedTuple):
+    """Gives each row a partition ``number``, never null, from some of its key ``columns``."""
+
+    columns: Sequence[str]
+    number: Callable[[], Column]
+
+
+def by_day(time: str) -> Partitioning:
+    """A partition for each calendar day, numbered from 1970."""
+    return Partitioning([time], lambda: F.coalesce(F.unix_date(day_of(time)), F.lit(0)))
+
+
+def by_hash(*keys: str, buckets: int = 64) -> Partitioning:
+    """A fixed number of partitions, among which keys are spread evenly."""
+    return Partitioning(keys, lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+
+
+class _Generation(NamedTuple):
+    """The state since a compaction: its version, which generation wrote each partition, and the later changes."""
+
+    number: int
+    version: int | None
+    partitions: dict[int, int]
+    changes: list[str]
+
+    @property
+    def last_version(self) -> int | None:
+        return int(files.base_name(self.changes[-1]).split("-")[0]) if self.changes else self.version
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Upserts on plain Parquet, at a cost that follows the change rather than the table.
 
     Each upsert writes only its own rows, to a folder numbered with the caller's ``version``, and
     reading keeps the newest row of each key. A folder counts once its write has finished, so a
-    stopped upsert is invisible and a repeated one changes nothing. Every ``compact_every`` upserts
-    the current rows are written in full; older folders are not read after that and may be expired.
-    A table has one writer at a time.
+    stopped upsert is invisible and a repeated one changes nothing.
+
+    After ``compact_every`` upserts the changes are folded into the partitions that they touch, by
+    default hash buckets of the keys. That starts a generation, whose manifest says where every
+    partition lies; untouched ones stay where they are. A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     columns: Columns
     keys: Sequence[str]
+    partitioning: Partitioning | None = None
     compact_every: int = 32
 
     def last_version(self) -> int | None:
         """The version of the newest finished upsert, or None for a new table."""
-        folders = self._live_folders()
-        return _version_of(folders[-1]) if folders else None
+        return self._current().last_version
 
     def has_version(self, version: int) -> bool:
         """Tell whether the upsert with this version, or a later one, has finished."""
@@ -45,47 +80,102 @@ class KeyedTable:
         last = self.last_version()
         return 0 if last is None else last + 1
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, first_partition: int | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows.
 
-        ``matching`` holds some of the key columns and is applied before the newest rows are sought.
-        Filters on key columns that the caller adds to the result reach the files.
+        ``matching`` holds some of the key columns. If these decide the partition, other partitions are not
+        opened, and neither are those before ``first_partition``. Filters on key columns reach the files.
         """
-        folders = self._live_folders()
-        if not folders:
+        current, partitioning = self._current(), self._partitioning
+        wanted = {number for number in current.partitions if first_partition is None or number >= first_partition}
+        if wanted and matching is not None and set(partitioning.columns) <= set(matching.columns):
+            wanted &= self._partitions_of(matching)
+        rows = self._merged(current, wanted, matching)
+        return rows if first_partition is None else rows.where(partitioning.number() >= first_partition)
+
+    def last_change(self) -> DataFrame:
+        """The rows that the newest finished upsert stored."""
+        current = self._current()
+        folder = self._change_folder(current.number if current.changes else current.number - 1, current.last_version)
+        return self._scan([folder]).where(~F.col("_removed")).select(*self.columns)
+
+    def upsert(self, version: int, rows: DataFrame, remove: Column | None = None) -> None:
+        """Store ``rows``, or drop their keys where ``remove`` holds, unless ``version`` is stored already.
+
+        Versions must rise from one upsert to the next, and a key may appear once in each.
+        """
+        current = self._current()
+        if current.last_version is not None and current.last_version >= version:
+            return
+        folder = self._change_folder(current.number, version)
+        files.overwriting(self._stamped(rows, version, remove).sortWithinPartitions(*self.keys)).parquet(folder)
+        if len(current.changes) >= self.compact_every:
+            self._compact(current._replace(changes=[*current.changes, folder]))
+
+    @property
+    def _partitioning(self) -> Partitioning:
+        return self.partitioning or by_hash(*self.keys)
+
+    def _compact(self, current: _Generation) -> None:
+        touched, number = self._partitions_of(self._scan(current.changes)), current.number + 1
+        rows = self._stamped(self._merged(current, touched & current.partitions.keys()), current.last_version)
+        dealt = rows.withColumn("part", self._partitioning.number()).hint("rebalance", "part")
+        writer = files.overwriting(dealt.sortWithinPartitions("part", *self.keys))
+        writer.option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{self._folder(number)}/rows")
+
+        partitions = {part: origin for part, origin in current.partitions.items() if part not in touched}
+        for folder in files.find(self.spark, f"{self._folder(number)}/rows/part=*"):
+            partitions[int(folder.rpartition("=")[2])] = number
+        text = json.dumps({"version": current.last_version, "partitions": list(partitions.items())})
+        files.overwriting(small_table(self.spark, [(text,)], "value string").coalesce(1)).text(self._manifest(number))
+
+    def _merged(self, current: _Generation, parts: Collection[int], matching: DataFrame | None = None) -> DataFrame:
+        compacted = [f"{self._folder(current.partitions[part])}/rows/part={part}" for part in parts]
+        if not compacted and not current.changes:
             return small_table(self.spark, [], ddl(self.columns))
-        rows = self.spark.read.schema(ddl({**self.columns, **_BOOKKEEPING})).parquet(*folders)
+        rows = self._scan([*compacted, *current.changes])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(folders) > 1:
+        if len(current.changes) + bool(compacted) > 1:
             content = F.struct("_removed", *[name for name in self.columns if name not in self.keys])
             newest = rows.groupBy(*self.keys).agg(F.max_by(content, "_version").alias("_newest"))
             rows = newest.select(*self.keys, "_newest.*")
         return rows.where(~F.col("_removed")).select(*self.columns)
 
-    def upsert(self, version: int, rows: DataFrame, remove: Column | None = None) -> None:
-        """Store ``rows``, or drop their keys where ``remove`` holds, unless ``version`` is stored already.
-
-        Versions must rise from one upsert to the next, and a key may appear once in each.
-        """
-        if self.has_version(version):
-            return
-        self._write(rows.withColumn("_removed", F.lit(False) if remove is None else remove), version, "changes")
-        if len(self._live_folders()) > self.compact_every:
-            current = self.read().repartitionByRange(*self.keys)
-            self._write(current.withColumn("_removed", F.lit(False)), version, "full")
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.columns, **_BOOKKEEPING}))
+        return reader.option("recursiveFileLookup", True).parquet(*folders)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _stamped(self, rows: DataFrame, version: int, remove: Column | None = None) -> DataFrame:
         typed = [F.col(name).cast(column_type) for name, column_type in self.columns.items()]
-        stamped = rows.select(*typed, F.lit(version).cast("bigint").alias("_version"), "_removed")
-        files.overwriting(stamped.sortWithinPartitions(*self.keys)).parquet(f"{self.path}/{version:019d}-{kind}")
-
-    def _live_folders(self) -> list[str]:
-        """The newest full copy, if any, and the changes after it, oldest first."""
-        folders = files.complete_folders(self.spark, f"{self.path}/*-*")
-        full_copies = [position for position, folder in enumerate(folders) if folder.endswith("-full")]
-        return folders[max(full_copies, default=0) :]
-
-
-def _version_of(folder: str) -> int:
-    return int(files.base_name(folder).split("-")[0])
+        removed = F.lit(False) if remove is None else remove
+        return rows.select(*typed, F.lit(version).cast("bigint").alias("_version"), removed.alias("_removed"))
+
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that rows fall in. The calendar or the number of buckets bounds how many there are."""
+        keys = rows.select(*[F.col(name).cast(self.columns[name]) for name in self._partitioning.columns])
+        return {number for (number,) in keys.select(self._partitioning.number()).distinct().collect()}
+
+    def _current(self) -> _Generation:
+        """Find the newest generation by doubling and halving steps, without listing the older ones."""
+        number, step = 0, 1
+        while step:
+            if files.is_complete(self.spark, self._manifest(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        saved = {"version": None, "partitions": []}
+        if number:
+            (manifest,) = files.find(self.spark, f"{self._manifest(number)}/part-*")
+            saved = json.loads(files.first_line(self.spark, manifest))
+        changes = files.complete_folders(self.spark, f"{self._folder(number)}/*-changes")
+        return _Generation(number, saved["version"], dict(saved["partitions"]), changes)
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/generation-{generation:06d}"
+
+    def _manifest(self, generation: int) -> str:
+        return f"{self._folder(generation)}/manifest"
+
+    def _change_folder(self, generation: int, version: int) -> str:
+        return f"{self._folder(generation)}/{version:019d}-changes"

@@ -1,29 +1,24 @@
 """Icing episodes at each weather mast."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwear.functions.clock import day_of
 from rotorwear.operators.weather import EPISODE_GAP_MINUTES, icing_episodes, icing_readings
 from rotorwear.schemas import MET_READINGS
-from rotorwear.sources.keyed_table import KeyedTable
-from rotorwear.streaming.job import StreamingJob, time_span
+from rotorwear.session import materialize
+from rotorwear.sources.keyed_table import KeyedTable, by_day
+from rotorwear.streaming.job import StreamingJob
 
-_SEEN_COLUMNS = {
-    "reading_ts": "timestamp_ntz",
-    "met_id": "bigint",
-    "first_batch": "bigint",
-    "tower_id": "bigint",
-    "air_tc_3m_avg": "double",
-}
+_SEEN_COLUMNS = {"reading_ts": "timestamp_ntz", "met_id": "bigint", "tower_id": "bigint", "air_tc_3m_avg": "double"}
 
 
 class IcingEpisodes(StreamingJob):
     """Keeps each mast's icing episodes current, including those still open.
 
     A late reading can extend an episode or join two, and the episodes it supersedes are removed.
-    Icing readings are stored with the batch that first brought them, so that a resent one counts once.
+    Icing readings are stored by day, so that a resent one counts once. Episodes are stored by the day on
+    which they end, so that a batch opens none that was over before its readings.
     """
 
     input_columns = MET_READINGS
@@ -34,25 +29,29 @@ class IcingEpisodes(StreamingJob):
         "n_readings": "bigint",
         "min_temp": "double",
     }
-    keys = ("tower_id", "start_ts")
+    keys = ("tower_id", "start_ts", "end_ts")
+    partitioning = by_day("end_ts")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.seen = KeyedTable(spark, f"{output_dir}/readings", _SEEN_COLUMNS, ["reading_ts", "met_id", "first_batch"])
+        keys = ["reading_ts", "met_id"]
+        self.seen = KeyedTable(spark, f"{output_dir}/readings", _SEEN_COLUMNS, keys, by_day("reading_ts"))
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return icing_readings(arrivals)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        first, last = time_span(batch, "reading_ts")
-        known = self.seen.read().where(F.col("reading_ts").between(first, last))
-        unseen = batch.distinct().join(known, "met_id", "left_anti")
-        self.seen.upsert(version, unseen.withColumn("first_batch", F.lit(version)))
-
-        fresh = self.seen.read().where(F.col("first_batch") == version)
-        gap = F.lit(timedelta(minutes=EPISODE_GAP_MINUTES))
-        nearby = (F.col("start_ts") <= last + gap) & (F.col("end_ts") >= first - gap)
-        before = self.table.read(matching=fresh.select("tower_id").distinct()).where(nearby)
+        batch = materialize(batch.distinct())
+        known = self.seen.read(matching=batch.select(*self.seen.keys))
+        self.seen.upsert(version, batch.join(known, "met_id", "left_anti"))
+
+        fresh = self.seen.last_change()
+        reach = F.min("reading_ts") - F.make_dt_interval(mins=F.lit(EPISODE_GAP_MINUTES))
+        (first_day,) = fresh.agg(F.unix_date(day_of(reach))).first()
+        if first_day is None:
+            self.table.upsert(version, icing_episodes(fresh))
+            return
+        before = self.table.read(matching=fresh.select("tower_id").distinct(), first_partition=first_day)
         both = icing_episodes(fresh, before).join(
             before.select(*self.keys, F.col("n_readings").alias("n_before")), list(self.keys), "full"
         )

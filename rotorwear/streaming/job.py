@@ -5,12 +5,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rotorwear.schemas import Columns, ddl
-from rotorwear.sources.keyed_table import KeyedTable
+from rotorwear.schemas import Columns
+from rotorwear.sources.keyed_table import KeyedTable, Partitioning
+from rotorwear.streaming.inbox import read_inbox
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,12 +26,13 @@ class StreamingJob(ABC):
 
     The table and the stream's checkpoint live together under ``output_dir``, which must be shared
     storage. A batch's number is its version in the table, so a batch that Spark repeats after a
-    stop is stored only once.
+    stop is stored only once. A file that lacks a column which the job uses stops it; see :func:`read_inbox`.
     """
 
     input_columns: Columns
     output_columns: Columns
     keys: Sequence[str]
+    partitioning: Partitioning | None = None
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -41,7 +42,7 @@ class StreamingJob(ABC):
     @classmethod
     def table_in(cls, spark: SparkSession, output_dir: str) -> KeyedTable:
         """The job's table, which other jobs may read while the stream runs."""
-        return KeyedTable(spark, f"{output_dir}/table", cls.output_columns, cls.keys)
+        return KeyedTable(spark, f"{output_dir}/table", cls.output_columns, cls.keys, cls.partitioning)
 
     @abstractmethod
     def changes(self, arrivals: DataFrame) -> DataFrame:
@@ -64,13 +65,8 @@ class StreamingJob(ABC):
         in ``inbox`` now have been processed. The first start fixes ``state_partitions`` for good; by
         default it is the session's number of shuffle partitions.
         """
-        reader = self.spark.readStream.schema(ddl(self.input_columns)).option("recursiveFileLookup", True)
-        # By default Spark ignores a file that was last modified a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
-            self.changes(reader.parquet(inbox))
+            self.changes(read_inbox(self.spark, inbox, self.input_columns, files_per_batch=files_per_batch))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(self._store_once)
@@ -98,12 +94,6 @@ class StreamingJob(ABC):
             self.store(batch, version)
 
 
-def time_span(batch: DataFrame, time: str) -> tuple[Column, Column]:
-    """A batch's earliest and latest time as literals, with which a Parquet scan can skip other times."""
-    first, last = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
-
-
 @contextmanager
 def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a moment. A stream takes its own copy of them as it starts."""

@@ -8,8 +8,8 @@ from rotorwear.functions.statistics import population_std
 from rotorwear.functions.values import all_present, zero_if_tiny
 from rotorwear.operators.frames import nulls_for_nan
 from rotorwear.schemas import MINUTE_SAMPLES
-from rotorwear.sources.keyed_table import KeyedTable
-from rotorwear.streaming.job import StreamingJob, time_span
+from rotorwear.sources.keyed_table import KeyedTable, by_day
+from rotorwear.streaming.job import StreamingJob
 
 MEASURES = ("tem_out", "wind_speed", "rotor_spd", "gen_spd")
 _SAMPLE_KEYS = {"reading_ts": "timestamp_ntz", "wtg_id": "bigint", "sample_id": "bigint"}
@@ -33,7 +33,7 @@ def average_samples(samples: DataFrame) -> DataFrame:
 class TenMinuteAverages(StreamingJob):
     """Keeps ten-minute readings current, revising one whenever a late sample of it arrives.
 
-    Samples are stored once each. A batch recomputes the readings that it touches from those.
+    Samples are stored once each, by day. A batch recomputes the readings that it touches from those days alone.
     """
 
     input_columns = MINUTE_SAMPLES
@@ -48,17 +48,17 @@ class TenMinuteAverages(StreamingJob):
         "gen_spd": "double",
     }
     keys = ("reading_ts", "wtg_id")
+    partitioning = by_day("reading_ts")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         columns = {**_SAMPLE_KEYS, **dict.fromkeys(MEASURES, "double")}
-        self.samples = KeyedTable(spark, f"{output_dir}/samples", columns, list(_SAMPLE_KEYS))
+        self.samples = KeyedTable(spark, f"{output_dir}/samples", columns, list(_SAMPLE_KEYS), self.partitioning)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return slotted_samples(arrivals)
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.samples.upsert(version, batch.distinct())
-        in_batch_times = F.col("reading_ts").between(*time_span(batch, "reading_ts"))
-        touched = self.samples.read(matching=batch.select(*self.keys).distinct()).where(in_batch_times)
+        touched = self.samples.read(matching=self.samples.last_change().select(*self.keys).distinct())
         self.table.upsert(version, average_samples(touched))

@@ -11,6 +11,7 @@ from rotorwear.operators.snapshots import add_turbine_facts
 from rotorwear.operators.training_rows import log_features, training_table
 from rotorwear.operators.wear import add_rain_wind, daily_wear, wear_sums
 from rotorwear.schemas import TELEMETRY
+from rotorwear.sources.keyed_table import by_day
 from rotorwear.streaming.job import StreamingJob
 
 
@@ -27,6 +28,7 @@ class DailyFatigue(StreamingJob):
         "rain_wind": "double",
     }
     keys = ("reading_day", "site", "wtg_id")
+    partitioning = by_day("reading_day")
 
     def __init__(self, spark: SparkSession, output_dir: str, turbines: DataFrame, turbine_models: DataFrame):
         super().__init__(spark, output_dir)

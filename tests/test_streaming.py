@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from statistics import fmean, pstdev
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -148,6 +149,23 @@ def test_daily_fatigue(spark, odd_fleet, run_with_a_crash):
     assert_matches_sql(days, DAILY_WEAR, odd_fleet)
 
 
+def test_files_are_read_under_export_headers_and_refused_without_a_required_column(spark, odd_fleet, tmp_path):
+    data, inbox = FleetData(spark, odd_fleet), tmp_path / "inbox"
+    headers = {"reading_ts": "TimeStamp", "site": "Site", "wind_speed_std": "WindSpeed_STD", "rotor_spd": "RotorSpd"}
+
+    def deliver(name, has_rainfall, change):
+        path = inbox / f"{name}.parquet"
+        write_rows(path, "telemetry", [row for row in TABLES["telemetry"] if bool(row["rainfall"]) == has_rainfall])
+        pq.write_table(change(pq.read_table(path)), path)
+        job = DailyFatigue(spark, f"{tmp_path}/output", data.turbines, data.turbine_models)
+        return job.catch_up(str(inbox), state_partitions=2)
+
+    deliver("dry", False, lambda table: table.drop_columns(["rainfall", "power_kw"]))
+    with pytest.raises(StreamingQueryException, match="wet.parquet lacks the required column rotor_spd"):
+        deliver("wet", True, lambda table: table.drop_columns("rotor_spd"))
+    assert_matches_sql(deliver("wet", True, lambda table: table.rename_columns(headers)), DAILY_WEAR, odd_fleet)
+
+
 def test_severity_scoring_keeps_its_model_across_a_restart(spark, odd_fleet, run_with_a_crash):
     data, jobs = FleetData(spark, odd_fleet), []
 
