@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ from rotorwear.plans import (
     inspections,
     power,
     profiles,
+    repairs,
     severity,
     snapshots,
     studies,
@@ -25,7 +26,7 @@ from rotorwear.plans import (
     weather,
 )
 from rotorwear.session import build_session
-from rotorwear.sources.fleet import FleetData
+from rotorwear.sources.fleet import FleetData, Inputs
 from rotorwear.streaming.icing_episodes import IcingEpisodes
 from rotorwear.streaming.review_queue import ReviewQueue
 from rotorwear.streaming.ten_minute_averages import TenMinuteAverages
@@ -40,6 +41,7 @@ _PLAN_MODULES = (
     telemetry,
     weather,
     power,
+    repairs,
     profiles,
     features,
     severity,
@@ -79,6 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(command, parameter)
+            if parameter.name == "data_dir":
+                command.add_argument("--input", action="append", metavar="TABLE=PATH", help="read a table elsewhere")
         command.add_argument("--save-to", help="write the result to this new Parquet folder instead of showing it")
 
     stream = commands.add_parser("stream", help="Keep a table current as Parquet files arrive in an inbox.")
@@ -107,6 +111,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _run_stream(spark, **options)
         return
     save_to = options.pop("save_to")
+    if moved := options.pop("input", None):
+        options["data_dir"] = Inputs(options["data_dir"], dict(entry.split("=", 1) for entry in moved))
     result = plans()[command](spark, **options)
     if save_to:
         result.write.parquet(save_to)
@@ -121,7 +127,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name, type=parse)
     else:
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+        n_values = "+" if get_origin(parameter.annotation) is Sequence else None
+        command.add_argument(flag, type=parse, nargs=n_values, default=parameter.default, help="default: %(default)s")
 
 
 def _run_stream(spark: SparkSession, job: str, output_dir: str, data_dir: str | None, **start_options) -> None:

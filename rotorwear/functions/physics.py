@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rotorwear.functions import ColumnOrName, as_column
+from rotorwear.functions.values import nan_to_null
 
 # Constants of the standard atmosphere and of dry air.
 ZERO_CELSIUS_K = 273.15
@@ -61,8 +62,9 @@ def adjusted_wind_speed_si(wind_speed: ColumnOrName, density: ColumnOrName) -> C
 
 
 def wind_speed_tenths(wind_speed: ColumnOrName) -> Column:
-    """A wind speed as a whole number of tenths, with halves rounded away from zero."""
-    return F.signum(wind_speed).cast("long") * F.floor(F.abs(wind_speed) * 10 + 0.5)
+    """A wind speed as a whole number of tenths, with halves rounded away from zero; null for NaN."""
+    speed = nan_to_null(wind_speed)
+    return F.signum(speed).cast("long") * F.floor(F.abs(speed) * 10 + 0.5)
 
 
 def wind_speed_bin(wind_speed: ColumnOrName) -> Column:

@@ -14,33 +14,33 @@ from itertools import pairwise
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwear.functions.statistics import DEFAULT_SEED
 from rotorwear.functions.values import constant_array
 from rotorwear.models.preparation import SEVERITY_INPUTS, ModelInputs, Preparation
-from rotorwear.operators.preprocessing import fill_gaps, learn_categories, learn_scales
+from rotorwear.operators.preprocessing import fill_gaps, learn_scales
 from rotorwear.operators.quantiles import column_quantiles
-from rotorwear.session import materialize, side_by_side, small_table
+from rotorwear.session import materialize, new_run_folder, run_concurrently, side_by_side, small_table
 from rotorwear.sources import files
 
 QUANTILE_STEPS = 32
-CELLS_PER_TASK = 16_000
+MAX_CELLS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """The size of an ensemble.
 
-    ``learning_rate`` is the share of the remaining error that a tree corrects. ``min_leaf_share`` is the
-    least share of the rows that a leaf must hold, which keeps trees from modelling broken sensors.
+    ``learning_rate`` is the share of the remaining error that a tree corrects. ``min_leaf_rows`` is the
+    least number of rows that a leaf must hold, which keeps trees from modelling a single broken sensor.
     """
 
     max_depth: int = 4
     learning_rate: float = 0.5
     n_trees: int = 12
-    min_leaf_share: float = 0.02
+    min_leaf_rows: int = 10
 
 
 @dataclass(frozen=True)
@@ -54,11 +54,33 @@ class BoostedModel:
         """Add ``prediction``, which is finite whatever is missing from a row and is not clipped to any scale."""
         return self.trees.transform(_with_vectors(df, self.preparation)).drop("_features")
 
+    def errors_by_tree(self, df: DataFrame) -> list[float]:
+        """The mean squared error on ``df`` of the first tree, of the first two, and so on."""
+        rows = _with_vectors(df, self.preparation).withColumn("n_rows", F.lit(1.0))
+        return list(self.trees.evaluateEachIteration(rows, "squared"))
+
+    def error_reductions(self) -> dict[str, float]:
+        """What the splits on each input take off the training rows' summed squared error; categories count as one.
+
+        A tree after the first is fitted to twice the remaining error and applied with the weight ``w``, which turns
+        the share ``w (1 - w)`` of its gains into a real reduction.
+        """
+        spark, inputs = SparkSession.active(), self.preparation.inputs
+        # The saved form is the only one in which MLlib shows all nodes as a table.
+        folder = new_run_folder(spark, "tree-nodes")
+        self.trees.write().save(folder)
+        splits = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+        realised = constant_array([1.0, *(weight * (1 - weight) for weight in self.trees.treeWeights[1:])])
+        reduction = F.col("gain") * F.col("impurityStats")[0] * realised[F.col("treeID")]
+        feature = F.least("split.featureIndex", F.lit(len(inputs.numeric)))
+        totals = dict(splits.groupBy(feature).agg(F.sum(reduction)).collect())
+        return {name: totals.get(number, 0.0) for number, name in enumerate(inputs.features)}
+
     def importances(self) -> dict[str, float]:
-        """Each input's share of the error reduction from the splits; all categories count as one input."""
-        inputs = self.preparation.inputs
-        shares = self.trees.featureImportances.toArray().tolist()
-        return {**dict(zip(inputs.numeric, shares)), inputs.categorical: float(sum(shares[len(inputs.numeric) :]))}
+        """Each input's share of :meth:`error_reductions`; all 0 if no tree splits."""
+        reductions = self.error_reductions()
+        total = sum(reductions.values())
+        return {name: reduction / total if total else 0.0 for name, reduction in reductions.items()}
 
     def save(self, path: str) -> None:
         """Write the model to a folder. The preparation goes last and marks it as complete."""
@@ -90,31 +112,63 @@ class TrainingSet:
     levels: Mapping[str, Sequence[float]]
     cells: DataFrame
     vectors: DataFrame
+    n_rows: int
 
     @classmethod
     def build(
         cls, train: DataFrame, inputs: ModelInputs = SEVERITY_INPUTS, steps: Mapping[str, int] | None = None
     ) -> "TrainingSet":
-        """Learn the preparation from ``train``, which is read four times, and aggregate its cells.
+        """Learn the preparation from ``train`` and aggregate its cells; see :meth:`build_each`."""
+        return cls.build_each(train, [F.lit(True)], inputs, steps)[0]
 
-        ``steps`` sets the number of quantile steps of individual numeric features.
+    @classmethod
+    def build_each(
+        cls,
+        rows: DataFrame,
+        subsets: Sequence[Column],
+        inputs: ModelInputs = SEVERITY_INPUTS,
+        steps: Mapping[str, int] | None = None,
+    ) -> list["TrainingSet"]:
+        """Build a training set for each condition in ``subsets``, from the rows that meet it and no others.
+
+        The sets share four passes over ``rows``: each has its own copy of the numeric features, null outside the
+        set. ``steps`` sets the number of quantile steps of individual features.
         """
         steps = {name: (steps or {}).get(name, QUANTILE_STEPS) for name in inputs.numeric}
+        copies = [{name: f"_set{number}_{name}" for name in inputs.numeric} for number in range(len(subsets))]
+        feature_of = {copy: name for own in copies for name, copy in own.items()}
+        masks = {copy: F.when(subset, F.col(copy)) for subset, own in zip(subsets, copies) for copy in own.values()}
+        wide = rows.withColumns({copy: F.col(name) for copy, name in feature_of.items()})
+
         finest = math.lcm(2, *steps.values())
-        found = column_quantiles(train, inputs.numeric, [step / finest for step in range(finest + 1)])
+        found = column_quantiles(wide.withColumns(masks), list(masks), [step / finest for step in range(finest + 1)])
         # A feature without any value becomes a constant, on which no tree splits.
-        quantiles = {name: found.get(name, [0.0] * (finest + 1)) for name in inputs.numeric}
-        medians = {name: values[finest // 2] for name, values in quantiles.items()}
-        levels = {name: sorted(set(values[:: finest // steps[name]])) for name, values in quantiles.items()}
-
-        complete = fill_gaps(train, medians)
-        cells, scales = side_by_side(
-            train.sparkSession,
-            lambda: materialize(_aggregate_cells(complete, inputs, levels)),
-            lambda: learn_scales(complete, inputs.numeric),
+        quantiles = {copy: found.get(copy, [0.0] * (finest + 1)) for copy in masks}
+        medians = {copy: values[finest // 2] for copy, values in quantiles.items()}
+        levels = {copy: sorted(set(values[:: finest // steps[feature_of[copy]]])) for copy, values in quantiles.items()}
+
+        complete = fill_gaps(wide, medians)
+        all_cells, scales = side_by_side(
+            rows.sparkSession,
+            lambda: materialize(_aggregate_cells(complete, inputs, levels, list(zip(subsets, copies)))),
+            lambda: learn_scales(complete.withColumns(masks), list(masks)),
         )
-        preparation = Preparation(inputs, medians, scales, learn_categories(cells, inputs.categorical))
-        return cls(preparation, levels, cells, _lay_out(cells, preparation))
+        tallies = all_cells.groupBy("_set").agg(F.count("*"), F.sum("n_rows"), F.collect_set(inputs.categorical))
+        sizes = {number: figures for number, *figures in tallies.collect()}
+        if len(sizes) < len(subsets):
+            raise ValueError(f"There are no rows to learn {inputs.label} from")
+
+        def finish(number: int) -> TrainingSet:
+            def own(by_copy: Mapping) -> dict:
+                return {name: by_copy[copy] for name, copy in copies[number].items()}
+
+            n_cells, n_rows, categories = sizes[number]
+            preparation = Preparation(inputs, own(medians), own(scales), sorted(categories))
+            snapped = {name: constant_array(values)[F.col(name)] for name, values in own(levels).items()}
+            cells = all_cells.where(F.col("_set") == number).drop("_set").withColumns(snapped)
+            return cls(preparation, own(levels), cells, _lay_out(cells, n_cells, preparation), n_rows)
+
+        return run_concurrently(rows.sparkSession, finish, range(len(subsets)))
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> BoostedModel:
         """Grow an ensemble."""
@@ -127,7 +181,7 @@ class TrainingSet:
             maxDepth=settings.max_depth,
             # MLlib fits the gradient of the squared error, which is twice the remaining error.
             stepSize=settings.learning_rate / 2,
-            minWeightFractionPerNode=settings.min_leaf_share,
+            minWeightFractionPerNode=min(max(settings.min_leaf_rows - 0.5, 0) / self.n_rows, 0.49),
             maxBins=max(map(len, self.levels.values())) + 1,
             seed=DEFAULT_SEED,
         )
@@ -143,34 +197,45 @@ def _with_vectors(df: DataFrame, preparation: Preparation) -> DataFrame:
     return df.withColumn("_features", array_to_vector(preparation.assemble_features()))
 
 
-def _lay_out(cells: DataFrame, preparation: Preparation) -> DataFrame:
-    """Partition and order the cells by their values, so that a fit does not depend on how its input was split."""
-    inputs, n_cells = preparation.inputs, cells.count()
-    if n_cells == 0:
-        raise ValueError(f"There are no rows to learn {inputs.label} from")
-    ordered = cells.repartition(2 + n_cells // CELLS_PER_TASK, *inputs.features).sortWithinPartitions(*inputs.features)
+def _lay_out(cells: DataFrame, n_cells: int, preparation: Preparation) -> DataFrame:
+    """Partition and order the cells by their values, so that a fit does not depend on how its input was split.
+
+    A fit runs each task hundreds of times, so tasks grow in size as well as in number.
+    """
+    inputs = preparation.inputs
+    n_tasks = 2 + max(math.isqrt(n_cells // 4000), n_cells // MAX_CELLS_PER_TASK)
+    ordered = cells.repartition(n_tasks, *inputs.features).sortWithinPartitions(*inputs.features)
     return materialize(_with_vectors(ordered, preparation).select("_features", inputs.label, "n_rows"))
 
 
-def _aggregate_cells(rows: DataFrame, inputs: ModelInputs, levels: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Group rows by category and by the nearest level of each numeric feature.
+def _aggregate_cells(
+    rows: DataFrame,
+    inputs: ModelInputs,
+    levels: Mapping[str, Sequence[float]],
+    sets: Sequence[tuple[Column, Mapping[str, str]]],
+) -> DataFrame:
+    """Group the rows of each ``_set`` by category and by the number of the nearest level of each numeric feature.
 
     MLlib splits halfway between the values it sees, which is where the nearest level changes. The
     trees therefore apply to unsnapped rows as they are.
     """
-    buckets = {name: f"_level_of_{name}" for name in levels}
-    # A constant feature's one level is repeated, because a Bucketizer needs two buckets.
-    levels = {name: values if len(values) > 1 else [*values, *values] for name, values in levels.items()}
-    borders = [sorted({(low + high) / 2 for low, high in pairwise(values)}) for values in levels.values()]
+    # A constant feature gets a border too, because a Bucketizer needs two buckets.
+    borders = [sorted({(low + high) / 2 for low, high in pairwise(values)}) or values for values in levels.values()]
     bucketizer = Bucketizer(
         splitsArray=[[-math.inf, *inner, math.inf] for inner in borders],
-        inputCols=list(buckets),
-        outputCols=list(buckets.values()),
+        inputCols=list(levels),
+        outputCols=[f"{copy}_level" for copy in levels],
     )
-    cells = (
+
+    def cell(number: int, copies: Mapping[str, str]) -> Column:
+        numbers = {name: F.least(f"{copy}_level", F.lit(len(levels[copy]) - 1)) for name, copy in copies.items()}
+        return F.struct(F.lit(number).alias("_set"), *(at.cast("int").alias(name) for name, at in numbers.items()))
+
+    own_cells = F.array(*(F.when(subset, cell(number, copies)) for number, (subset, copies) in enumerate(sets)))
+    return (
         bucketizer.transform(rows)
-        .groupBy(*buckets.values(), inputs.categorical)
+        .select(F.inline(own_cells), inputs.categorical, inputs.label)
+        .where(F.col("_set").isNotNull())
+        .groupBy("_set", *inputs.features)
         .agg(F.avg(inputs.label).alias(inputs.label), F.count("*").alias("n_rows"))
     )
-    snapped = {name: constant_array(levels[name])[F.col(bucket).cast("int")] for name, bucket in buckets.items()}
-    return cells.withColumns(snapped).drop(*buckets.values())

@@ -3,18 +3,21 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwear.functions.clock import SLOTS_PER_HOUR, day_of
 from rotorwear.models.boosting import TrainingSet, TreeSettings
 from rotorwear.models.diagnostics import mean_squared_error, r_squared, residual
+from rotorwear.models.power_baseline import PowerBaseline, add_conditions
 from rotorwear.models.preparation import SEVERITY_INPUTS
 from rotorwear.operators.frames import stack
 from rotorwear.operators.operating_history import fault_counts
 from rotorwear.operators.point_in_time import point_in_time_totals
-from rotorwear.operators.power import later_performance, performance_ratio
+from rotorwear.operators.power import is_producing, performance_ratio
+from rotorwear.operators.readings import attributable
 from rotorwear.operators.storms import ABRASIVE_HAZARDS, daily_storm_exposure
-from rotorwear.operators.wear import at_blade_tip
+from rotorwear.operators.wear import at_blade_tip, wear_sums
 from rotorwear.operators.weather import weather_exposure
 from rotorwear.session import run_concurrently
 
@@ -26,25 +29,44 @@ FEATURE_FAMILIES = {
 }
 
 
+def daily_operation(telemetry: DataFrame, turbines: DataFrame, farms: DataFrame, baseline: PowerBaseline) -> DataFrame:
+    """In one pass, each turbine's daily wear, its output against ``baseline`` after year one, and its first fault."""
+    readings = baseline.predict(add_conditions(attributable(telemetry), turbines, farms))
+
+    def energy(power: str) -> Column:
+        return F.sum(F.when(is_producing() & (F.col("life_year") > 1), F.col(power))) / SLOTS_PER_HOUR
+
+    extras = [
+        energy("power_kw").alias("actual_kwh"),
+        energy("expected_kw").alias("expected_kwh"),
+        F.min(F.when(F.col("fault_code") > 0, F.col("reading_ts"))).alias("first_fault_ts"),
+    ]
+    return wear_sums(readings, ["wtg_id", day_of("reading_ts").alias("reading_day")], extras)
+
+
 def add_exposure_features(
-    snapshot: DataFrame, telemetry: DataFrame, met: DataFrame, storms: DataFrame, turbines: DataFrame
+    snapshot: DataFrame, daily: DataFrame, telemetry: DataFrame, met: DataFrame, storms: DataFrame, turbines: DataFrame
 ) -> DataFrame:
-    """Add :data:`FEATURE_FAMILIES` to a materialized visit snapshot, using only what preceded each inspection."""
+    """Add :data:`FEATURE_FAMILIES` to a visit snapshot, using only what preceded each inspection.
+
+    ``snapshot`` and ``daily``, from :func:`daily_operation`, are materialized.
+    """
     keys = ["wtg_id", "inspect_date"]
     visits = snapshot.select(*keys)
     weather = weather_exposure(visits, turbines, met).withColumn("icing_share", F.try_divide("n_icing", "n_readings"))
 
-    storm_days = daily_storm_exposure(telemetry, storms).withColumns(
+    storm_days = daily_storm_exposure(telemetry, storms, days=daily).withColumns(
         {hazard: F.when(F.col("hazard") == hazard, F.col("rotation")) for hazard in ABRASIVE_HAZARDS}
     )
-    days = stack([storm_days, later_performance(telemetry, turbines)])
+    days = stack([storm_days, daily])
+    fault_times = daily.select("wtg_id", F.col("first_fault_ts").alias("reading_ts")).dropna()
     totals = point_in_time_totals(snapshot, days, ["wtg_id"], [*ABRASIVE_HAZARDS, "actual_kwh", "expected_kwh"])
     impacts = {f"{hazard}_impact": at_blade_tip(F.coalesce(hazard, F.lit(0.0))) for hazard in ABRASIVE_HAZARDS}
     return (
         totals.withColumns({**impacts, "performance_ratio": performance_ratio()})
         .select(*snapshot.columns, *impacts, "performance_ratio")
         .join(weather.select(*keys, *FEATURE_FAMILIES["weather"]), keys)
-        .join(fault_counts(visits, telemetry).select(*keys, *FEATURE_FAMILIES["faults"]), keys)
+        .join(fault_counts(visits, telemetry, fault_times).select(*keys, *FEATURE_FAMILIES["faults"]), keys)
     )
 
 

@@ -1,5 +1,7 @@
 """Which inputs a fitted model relies on, and how."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,13 @@ def with_shuffled_values(rows: DataFrame, key: str, columns: tuple[str, ...], se
     return circle.join(donors, "_seat").drop("_seat")
 
 
-def permutation_importance(model: BoostedModel, test: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def permutation_importance(
+    model: BoostedModel, test: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Rank the inputs by how much the error on ``test`` grows when one of them is shuffled among all its rows."""
     features = model.preparation.inputs.features
-    paired = with_shuffled_values(test.select(key, "severity", *features), key, features, seed)
+    rows = test.select(F.struct(*keys).alias("row_key"), "severity", *features)
+    paired = with_shuffled_values(rows, "row_key", features, seed)
     trials = paired.withColumn("trial", F.explode(F.lit([None, *features]))).withColumns(
         {name: F.when(F.col("trial") == name, F.col("shuffled")[name]).otherwise(F.col(name)) for name in features}
     )

@@ -20,11 +20,13 @@ from rotorwear.operators.power import producing, wind_bin
 from rotorwear.operators.registers import attach_farm, attach_turbine
 from rotorwear.session import broadcast_if_small, materialize
 
-# Wind speed decides most of the output and is resolved finely; the rest only bend the curve.
-_QUANTILE_STEPS = {"wind_speed": 64, "turbulence": 4, "tem_out": 4, "wind_dir": 4, "elevation_m": 4}
+# Wind speed decides most of the output, and is resolved twice as finely as the other inputs.
+_QUANTILE_STEPS = {"wind_speed": 64}
 
-POWER_INPUTS = ModelInputs(tuple(_QUANTILE_STEPS), "wtg_model_id", "power_per_size")
-POWER_TREES = TreeSettings(max_depth=5, n_trees=10, min_leaf_share=0.005)
+POWER_INPUTS = ModelInputs(
+    ("wind_speed", "turbulence", "tem_out", "wind_dir", "elevation_m"), "wtg_model_id", "power_per_size"
+)
+POWER_TREES = TreeSettings(max_depth=5, n_trees=10)
 
 
 @dataclass(frozen=True)
@@ -48,16 +50,21 @@ class PowerBaseline:
         return scored.select(*conditions.columns, (F.col("prediction") * F.col("size")).alias("expected_kw"))
 
 
-def operating_conditions(telemetry: DataFrame, turbines: DataFrame, farms: DataFrame) -> DataFrame:
-    """The readings of producing, commissioned turbines with the model's inputs and their ``life_year``."""
-    readings = attach_turbine(producing(telemetry), turbines, "wtg_model_id", "cod_date")
-    conditions = replace_sentinel(attach_farm(readings, farms, "elevation_m"), ["tem_out", "wind_dir"]).withColumns(
+def add_conditions(telemetry: DataFrame, turbines: DataFrame, farms: DataFrame) -> DataFrame:
+    """Give readings the model's inputs and their ``life_year``."""
+    readings = attach_farm(attach_turbine(telemetry, turbines, "wtg_model_id", "cod_date"), farms, "elevation_m")
+    return replace_sentinel(readings, ["tem_out", "wind_dir"]).withColumns(
         {
             "life_year": life_year(day_of("reading_ts")),
             "turbulence": physics.turbulence(sensor_value("wind_speed_std"), "wind_speed"),
         }
     )
-    return conditions.where(F.col("life_year") >= 1).select("wtg_id", "life_year", *POWER_INPUTS.features, "power_kw")
+
+
+def operating_conditions(telemetry: DataFrame, turbines: DataFrame, farms: DataFrame) -> DataFrame:
+    """:func:`add_conditions` for the readings of producing, commissioned turbines, with nothing else."""
+    conditions = add_conditions(producing(telemetry), turbines, farms).where(F.col("life_year") >= 1)
+    return conditions.select("wtg_id", "life_year", *POWER_INPUTS.features, "power_kw")
 
 
 def under_performance(conditions: DataFrame, baseline: PowerBaseline) -> DataFrame:

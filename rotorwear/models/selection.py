@@ -4,7 +4,9 @@ import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,23 @@ from rotorwear.models.diagnostics import mean_squared_error, r_squared
 from rotorwear.models.preparation import SEVERITY_INPUTS
 from rotorwear.operators.frames import stack
 from rotorwear.operators.training_rows import assign_folds
-from rotorwear.session import materialize, run_concurrently, side_by_side, small_table
+from rotorwear.session import materialize, run_concurrently, small_table
 
 # The settings that a search draws from.
 DEPTH_GRID = {"max_depth": range(3, 10)}
 FULL_GRID = {**DEPTH_GRID, "learning_rate": [step / 20 for step in range(1, 20)], "n_trees": (50, 100, 150)}
 
+# Leaving this fold out leaves all rows in.
+_NO_FOLD = -1
+
+
+class CurvePoint(NamedTuple):
+    """The mean squared errors of some settings on the left-out and on the fitted rows, averaged over the folds."""
+
+    settings: TreeSettings
+    cv_mse: float
+    train_mse: float
+
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -41,30 +54,27 @@ class SearchResult:
 
 
 class TooFewFolds(ValueError):
-    """The rows do not fall into at least two folds, so none can be predicted from others."""
+    """The rows do not fall into enough folds for each to be predicted from the others."""
 
 
-def draw_candidates(grid: Mapping[str, Sequence], n: int = 2, seed: int = DEFAULT_SEED) -> list[TreeSettings]:
-    """Draw distinct points of a grid; settings outside it keep their defaults."""
+def draw_candidates(
+    grid: Mapping[str, Sequence], n: int = 2, seed: int = DEFAULT_SEED, others: TreeSettings = TreeSettings()
+) -> list[TreeSettings]:
+    """Draw distinct points of a grid; settings outside it are taken from ``others``."""
     points = random.Random(seed).sample(list(product(*grid.values())), n)
-    return [replace(TreeSettings(), **dict(zip(grid, point))) for point in points]
-
+    return [replace(others, **dict(zip(grid, point))) for point in points]
 
-def out_of_fold_predictions(rows: DataFrame, candidates: Sequence[TreeSettings]) -> list[DataFrame]:
-    """For each candidate, predict every row with a model fitted on the folds that the row is not in.
 
-    ``rows`` are cleaned snapshot rows with a ``fold``. They are read many times, so pass them materialized.
-    """
-    spark, fold = rows.sparkSession, F.col("fold")
-    folds = sorted(row.fold for row in rows.select(fold).distinct().collect())
-    if len(folds) < 2:
-        raise TooFewFolds("Cross-validation needs rows in at least two folds")
+def out_of_fold_predictions(
+    rows: DataFrame, without_fold: Mapping[int, TrainingSet], candidates: Sequence[TreeSettings]
+) -> list[DataFrame]:
+    """For each candidate, predict every row with a model of the training set that its ``fold`` is left out of."""
 
     def predict_fold(number: int) -> list[DataFrame]:
-        models = run_concurrently(spark, TrainingSet.build(rows.where(fold != number)).fit, candidates)
-        return [model.predict(rows.where(fold == number)) for model in models]
+        models = run_concurrently(rows.sparkSession, without_fold[number].fit, candidates)
+        return [model.predict(rows.where(F.col("fold") == number)) for model in models]
 
-    return [stack(parts) for parts in zip(*run_concurrently(spark, predict_fold, folds))]
+    return [stack(parts) for parts in zip(*run_concurrently(rows.sparkSession, predict_fold, without_fold))]
 
 
 def fold_errors(predictions: DataFrame) -> DataFrame:
@@ -80,7 +90,8 @@ def cross_validate(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add a ``fold``, drawn from ``keys``, and an out-of-fold ``prediction`` to cleaned rows. Materialized."""
-    (predictions,) = out_of_fold_predictions(materialize(assign_folds(rows, keys, n_folds, seed)), [settings])
+    rows = materialize(assign_folds(rows, keys, n_folds, seed))
+    (predictions,) = out_of_fold_predictions(rows, _training_sets(rows, _folds_of(rows)), [settings])
     return materialize(predictions)
 
 
@@ -111,20 +122,54 @@ def random_search(
 ) -> SearchResult:
     """Score the candidates on the same folds of ``train``, and return the best refitted on all of it.
 
-    A tie goes to the earlier candidate. A fit is a long chain of small jobs that leaves a cluster mostly
-    idle, so every candidate is refitted alongside the folds rather than the winner after them.
+    A tie goes to the earlier candidate.
     """
     rows = materialize(assign_folds(train, keys, n_folds, seed).select("fold", *SEVERITY_INPUTS.columns))
 
     def score(predictions: DataFrame) -> float:
         return -fold_errors(predictions).agg(F.avg("fold_mse")).first()[0]
 
-    def score_all() -> list[float]:
-        return run_concurrently(rows.sparkSession, score, out_of_fold_predictions(rows, candidates))
+    sets = _training_sets(rows, [*_folds_of(rows), _NO_FOLD])
+    everything = sets.pop(_NO_FOLD)
+    scores = run_concurrently(rows.sparkSession, score, out_of_fold_predictions(rows, sets, candidates))
+    best = scores.index(max(scores))
+    return SearchResult(candidates, scores, best, everything.fit(candidates[best]))
 
-    def refit_all() -> list[BoostedModel]:
-        return run_concurrently(rows.sparkSession, TrainingSet.build(rows).fit, candidates)
 
-    scores, refitted = side_by_side(rows.sparkSession, score_all, refit_all)
-    best = scores.index(max(scores))
-    return SearchResult(candidates, scores, best, refitted[best])
+def tune_by_tree(
+    train: DataFrame,
+    keys: Sequence[str],
+    candidates: Sequence[TreeSettings],
+    n_folds: int = 3,
+    seed: int = DEFAULT_SEED,
+) -> tuple[list[CurvePoint], BoostedModel]:
+    """Cross-validate every candidate at every number of its trees, and refit the best on all of ``train``.
+
+    The points come best first; a tie goes to fewer trees, then to the lesser depth. No fold may be empty.
+    """
+    rows = materialize(assign_folds(train, keys, n_folds, seed).select("fold", *SEVERITY_INPUTS.columns))
+    sets = _training_sets(rows, [*_folds_of(rows, at_least=max(n_folds, 2)), _NO_FOLD])
+    everything = sets.pop(_NO_FOLD)
+
+    def curve(settings: TreeSettings) -> list[CurvePoint]:
+        def errors(number: int) -> list[list[float]]:
+            model, left_out = sets[number].fit(settings), F.col("fold") == number
+            return [model.errors_by_tree(rows.where(side)) for side in (left_out, ~left_out)]
+
+        means = np.mean(run_concurrently(rows.sparkSession, errors, sets), axis=0).T.tolist()
+        return [CurvePoint(replace(settings, n_trees=n), *pair) for n, pair in enumerate(means, start=1)]
+
+    points = [point for points in run_concurrently(rows.sparkSession, curve, candidates) for point in points]
+    points.sort(key=lambda point: (point.cv_mse, point.settings.n_trees, point.settings.max_depth))
+    return points, everything.fit(points[0].settings)
+
+
+def _folds_of(rows: DataFrame, at_least: int = 2) -> list[int]:
+    folds = sorted(row.fold for row in rows.select("fold").distinct().collect())
+    if len(folds) < at_least:
+        raise TooFewFolds(f"Cross-validation needs rows in at least {at_least} folds")
+    return folds
+
+
+def _training_sets(rows: DataFrame, left_out: Sequence[int]) -> dict[int, TrainingSet]:
+    return dict(zip(left_out, TrainingSet.build_each(rows, [F.col("fold") != number for number in left_out])))

@@ -22,7 +22,7 @@ class RepairEconomics:
 
     ``blade_costs`` is the cost of repairing one blade with gel coat, fiberglass and structural damage.
     ``prior_readings`` is the number of readings at which a turbine's own measured loss counts as much
-    as that of its peers, and ``max_loss`` the largest share of output that is put down to erosion.
+    as that of its peers.
     """
 
     price_per_mwh: float = 50.0
@@ -31,7 +31,6 @@ class RepairEconomics:
     down_days_per_blade: float = 1.0
     repair_lasts_years: float = 5.0
     prior_readings: int = 500
-    max_loss: float = 0.1
 
 
 def latest_erosion(defects: DataFrame) -> DataFrame:
@@ -56,7 +55,8 @@ def erosion_losses(
 
     ``measured_loss`` is the shortfall against the turbine's own first-year power curve. Few readings
     make it noisy, so ``loss_share`` blends it with the pooled loss of all turbines in the same condition.
-    Blades that were inspected and found sound lose nothing to erosion.
+    Blades that were inspected and found sound lose nothing to erosion. What they lose all the same has other
+    causes, which no repair wins back, and is taken off every other turbine's loss.
     """
     annual_mwh = F.avg(nan_to_null("power_kw")) * 24 * DAYS_PER_YEAR / 1000
     output = attributable(telemetry).groupBy("wtg_id").agg(annual_mwh.alias("annual_mwh"))
@@ -72,8 +72,9 @@ def erosion_losses(
     peers = F.broadcast(fleet.groupBy("erosion_severity").agg(*energy).select("erosion_severity", pooled_loss))
     trust = F.col("n_readings") / (F.col("n_readings") + economics.prior_readings)
     blended = F.coalesce(trust * F.col("measured_loss") + (1 - trust) * F.col("peer_loss"), "peer_loss")
-    bounded = F.least(F.greatest(blended, F.lit(0.0)), F.lit(economics.max_loss))
-    loss = F.when(F.col("erosion_severity") < AFFECTS_PERFORMANCE, 0.0).otherwise(bounded).alias("loss_share")
+    is_sound = F.col("erosion_severity") < AFFECTS_PERFORMANCE
+    (unrelated_loss,) = fleet.where(is_sound).agg(*energy).select(pooled_loss).first()
+    loss = F.when(is_sound, 0.0).otherwise(F.greatest(blended - unrelated_loss, F.lit(0.0))).alias("loss_share")
     return join_null_safe(fleet, peers, ["erosion_severity"]).select(
         "wtg_id", "inspect_date", "erosion_severity", "n_blades", "annual_mwh", "measured_loss", loss
     )
@@ -88,7 +89,7 @@ def repair_payback(losses: DataFrame, economics: RepairEconomics = RepairEconomi
     """
     severity = F.coalesce("erosion_severity", F.lit(AFFECTS_PERFORMANCE))
     revenue = F.when(F.col("annual_mwh") < 0, 0.0).otherwise(F.col("annual_mwh") * economics.price_per_mwh)
-    lost_revenue = revenue * F.col("loss_share") / (1 - F.col("loss_share"))
+    lost_revenue = F.when(F.col("loss_share") < 1, revenue * F.col("loss_share") / (1 - F.col("loss_share")))
     standstill = F.coalesce(revenue, F.lit(0.0)) * economics.down_days_per_blade / DAYS_PER_YEAR
     per_blade = F.get(F.lit(list(economics.blade_costs)), severity - AFFECTS_PERFORMANCE) + standstill
     priced = losses.withColumns(

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
@@ -30,6 +31,17 @@ def ensure_column(df: DataFrame, name: str = "rainfall", default: float | None =
     return df if name in df.columns else df.withColumn(name, F.lit(default).cast("double"))
 
 
+def place_in_input(df: DataFrame) -> Column:
+    """Tell equal rows of a scan apart, the same way in every run: by Parquet file and row, or else by split."""
+    try:
+        origin = df.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    if "row_index" not in df.select(origin).schema[0].dataType.names:
+        return F.monotonically_increasing_id()
+    return F.xxhash64(origin["file_name"], origin["row_index"])
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns, turning a value that does not fit into null."""
     return df.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})

@@ -40,13 +40,14 @@ def stress_exposure(visits: DataFrame, telemetry: DataFrame) -> DataFrame:
     return point_in_time_totals(visits, daily, ["wtg_id"], STRESS_MEASURES).fillna(0, list(STRESS_MEASURES))
 
 
-def daily_faults(telemetry: DataFrame) -> DataFrame:
+def daily_faults(telemetry: DataFrame, fault_times: DataFrame | None = None) -> DataFrame:
     """Count fault starts and minutes of downtime per turbine, fault code and day.
 
     A reading with a fault code starts a fault unless the one before it, at most ten minutes
     earlier, has the same code. Only the days on which a turbine reports a fault are looked at.
     The readings of a day's last ten minutes are lent to the next day, so that a fault can run
-    through midnight although each day is handled on its own.
+    through midnight although each day is handled on its own. ``fault_times``, with the ``wtg_id`` and
+    ``reading_ts`` of at least each day's first fault, saves a scan for them.
     """
     time, code, step = F.col("reading_ts"), F.col("fault_code"), F.lit(timedelta(minutes=SLOT_MINUTES))
     day_keys = ["wtg_id", "reading_day"]
@@ -54,7 +55,8 @@ def daily_faults(telemetry: DataFrame) -> DataFrame:
     def under_both_days(rows: DataFrame, other_time: Column) -> DataFrame:
         return rows.withColumn("reading_day", F.explode(F.array_distinct(F.array(day_of(time), day_of(other_time)))))
 
-    fault_days = under_both_days(telemetry.where(code > 0), time - step).select(*day_keys).distinct()
+    fault_times = telemetry.where(code > 0) if fault_times is None else fault_times
+    fault_days = under_both_days(fault_times, time - step).select(*day_keys).distinct()
     by_day = telemetry.withColumn("reading_day", day_of(time))
     nearby = by_day.join(broadcast_if_small(materialize(fault_days)), day_keys, "left_semi")
     readings = under_both_days(current_readings(nearby, ["fault_code"]), time + step)
@@ -68,12 +70,11 @@ def daily_faults(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def fault_counts(visits: DataFrame, telemetry: DataFrame) -> DataFrame:
+def fault_counts(visits: DataFrame, telemetry: DataFrame, fault_times: DataFrame | None = None) -> DataFrame:
     """Add to each visit its earlier faults, its downtime, and the code that started most faults."""
     keys, measures = ["wtg_id", "inspect_date"], ["n_faults", "down_minutes"]
-    by_code = point_in_time_totals(
-        visits.select(*keys), materialize(daily_faults(telemetry)), ["wtg_id"], measures, split_by="fault_code"
-    )
+    faults = materialize(daily_faults(telemetry, fault_times))
+    by_code = point_in_time_totals(visits.select(*keys), faults, ["wtg_id"], measures, split_by="fault_code")
     totals = by_code.groupBy(*keys).agg(
         *[F.sum(name).alias(name) for name in measures],
         F.max_by("fault_code", F.struct("n_faults", -F.col("fault_code"))).alias("top_fault_code"),

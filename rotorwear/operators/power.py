@@ -1,5 +1,7 @@
 """Power curves, and the output that turbines lose against them as their blades wear."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,15 @@ from rotorwear.session import broadcast_if_small, fits_broadcast, materialize
 NEGLIGIBLE = 0.001
 
 
+def is_producing() -> Column:
+    """Whether a reading is dated, fault-free and in operating wind, and reports its power."""
+    in_operation = (F.col("fault_code") == 0) & F.col("wind_speed").between(CUT_IN_WIND, CUT_OUT_WIND)
+    return in_operation & all_present("reading_ts", nan_to_null("power_kw"))
+
+
 def producing(telemetry: DataFrame) -> DataFrame:
-    """Keep the dated readings of fault-free turbines in operating wind that report their power."""
-    return dated(telemetry).where(
-        (F.col("fault_code") == 0)
-        & F.col("wind_speed").between(CUT_IN_WIND, CUT_OUT_WIND)
-        & all_present(nan_to_null("power_kw"))
-    )
+    """Keep the readings for which :func:`is_producing` holds."""
+    return telemetry.where(is_producing())
 
 
 def wind_bin() -> Column:
@@ -125,16 +129,16 @@ def trimmed_power_curve(
     return stack(settled).select(*keys, "n_readings", "n_kept", "n_rounds", "mean_kw", "std_kw")
 
 
-def daily_performance(telemetry: DataFrame, turbines: DataFrame) -> DataFrame:
+def daily_performance(telemetry: DataFrame, turbines: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """Per turbine, day in service and wind class: the energy produced, and that of its own first year.
 
     ``expected_kwh`` is what the same readings would have given at the turbine's mean power in that
     class during its first year, when its blades were new. It is null where that year has no reading
-    in the class.
+    in the class. ``split_by`` names further columns to keep apart.
     """
     days = (
         producing(telemetry)
-        .groupBy("wtg_id", day_of("reading_ts").alias("reading_day"), wind_bin())
+        .groupBy("wtg_id", *split_by, day_of("reading_ts").alias("reading_day"), wind_bin())
         .agg(F.count("*").alias("n_readings"), (F.sum("power_kw") / SLOTS_PER_HOUR).alias("actual_kwh"))
     )
     in_service = attach_turbine(days, turbines, "wtg_model_id", "cod_date").where(
@@ -148,9 +152,10 @@ def daily_performance(telemetry: DataFrame, turbines: DataFrame) -> DataFrame:
     return in_service.withColumn("life_year", life_year("reading_day")).withColumn("expected_kwh", expected)
 
 
-def later_performance(telemetry: DataFrame, turbines: DataFrame) -> DataFrame:
+def later_performance(telemetry: DataFrame, turbines: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """The rows of :func:`daily_performance` that follow the first year and can be compared with it."""
-    return daily_performance(telemetry, turbines).where((F.col("life_year") > 1) & all_present("expected_kwh"))
+    days = daily_performance(telemetry, turbines, split_by)
+    return days.where((F.col("life_year") > 1) & all_present("expected_kwh"))
 
 
 def performance_ratio() -> Column:

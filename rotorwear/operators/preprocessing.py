@@ -4,6 +4,7 @@ Each ``learn_`` function reduces training rows to a few numbers, and its counter
 numbers to any rows. Keeping the two apart is what keeps held-out rows out of the statistics.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,10 +15,7 @@ from rotorwear.functions.statistics import varies
 from rotorwear.functions.values import all_present, nan_to_null
 from rotorwear.operators.quantiles import column_quantiles
 from rotorwear.operators.ranking import number_rows
-from rotorwear.session import broadcast_if_small, collect_at_most, materialize
-
-# One-hot encoding gives every row a slot per category. Columns with more need ordinal_encode.
-MAX_ONE_HOT_SLOTS = 10_000
+from rotorwear.session import broadcast_if_small, materialize
 
 
 class Scale(NamedTuple):
@@ -82,15 +80,26 @@ def standardize(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
 
 
 def learn_categories(train: DataFrame, column: str) -> list:
-    """The column's distinct non-null values in rising order."""
-    values = train.select(column).where(all_present(column)).distinct()
-    return sorted(row[column] for row in collect_at_most(values, MAX_ONE_HOT_SLOTS, f"categories of {column}"))
+    """The column's distinct non-null values in rising order: as many as one encoded row has slots."""
+    return sorted(row[column] for row in train.select(column).where(all_present(column)).distinct().collect())
+
+
+def one_hot(column: str, categories: Sequence[int] | Sequence[str]) -> Column:
+    """An array with a slot per category: 1 for the row's own, and all 0 for a null or unseen value.
+
+    The expression has the same size for any number of categories.
+    """
+    if not categories:
+        return F.array().cast("array<int>")
+    kind = "string" if isinstance(categories[0], str) else "bigint"
+    listed = F.from_json(F.lit(json.dumps(list(categories))), f"array<{kind}>")
+    slot = F.array_position(listed, F.col(column)).cast("int")
 
+    def zeros(n: Column | int) -> Column:
+        return F.array_repeat(F.lit(0), n)
 
-def one_hot(column: str, categories: Sequence) -> list[Column]:
-    """A slot per category: 1 for the row's own, and all 0 for a null or unseen value."""
-    value = F.col(column)
-    return [value.eqNullSafe(category).cast("int") for category in categories]
+    own = F.concat(zeros(slot - 1), F.array(F.lit(1)), zeros(len(categories) - slot))
+    return F.when(slot > 0, own).otherwise(zeros(len(categories)))
 
 
 def ordinal_encode(df: DataFrame, names: Mapping[str, str], code_nulls: bool = False) -> DataFrame:

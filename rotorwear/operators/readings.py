@@ -14,7 +14,7 @@ from rotorwear.operators.frames import ensure_column, fill_zero
 from rotorwear.operators.ranking import number_in_time
 from rotorwear.operators.registers import attach_farm, attach_rotor
 from rotorwear.schemas import require_columns
-from rotorwear.session import broadcast_if_small, materialize
+from rotorwear.session import TASK_ROW_LIMIT, broadcast_if_small, materialize
 
 READING_KEYS = ("reading_id", "site", "reading_ts", "wpp_id", "wtg_id")
 CHANNELS = ("tem_out", "wind_speed", "wind_speed_std", "rotor_spd", "gen_spd", "rainfall")
@@ -63,18 +63,28 @@ def current_readings(telemetry: DataFrame, columns: Sequence[str], aggregates: S
     return grouped.select(*["_winner.*" if name == "_winner" else name for name in grouped.columns])
 
 
-def compact_readings(telemetry: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`current_readings` for wide rows, with the ``n_versions`` and ``n_rows`` that each one stands for.
+def compact_readings(telemetry: DataFrame, task_limit: int = TASK_ROW_LIMIT) -> DataFrame:
+    """:func:`current_readings` with all their columns, and the ``n_versions`` and ``n_rows`` that each stands for.
 
-    Nearly all readings have no rival. A count of the keys alone finds those that do, and only they
-    are sorted and compared.
+    The readings are shuffled once, with the set of each one's versions. A stuck clock could make such a set exceed
+    ``task_limit``. A thin sample of the ids reveals these keys, and their versions are counted across tasks.
     """
     keys, readings = ["wtg_id", "reading_ts"], attributable(telemetry)
-    contested = broadcast_if_small(materialize(readings.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)))
-    tallies = [F.count_distinct("reading_id").alias("n_versions"), F.count("*").alias("n_rows")]
-    winners = current_readings(readings.join(contested, keys, "left_semi"), columns, tallies)
-    unrivalled = readings.join(contested, keys, "left_anti").withColumns({"n_versions": F.lit(1), "n_rows": F.lit(1)})
-    return winners.unionByName(unrivalled.select(*winners.columns))
+    columns = [name for name in readings.columns if name not in (*keys, "n_versions", "n_rows")]
+
+    def compacted(rows: DataFrame, n_versions: Column) -> DataFrame:
+        tallies = [n_versions.cast("long").alias("n_versions"), F.count("*").alias("n_rows")]
+        return current_readings(rows, columns, tallies)
+
+    sampled = readings.where(in_sample(100 / task_limit)).select(*keys, "reading_id").distinct()
+    crowded = materialize(sampled.groupBy(*keys).count().where(F.col("count") >= 30).select(*keys))
+    in_one_task = F.size(F.collect_set("reading_id"))
+    if crowded.isEmpty():
+        return compacted(readings, in_one_task)
+    crowded = broadcast_if_small(crowded)
+    return compacted(readings.join(crowded, keys, "left_anti"), in_one_task).unionByName(
+        compacted(readings.join(crowded, keys, "left_semi"), F.count_distinct("reading_id"))
+    )
 
 
 def enrich_readings(telemetry: DataFrame, turbines: DataFrame, models: DataFrame, farms: DataFrame) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwear.functions import ColumnOrName
-from rotorwear.functions.clock import turbine_age
+from rotorwear.functions.clock import day_of, start_of_day, turbine_age
 from rotorwear.operators.defect_summaries import severity_history
 from rotorwear.operators.defects import erosion_defects, inspection_severity
 from rotorwear.operators.point_in_time import period_totals, point_in_time_totals
 from rotorwear.operators.readings import attributable, history_before
 from rotorwear.operators.registers import TURBINE_ATTRIBUTES, attach_turbine, turbine_specs
 from rotorwear.operators.wear import WEAR_SUMS, add_rain_wind, at_blade_tip, daily_wear, wear_sums
-from rotorwear.schemas import SNAPSHOT
-from rotorwear.session import materialize
+from rotorwear.schemas import SNAPSHOT, require_columns
+from rotorwear.session import fits_broadcast, materialize
 
 SERIES_KEYS = ("site", "wtg_id", "wpp_id")
 
@@ -43,6 +43,29 @@ def fleet_snapshot(defects: DataFrame, telemetry: DataFrame, turbines: DataFrame
     return label_histories(inspection_severity(defects), daily, turbines, models).select(*SNAPSHOT)
 
 
+def timed_snapshot(defects: DataFrame, telemetry: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
+    """:func:`fleet_snapshot` for defects with an ``inspect_ts``, so that the earlier readings of that day count too.
+
+    A day is cut at its inspections, and readings are summed per piece in one scan.
+    """
+    keys = ["site", "wtg_id"]
+    labels = inspection_severity(defects.withColumn("inspect_date", F.col("inspect_ts")))
+    labels = materialize(labels.withColumnRenamed("inspect_date", "inspect_ts").drop("wpp_id"))
+    cuts = labels.groupBy(*keys, day_of("inspect_ts").alias("day")).agg(F.collect_set("inspect_ts").alias("cuts"))
+    readings = require_columns(telemetry, [*SERIES_KEYS, "reading_ts"], "telemetry")
+    readings = readings.withColumn("day", day_of("reading_ts")).join(
+        F.broadcast(cuts) if fits_broadcast(labels) else cuts, [*keys, "day"], "left"
+    )
+    last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("reading_ts")))
+    piece_start = F.coalesce(last_cut, start_of_day("day")).alias("reading_day")
+    pieces = materialize(wear_sums(readings, [*SERIES_KEYS, piece_start]))
+    totals = point_in_time_totals(labels, pieces, keys, WEAR_SUMS, cutoff="inspect_ts", split_by="wpp_id")
+    dated = totals.withColumn("inspect_date", day_of("inspect_ts"))
+    columns = list(SNAPSHOT)
+    columns.insert(columns.index("inspect_date"), "inspect_ts")
+    return add_turbine_facts(dated, turbines, models, "inspect_date").select(*columns)
+
+
 def lifetime_snapshot(defects: DataFrame, telemetry: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
     """Build the stricter snapshot: leading-edge erosion as the label, and wear from commissioning onwards."""
     keys = ["site", "wtg_id"]

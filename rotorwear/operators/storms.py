@@ -5,33 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwear.functions.clock import day_of
+from rotorwear.functions.clock import day_of, start_of_day
 from rotorwear.functions.values import all_present, or_zero, tidy_text
 from rotorwear.operators.readings import attributable
 from rotorwear.operators.registers import attach_rotor
-from rotorwear.operators.temporal import INSTANT, cut_at_midnight, merge_intervals
+from rotorwear.operators.temporal import cut_at_midnight, merge_intervals
 from rotorwear.operators.wear import at_blade_tip
 
 ABRASIVE_HAZARDS = ("hail", "dust")
 
 
 def daily_storm_exposure(
-    telemetry: DataFrame, storms: DataFrame, hazards: Sequence[str] = ABRASIVE_HAZARDS
+    telemetry: DataFrame, storms: DataFrame, hazards: Sequence[str] = ABRASIVE_HAZARDS, days: DataFrame | None = None
 ) -> DataFrame:
     """Per turbine, hazard and day, count the readings taken during a storm at their farm and sum rotor speed.
 
-    Overlapping reports are merged first, so the join yields a reading at most once per hazard.
+    Overlapping reports are merged first, so the join yields a reading at most once per hazard. A table
+    of the telemetry's ``days``, each a ``reading_day``, saves a scan for them.
     """
     reports = storms.select("wpp_id", tidy_text("hazard").alias("hazard"), "start_ts", "end_ts").where(
         F.col("hazard").isin(*hazards) & all_present("wpp_id", "start_ts", "end_ts")
     )
     # A report may claim centuries. Only the part that the telemetry covers is cut into days.
-    covered = telemetry.select(F.struct(F.min("reading_ts").alias("first"), F.max("reading_ts").alias("last")))
+    days = telemetry.select(day_of("reading_ts").alias("reading_day")) if days is None else days
+    opens, closes = start_of_day(F.min("reading_day")), start_of_day(F.max("reading_day") + 1)
+    covered = days.select(F.struct(opens.alias("first"), closes.alias("last")))
     clipped = reports.withColumn("covered", covered.scalar()).where(all_present("covered.first"))
     clipped = clipped.withColumns(
         {
             "start_ts": F.greatest("start_ts", "covered.first"),
-            "end_ts": F.least("end_ts", F.col("covered.last") + F.lit(INSTANT)),
+            "end_ts": F.least("end_ts", "covered.last"),
         }
     )
     storm_day = ["wpp_id", "hazard", "reading_day"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rotorwear.functions.statistics import DEFAULT_SEED, log_total, uniform_draw
 from rotorwear.functions.values import all_present
+from rotorwear.operators.defects import LABEL_KEYS
 from rotorwear.operators.frames import nulls_for_nan
 from rotorwear.operators.preprocessing import fill_gaps, learn_medians
 from rotorwear.schemas import require_columns
@@ -57,6 +58,12 @@ def training_table(snapshot: DataFrame) -> DataFrame:
     return clean_snapshot(aged).where(all_present("turbine_age"))
 
 
+def row_keys(snapshot: DataFrame) -> list[str]:
+    """What random draws identify a snapshot's rows by: their id or else their inspection, but never a severity."""
+    present = snapshot.columns
+    return ["archive_id"] if "archive_id" in present else [key for key in LABEL_KEYS if key in present]
+
+
 def train_test_split(
     df: DataFrame, keys: Sequence[str], test_share: float = 0.2, seed: int = DEFAULT_SEED
 ) -> DataFrame:

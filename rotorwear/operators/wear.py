@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from rotorwear.functions import ColumnOrName, physics
 from rotorwear.functions.clock import day_of
-from rotorwear.functions.statistics import DEFAULT_SEED
+from rotorwear.functions.statistics import DEFAULT_SEED, uniform_draw
 from rotorwear.functions.values import or_zero
-from rotorwear.operators.frames import ensure_column
-from rotorwear.operators.readings import attributable, dated, in_sample
+from rotorwear.operators.frames import ensure_column, place_in_input
+from rotorwear.operators.readings import attributable, dated
 from rotorwear.operators.registers import attach_rotor
 from rotorwear.schemas import require_columns
 
@@ -84,8 +84,13 @@ def cumulative_fatigue(telemetry: DataFrame, turbines: DataFrame, models: DataFr
 def estimate_rain_wind(
     telemetry: DataFrame, turbines: DataFrame, models: DataFrame, fraction: float = 0.1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Estimate each site's rain impact from a sample, with the Horvitz-Thompson standard error."""
-    readings = dated(ensure_column(telemetry)).withColumn("drawn", F.when(in_sample(fraction, seed), rain_rotation()))
+    """Estimate each site's rain impact from a sample, with the Horvitz-Thompson standard error.
+
+    That error assumes independent draws, so each copy of a repeated reading is drawn on its own.
+    """
+    is_drawn = uniform_draw("reading_id", "place", purpose="estimate", seed=seed) < fraction
+    placed = telemetry.withColumn("place", place_in_input(telemetry))
+    readings = dated(ensure_column(placed)).withColumn("drawn", F.when(is_drawn, rain_rotation()))
     per_turbine = readings.groupBy("site", "wtg_id").agg(
         F.count("*").alias("n_readings"),
         F.count("drawn").alias("n_sampled"),

@@ -54,17 +54,24 @@ def site_dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compact resent and corrected readings to one per turbine and time, saved in a folder per site."""
+    """Compact resent and corrected readings to one per turbine and time, saved in a folder per site.
+
+    ``current_readings`` keeps every column, so that any job can take it as its telemetry. The result shows the
+    wear channels.
+    """
     store = ParquetStore(spark, output_dir or new_run_folder(spark, "telemetry_deduplicate"))
     telemetry = ensure_column(FleetData(spark, data_dir).telemetry, default=None)
     reason = F.when(F.col("wtg_id").isNull(), "no_turbine").otherwise("no_time")
     unattributable = telemetry.where(~all_present("wtg_id", "reading_ts"))
     store.write(unattributable.withColumn("reason", reason), "quarantined_readings")
 
-    current = compact_readings(telemetry, ["reading_id", "site", "wpp_id", *CHANNELS, "received_ts"])
-    by_site, path = nulls_for_nan(current).withColumn("site_key", site_key("site")), store.path("current_readings")
-    files.overwriting(by_site).option("partitionOverwriteMode", "static").partitionBy("site_key").parquet(path)
-    return spark.read.schema(by_site.schema).parquet(path).drop("site_key")
+    by_site = nulls_for_nan(compact_readings(telemetry)).withColumn("site_key", site_key("site"))
+    writer = files.overwriting(by_site.hint("rebalance", "site_key")).option("partitionOverwriteMode", "static")
+    writer.partitionBy("site_key").parquet(store.path("current_readings"))
+    current = spark.read.schema(by_site.schema).parquet(store.path("current_readings"))
+    return current.select(
+        "wtg_id", "reading_ts", "reading_id", "site", "wpp_id", *CHANNELS, "received_ts", "n_versions", "n_rows"
+    )
 
 
 def inspections_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

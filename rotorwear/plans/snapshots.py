@@ -5,28 +5,29 @@ all sites, and ``site_report/`` with each site's outcome.
 """
 
 import logging
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwear.operators import snapshots
 from rotorwear.operators.defects import distinct_sites, inspection_severity
-from rotorwear.operators.frames import filter_sites, stack
+from rotorwear.operators.frames import filter_sites, nulls_for_nan, stack
 from rotorwear.operators.wear import daily_wear
-from rotorwear.schemas import SNAPSHOT, ddl, require_columns
-from rotorwear.session import collect_at_most, materialize, new_run_folder, run_concurrently, small_table
+from rotorwear.schemas import ASSET_IDS, INSPECTIONS, SNAPSHOT, require_columns
+from rotorwear.session import materialize, new_run_folder, run_concurrently, side_by_side
 from rotorwear.sources import files
-from rotorwear.sources.fleet import FleetData
+from rotorwear.sources.fleet import FleetData, Inputs
 from rotorwear.sources.keyed_table import KeyedTable
-from rotorwear.sources.site_datasets import MAX_SITES
 from rotorwear.sources.site_folders import site_folder
-from rotorwear.sources.snapshot_csv import scan_snapshot_csv, stack_csv_outputs, write_site_csv, write_snapshot_csv
+from rotorwear.sources.snapshot_csv import scan_site_csv, scan_snapshot_csv, write_site_csv, write_snapshot_csv
 
 log = logging.getLogger(__name__)
 
 SITE_REPORT = {"site": "string", "outcome": "string", "n_labels": "bigint", "n_rows": "bigint"}
 
+_TIMED_DEFECTS = INSPECTIONS | {"severity": "double", "inspect_date": "timestamp_ntz", "inspect_ts": "timestamp_ntz"}
+
 
 def fleet_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and save the wear that each turbine had accumulated before each inspection.
@@ -36,10 +37,42 @@ def fleet_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or new_run_folder(spark, "fleet_snapshot")
     data = FleetData(spark, data_dir)
-    snapshot, report = _build_sites(data, _site_list(distinct_sites(_inspections(data))))
-    write_site_csv(snapshot, f"{output_dir}/sites")
-    write_snapshot_csv(snapshot, f"{output_dir}/fleet")
-    write_snapshot_csv(report.hint("rebalance"), f"{output_dir}/site_report")
+    defects = _inspections(data)
+    snapshot, report = _build_sites(data, defects, data.telemetry_covering(distinct_sites(defects)))
+    side_by_side(
+        spark,
+        lambda: write_site_csv(snapshot, f"{output_dir}/sites"),
+        lambda: write_snapshot_csv(snapshot, f"{output_dir}/fleet"),
+        lambda: write_snapshot_csv(_logged(report), f"{output_dir}/site_report"),
+    )
+    return snapshot
+
+
+def export_snapshot(
+    spark: SparkSession,
+    inspections: str,
+    telemetry: str,
+    turbines: str,
+    turbine_models: str,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Build and save the fleet's snapshot straight from a source's exports, each at a path of its own.
+
+    Ids may be text and scores floating-point. An inspection's ``inspect_ts``, or else its date, may carry a time of
+    day: two flights on one day are then two rows, and each counts that day's readings before it.
+    """
+    paths = {"inspections": inspections, "telemetry": telemetry, "turbines": turbines, "turbine_models": turbine_models}
+    data = FleetData(spark, Inputs(paths=paths))
+    defects = require_columns(data.table("inspections", _TIMED_DEFECTS), ["severity", *ASSET_IDS], "inspections")
+    if "inspect_ts" not in defects.columns:
+        require_columns(defects, ["inspect_date"], "inspections")
+        defects = defects.withColumnRenamed("inspect_date", "inspect_ts")
+    readings = require_columns(data.telemetry_covering(distinct_sites(defects)), ASSET_IDS, "telemetry")
+    readings = readings.withColumns({name: F.col(name).cast(defects.schema[name].dataType) for name in ASSET_IDS})
+
+    registers = data.turbines, data.turbine_models
+    snapshot = materialize(snapshots.timed_snapshot(nulls_for_nan(defects), readings, *registers))
+    write_snapshot_csv(snapshot, f"{output_dir or new_run_folder(spark, 'export_snapshot')}/fleet")
     return snapshot
 
 
@@ -67,20 +100,23 @@ def resume_fleet_snapshot(
     data = FleetData(spark, data_dir)
     site_root = f"{output_dir}/sites"
     finished = KeyedTable(spark, f"{output_dir}/finished_sites", SITE_REPORT, ["site"])
-    pending = _site_list(distinct_sites(_inspections(data)).join(finished.read(), "site", "left_anti"))
+    defects = _inspections(data)
+    pending = materialize(distinct_sites(defects).join(finished.read(), "site", "left_anti"))
 
-    this_run = pending[:max_sites]
-    for start in range(0, len(this_run), sites_per_wave):
-        snapshot, report = _build_sites(data, this_run[start : start + sites_per_wave])
+    allowed = math.inf if max_sites is None else max_sites
+    while wave := _site_list(pending.orderBy("site").limit(min(sites_per_wave, allowed))):
+        snapshot, report = _build_sites(data, filter_sites(defects, wave), data.telemetry_of(wave))
         write_site_csv(snapshot, site_root, keep_other_sites=True)
+        report = _logged(report)
         for site in _site_list(report.where(F.col("n_rows") == 0)):
             if files.exists(spark, site_folder(site_root, site)):
                 write_snapshot_csv(filter_sites(snapshot, [site]), site_folder(site_root, site))
         finished.upsert(finished.next_version(), report)
+        pending, allowed = pending.where(F.col("site") > wave[-1]), allowed - len(wave)
 
-    if this_run == pending:
-        outputs = [site_folder(site_root, site) for site in _site_list(finished.read().where(F.col("n_rows") > 0))]
-        write_snapshot_csv(stack_csv_outputs(spark, outputs, SNAPSHOT), f"{output_dir}/fleet")
+    if pending.isEmpty():
+        saved = scan_site_csv(spark, site_root, SNAPSHOT).join(finished.read(), "site", "left_semi")
+        write_snapshot_csv(saved, f"{output_dir}/fleet")
     return finished.read()
 
 
@@ -100,28 +136,28 @@ def _inspections(data: FleetData) -> DataFrame:
     return require_columns(data.inspections, ["site"], "inspections")
 
 
-def _site_list(sites: DataFrame) -> list[str]:
-    return sorted(row.site for row in collect_at_most(sites.select("site"), MAX_SITES, "sites"))
+def _site_list(one_wave: DataFrame) -> list[str]:
+    return sorted(row.site for row in one_wave.collect())
 
 
-def _build_sites(data: FleetData, sites: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Return the materialized snapshot of some sites and their outcomes, from one scan of their telemetry."""
-    labels = inspection_severity(filter_sites(data.inspections, sites))
-    daily = daily_wear(data.telemetry_of(sites), snapshots.SERIES_KEYS)
-    labels, daily = run_concurrently(data.spark, materialize, [labels, daily])
+def _build_sites(data: FleetData, defects: DataFrame, telemetry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the materialized snapshot of the sites in ``defects``, and their outcomes, from one telemetry scan."""
+    daily = daily_wear(telemetry, snapshots.SERIES_KEYS)
+    labels, daily = run_concurrently(data.spark, materialize, [inspection_severity(defects), daily])
     histories = snapshots.label_histories(labels, daily, data.turbines, data.turbine_models)
     snapshot = materialize(histories.select(*SNAPSHOT))
 
-    stages = {"days": daily, "labels": labels, "rows": snapshot}
+    stages = {"n_defects": defects, "n_days": daily, "n_labels": labels, "n_rows": snapshot}
     tallies = stack(rows.select("site", F.lit(stage).alias("stage")) for stage, rows in stages.items())
-    counts = {(row.site, row.stage): row["count"] for row in tallies.groupBy("site", "stage").count().collect()}
-    skipped = [site for site in sites if (site, "days") not in counts]
-    if skipped:
-        log.warning("Skipped %d inspected sites that have no telemetry: %s", len(skipped), skipped)
-
-    def outcome(site: str) -> tuple[str, str, int, int]:
-        n_rows = counts.get((site, "rows"), 0)
-        verdict = "no_telemetry" if site in skipped else "written" if n_rows else "no_rows"
-        return site, verdict, counts.get((site, "labels"), 0), n_rows
-
-    return snapshot, small_table(data.spark, map(outcome, sites), ddl(SITE_REPORT))
+    counts = tallies.groupBy("site").agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages])
+    outcome = F.when(F.col("n_days") == 0, "no_telemetry").when(F.col("n_rows") == 0, "no_rows").otherwise("written")
+    inspected = counts.where(F.col("site").isNotNull() & (F.col("n_defects") > 0))
+    return snapshot, inspected.withColumn("outcome", outcome).select(*SITE_REPORT)
+
+
+def _logged(report: DataFrame) -> DataFrame:
+    """Materialize a report, and warn of the sites that it lists as skipped."""
+    report = materialize(report)
+    if examples := [row.site for row in report.where(F.col("outcome") == "no_telemetry").orderBy("site").take(10)]:
+        log.warning("The site report lists inspected sites that were skipped for lack of telemetry, like %s", examples)
+    return report

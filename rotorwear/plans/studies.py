@@ -1,4 +1,7 @@
-"""Studies that tune, evaluate and explain the blade severity model."""
+"""Studies that tune, evaluate and explain the blade severity model.
+
+A data folder without a ``wear_archive`` may be the output folder of ``fleet_snapshot``, which is then studied.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +9,10 @@ from pyspark.sql import functions as F
 from rotorwear.functions.statistics import DEFAULT_SEED
 from rotorwear.models import diagnostics, extended, importance, selection
 from rotorwear.models.boosting import TrainingSet, fit_severity_model
+from rotorwear.models.power_baseline import PowerBaseline, operating_conditions
 from rotorwear.operators.defect_summaries import severity_history
 from rotorwear.operators.snapshots import visit_snapshot
-from rotorwear.operators.training_rows import clean_snapshot, train_test_split
-from rotorwear.operators.wear import daily_wear
+from rotorwear.operators.training_rows import clean_snapshot, row_keys, train_test_split
 from rotorwear.session import materialize
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.stores import Store, output_store
@@ -19,12 +22,20 @@ def _clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_snapshot(FleetData(spark, data_dir).wear_archive)
 
 
+def _split_archive(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    rows = _clean_archive(spark, data_dir)
+    return train_test_split(rows, row_keys(rows), seed=seed)
+
+
 def model_report(
     spark: SparkSession, data_dir: str, output_dir: str | Store | None = None, n_folds: int = 10
 ) -> DataFrame:
     """Cross-validate the severity model, and publish its accuracy and its bias by site, severity and wear."""
     store = output_store(spark, output_dir, "model_report")
-    scored = selection.cross_validate(_clean_archive(spark, data_dir), ["archive_id"], n_folds)
+    rows = _clean_archive(spark, data_dir)
+    scored = selection.cross_validate(rows, row_keys(rows), n_folds)
+    if "site" not in scored.columns:
+        scored = scored.withColumn("site", F.lit(None).cast("string"))
     store.write(diagnostics.actual_vs_predicted(scored), "actual_vs_predicted")
     store.write(diagnostics.residual_distribution(scored), "residual_histogram")
     store.write(diagnostics.residual_by_feature(scored), "residual_by_rain_wind_log")
@@ -34,11 +45,12 @@ def model_report(
 
 def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 3) -> DataFrame:
     """Predict each clean row from the other folds, with its fold's error and the mean error of the folds."""
-    scored = selection.cross_validate(_clean_archive(spark, data_dir), ["archive_id"], n_folds)
+    rows = _clean_archive(spark, data_dir)
+    scored = selection.cross_validate(rows, row_keys(rows), n_folds)
     folds = selection.fold_errors(scored)
     one_row_per_fold = folds.withColumn("cv_mse", folds.select(F.avg("fold_mse")).scalar())
     return scored.join(F.broadcast(one_row_per_fold), "fold").select(
-        "archive_id", "fold", "severity", "prediction", "fold_mse", "cv_mse"
+        *row_keys(rows), "fold", "severity", "prediction", "fold_mse", "cv_mse"
     )
 
 
@@ -47,15 +59,16 @@ def generalization_report(spark: SparkSession, data_dir: str, n_folds: int = 3)
 
     A split by row lets the model see other inspections of the same turbine, which an uninspected turbine never has.
     """
-    units = {"row": "archive_id", "turbine": "wtg_id", "site": "site"}
-    return selection.generalization(_clean_archive(spark, data_dir), units, n_folds)
+    rows = _clean_archive(spark, data_dir)
+    units = {"row": "row_key", "turbine": "wtg_id", "site": "site" if "site" in rows.columns else "wpp_id"}
+    return selection.generalization(rows.withColumn("row_key", F.struct(*row_keys(rows))), units, n_folds)
 
 
 def random_search(spark: SparkSession, data_dir: str, n_candidates: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Tune depth, learning rate and tree count by random search, refit the best, and report its test error."""
-    rows = train_test_split(_clean_archive(spark, data_dir), ["archive_id"], seed=seed)
+    rows = _split_archive(spark, data_dir, seed)
     candidates = selection.draw_candidates(selection.FULL_GRID, n_candidates, seed)
-    search = selection.random_search(rows.where(~F.col("is_test")), ["archive_id"], candidates, seed=seed)
+    search = selection.random_search(rows.where(~F.col("is_test")), row_keys(rows), candidates, seed=seed)
     (test_mse,) = search.model.predict(rows.where("is_test")).agg(diagnostics.mean_squared_error()).first()
     summary = search.summary(spark)
     return summary.select(
@@ -74,9 +87,9 @@ def feature_importances(spark: SparkSession, data_dir: str, output_dir: str | St
 
 def permutation_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure how much the severity model's test error grows when one input's values are shuffled."""
-    rows = train_test_split(_clean_archive(spark, data_dir), ["archive_id"], seed=seed)
+    rows = _split_archive(spark, data_dir, seed)
     model = fit_severity_model(rows.where(~F.col("is_test")))
-    return importance.permutation_importance(model, rows.where("is_test"), "archive_id", seed)
+    return importance.permutation_importance(model, rows.where("is_test"), row_keys(rows), seed)
 
 
 def severity_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +101,10 @@ def severity_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_model_extended(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Report what weather, storm, fault and under-performance features gain the model on held-out turbines."""
     data = FleetData(spark, data_dir)
-    daily = daily_wear(data.telemetry, ["wtg_id"])
+    baseline = PowerBaseline.fit(operating_conditions(data.telemetry, data.turbines, data.farms))
+    daily = materialize(extended.daily_operation(data.telemetry, data.turbines, data.farms, baseline))
     visits = visit_snapshot(severity_history(data.inspections), daily, data.turbines, data.turbine_models)
     rows = materialize(clean_snapshot(visits, required=["severity", "rain_wind_log"]))
-    wide = extended.add_exposure_features(rows, data.telemetry, data.met_readings, data.storm_reports, data.turbines)
+    sources = data.telemetry, data.met_readings, data.storm_reports, data.turbines
+    wide = extended.add_exposure_features(rows, daily, *sources)
     return extended.compare_feature_sets(materialize(train_test_split(wide, ["wtg_id"], seed=seed)))

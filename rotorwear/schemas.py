@@ -1,10 +1,13 @@
 """The columns of the fleet's tables, and the checks that inputs have them."""
 
+import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 Columns = Mapping[str, str]
 
 TELEMETRY = {
@@ -102,6 +105,15 @@ FARMS = {"wpp_id": "bigint", "site": "string", "farm_name": "string", "elevation
 TURBINE_MODELS = {"wtg_model_id": "bigint", "model_name": "string", "rotor_diameter_m": "double", "rated_kw": "double"}
 REGISTER_LINES = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
 SCORE_MAP = {"map_id": "bigint", "contractor": "string", "raw_score": "string", "severity": "int"}
+BLADE_REPAIRS = {
+    "repair_id": "bigint",
+    "wtg_id": "bigint",
+    "blade": "string",
+    "repair_date": "date",
+    "repair_kind": "string",
+    "cost": "double",
+}
+POWER_PRICES = {"price_id": "bigint", "site": "string", "valid_from": "date", "price_per_mwh": "double"}
 
 TABLES = {
     "telemetry": TELEMETRY,
@@ -116,8 +128,13 @@ TABLES = {
     "turbine_models": TURBINE_MODELS,
     "register_lines": REGISTER_LINES,
     "score_map": SCORE_MAP,
+    "blade_repairs": BLADE_REPAIRS,
+    "power_prices": POWER_PRICES,
 }
 
+# A source may spell these ids as text, and they then stay text.
+ASSET_IDS = ("wtg_id", "wpp_id")
+
 # Headers of SCADA, mast and inspection exports that differ from ours by more than case and underscores.
 EXPORT_HEADERS = {
     "TimeStamp": "reading_ts",
@@ -128,11 +145,11 @@ EXPORT_HEADERS = {
 
 # For each declared type, the other stored types that are converted to it on reading.
 _CONVERTIBLE = {
-    "int": {"tinyint", "smallint", "bigint"},
-    "bigint": {"tinyint", "smallint", "int"},
+    "int": {"tinyint", "smallint", "bigint", "float", "double", "decimal"},
+    "bigint": {"tinyint", "smallint", "int", "float", "double", "decimal"},
     "double": {"tinyint", "smallint", "int", "bigint", "float", "decimal"},
     "date": {"timestamp", "timestamp_ntz"},
-    "timestamp_ntz": {"timestamp"},
+    "timestamp_ntz": {"timestamp", "date"},
 }
 
 
@@ -157,21 +174,32 @@ def declared_name(header: str, columns: Columns) -> str:
 
 
 def conform(df: DataFrame, columns: Columns, table: str) -> DataFrame:
-    """Give the declared columns that ``df`` has their declared names and types; others pass through."""
+    """Give the declared columns that ``df`` has their declared names and types; others pass through.
+
+    Floating-point numbers are taken for integers only while they are whole.
+    """
     names = [declared_name(header, columns) for header in df.columns]
     if names != df.columns:
         df = df.toDF(*names)
     casts = {}
     for name, found in df.dtypes:
         wanted = columns.get(name, found)
-        if found == wanted:
+        if found == wanted or (found == "string" and name in ASSET_IDS):
             continue
         if found.split("(")[0] not in _CONVERTIBLE.get(wanted, ()):
             raise SchemaError(f"Column {name} of {table} is {found}, but must be {wanted}")
-        casts[name] = F.col(name).cast(wanted)
+        if wanted == "date":
+            log.warning("Only the day of %s in %s is used here; export_snapshot honours times of day", name, table)
+        may_have_fraction = wanted in ("int", "bigint") and not found.endswith("int")
+        casts[name] = (_whole_number(name, table) if may_have_fraction else F.col(name)).cast(wanted)
     return df.withColumns(casts) if casts else df
 
 
+def _whole_number(name: str, table: str) -> Column:
+    value, complaint = F.col(name), F.raise_error(F.lit(f"Column {name} of {table} must hold whole numbers"))
+    return F.when(~F.isnan(value), F.when(value % 1 != 0, complaint).otherwise(value))
+
+
 def require_columns(df: DataFrame, names: Iterable[str], table: str) -> DataFrame:
     """Return ``df``, or fail before any work starts with the names of all the columns it lacks."""
     present = set(df.columns)

@@ -22,6 +22,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def holds_no_data(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is a folder with nothing in it but markers and hidden files."""
+    file_system, location = _locate(spark, path)
+    return all(status.getPath().getName().startswith(("_", ".")) for status in file_system.listStatus(location))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     file_system, old = _locate(spark, source)

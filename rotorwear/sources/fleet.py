@@ -1,15 +1,44 @@
-"""The fleet's input tables, found by name in one data folder."""
+"""The fleet's input tables, found by name in one data folder or each at a path of its own."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwear.operators.frames import filter_sites
-from rotorwear.schemas import TABLES, conform, require_columns
+from rotorwear.schemas import ASSET_IDS, TABLES, WEAR_ARCHIVE, Columns, conform, declared_name, require_columns
+from rotorwear.session import small_table
 from rotorwear.sources import files
 from rotorwear.sources.registers import scan_metadata_csv, scan_register_lines
-from rotorwear.sources.site_datasets import scan_telemetry
+from rotorwear.sources.site_datasets import list_site_datasets, scan_telemetry
+from rotorwear.sources.snapshot_csv import csv_files, scan_any_snapshot_csv
+from rotorwear.sources.stores import Store, Warehouse, open_store
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Stands for a data folder wherever a job takes one: the tables in ``paths`` lie there, others in ``folder``."""
+
+    folder: str = ""
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+
+def scan_saved_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read a snapshot from CSV or Parquet, with whichever of the warehouse table's columns it has."""
+    if csv_files(spark, path):
+        return scan_any_snapshot_csv(spark, path, WEAR_ARCHIVE)
+    return conform(spark.read.parquet(path), WEAR_ARCHIVE, path)
+
+
+def stored_snapshot(spark: SparkSession, location: str | Inputs | Store, table: str) -> DataFrame:
+    """Read the snapshot called ``table`` from a data folder or a warehouse."""
+    if isinstance(location, Inputs):
+        return FleetData(spark, location).snapshot(table)
+    store = open_store(spark, location)
+    if isinstance(store, Warehouse):
+        return conform(store.read(table), WEAR_ARCHIVE, table)
+    return FleetData(spark, store.folder).snapshot(table)
 
 
 class FleetData:
@@ -17,28 +46,67 @@ class FleetData:
 
     A table is ``NAME.parquet`` or, failing that, ``NAME.csv`` with a header. Telemetry may also be
     a folder ``telemetry/`` with one dataset per site, and the register lines a folder
-    ``register_files/`` with the CSV files themselves.
+    ``register_files/`` with the CSV files themselves. :class:`Inputs` puts tables elsewhere.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | Inputs):
         self.spark = spark
-        self.data_dir = str(data_dir)
-
-    def table(self, name: str) -> DataFrame:
-        """Scan one of the declared tables."""
-        parquet, csv = f"{self.data_dir}/{name}.parquet", f"{self.data_dir}/{name}.csv"
-        if not files.exists(self.spark, parquet) and files.exists(self.spark, csv):
-            return scan_metadata_csv(self.spark, csv, TABLES[name])
-        return conform(self.spark.read.parquet(parquet), TABLES[name], name)
+        self.inputs = data_dir if isinstance(data_dir, Inputs) else Inputs(str(data_dir))
+
+    def path(self, name: str, *other_names: str) -> str:
+        """Where a table lies. In the folder it may go by ``other_names``."""
+        if name in self.inputs.paths:
+            return str(self.inputs.paths[name])
+        places = [f"{self.inputs.folder}/{entry}" for entry in (f"{name}.parquet", name, f"{name}.csv", *other_names)]
+        return next((place for place in places if files.exists(self.spark, place)), places[0])
+
+    def table(self, name: str, columns: Columns | None = None) -> DataFrame:
+        """Scan one of the declared tables, under other ``columns`` if given."""
+        path, columns = self.path(name), columns or TABLES[name]
+        if self._is_csv(path):
+            return scan_metadata_csv(self.spark, path, {**columns, **self._text_ids})
+        return conform(self.spark.read.parquet(path), columns, name)
+
+    def snapshot(self, name: str = "wear_archive") -> DataFrame:
+        """A snapshot to learn from. In place of ``wear_archive``, the saved ``fleet`` snapshot will do."""
+        return scan_saved_snapshot(self.spark, self.path(name, *(["fleet"] if name == "wear_archive" else [])))
 
     def telemetry_of(self, sites: Collection[str] | None) -> DataFrame:
         """The readings of the given sites, or of all; the restriction reaches the files."""
-        by_site = f"{self.data_dir}/telemetry"
-        if not files.exists(self.spark, f"{by_site}.parquet") and files.exists(self.spark, by_site):
-            return scan_telemetry(self.spark, by_site, sites, absent_rainfall=None).drop("has_rainfall")
+        if self._site_datasets is not None:
+            return scan_telemetry(self.spark, self.path("telemetry"), sites, absent_rainfall=None).drop("has_rainfall")
         readings = self.table("telemetry")
         return readings if sites is None else filter_sites(require_columns(readings, ["site"], "telemetry"), sites)
 
+    def telemetry_covering(self, sites: DataFrame) -> DataFrame:
+        """At least the readings of every ``site`` in a table. Datasets of other sites are not opened."""
+        if self._site_datasets is None:
+            return self.telemetry
+        delivered = small_table(self.spark, [(site,) for site in self._site_datasets], "site string")
+        return self.telemetry_of({row.site for row in delivered.join(sites, "site", "left_semi").collect()})
+
+    def _is_csv(self, path: str) -> bool:
+        return not path.endswith(".parquet") and bool(csv_files(self.spark, path))
+
+    @cached_property
+    def _site_datasets(self) -> dict[str, str] | None:
+        """The datasets of telemetry that is laid out by site, which a folder without data also counts as."""
+        path = self.path("telemetry")
+        if path.endswith((".parquet", ".csv")):
+            return None
+        datasets = list_site_datasets(self.spark, path)
+        return datasets if datasets or files.holds_no_data(self.spark, path) else None
+
+    @cached_property
+    def _text_ids(self) -> Columns:
+        """The ids that the inspections spell as text. CSV cannot say so itself, and has to match them."""
+        path = self.path("inspections")
+        if not files.exists(self.spark, path) or self._is_csv(path):
+            return {}
+        headers = [header for header, kind in self.spark.read.parquet(path).dtypes if kind == "string"]
+        names = {declared_name(header, TABLES["inspections"]) for header in headers}
+        return dict.fromkeys(names.intersection(ASSET_IDS), "string")
+
     @cached_property
     def telemetry(self) -> DataFrame:
         """Ten-minute turbine readings."""
@@ -72,7 +140,17 @@ class FleetData:
     @cached_property
     def wear_archive(self) -> DataFrame:
         """The warehouse snapshot that models learn from."""
-        return self.table("wear_archive")
+        return self.snapshot()
+
+    @cached_property
+    def blade_repairs(self) -> DataFrame:
+        """Work done on blades, one row per blade and booking."""
+        return self.table("blade_repairs")
+
+    @cached_property
+    def power_prices(self) -> DataFrame:
+        """What each site is paid for its electricity, from a day on."""
+        return self.table("power_prices")
 
     @cached_property
     def turbines(self) -> DataFrame:
@@ -92,7 +170,7 @@ class FleetData:
     @cached_property
     def register_lines(self) -> DataFrame:
         """Raw lines of the CSV files that correct the turbine register."""
-        folder = f"{self.data_dir}/register_files"
+        folder = f"{self.inputs.folder}/register_files"
         if files.exists(self.spark, folder):
             return scan_register_lines(self.spark, folder)
         return self.table("register_lines")

@@ -29,7 +29,11 @@ def scan_metadata_csv(spark: SparkSession, path: str, columns: Columns | None =
     if columns is None:
         return reader.csv(path, inferSchema=True)
     text = reader.csv(path)
-    text = text.toDF(*[declared_name(header, columns) for header in text.columns])
+    return parse_declared(text.toDF(*[declared_name(header, columns) for header in text.columns]), columns)
+
+
+def parse_declared(text: DataFrame, columns: Columns) -> DataFrame:
+    """Give text columns their declared types; a value that does not fit becomes null."""
     declared = {name: columns[name] for name in text.columns if name in columns}
     # Tools without a missing integer export an id column that has gaps as "3.0".
     whole_numbers = [name for name, kind in declared.items() if kind in ("int", "bigint")]

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwear.schemas import TELEMETRY, conform, ddl, require_columns
-from rotorwear.session import collect_at_most, run_concurrently, small_table
+from rotorwear.session import broadcast_if_small, materialize, run_concurrently, small_table
 from rotorwear.sources import files
 
 DATASET_SUFFIX = "_tenAvg.parquet"
-MAX_SITES = 10_000
 REQUIRED_COLUMNS = ("reading_ts", "wpp_id", "wtg_id", "tem_out", "wind_speed", "wind_speed_std", "rotor_spd", "gen_spd")
 
 
@@ -67,12 +66,12 @@ def write_site_datasets(telemetry: DataFrame, root: str) -> None:
     spark = telemetry.sparkSession
     if files.exists(spark, root):
         raise FileExistsError(root)
-    gauged = telemetry.where(F.col("rainfall").isNotNull()).select("site").distinct()
+    gauged = telemetry.where(F.col("rainfall").isNotNull()).select("site", F.lit(True).alias("gauged")).distinct()
     site = F.coalesce("site", F.raise_error(F.lit("A reading without a site belongs to no dataset")))
-    has_gauge = site.isin([row.site for row in collect_at_most(gauged, MAX_SITES, "sites")])
-    named = telemetry.withColumn("dataset", _dataset_name(site))
+    marked = telemetry.join(broadcast_if_small(materialize(gauged)), "site", "left")
+    named, has_gauge = marked.withColumn("dataset", _dataset_name(site)), F.col("gauged").isNotNull()
     for rows in (named.where(has_gauge), named.where(~has_gauge).drop("rainfall")):
-        rows.drop("site").write.mode("append").partitionBy("dataset").parquet(root)
+        rows.drop("site", "gauged").write.mode("append").partitionBy("dataset").parquet(root)
     for folder in files.find(spark, f"{root}/dataset=*"):
         files.rename(spark, folder, f"{root}/{unquote(files.base_name(folder).removeprefix('dataset='))}")
 

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwear.schemas import Columns, ddl, declared_name
+from rotorwear.schemas import ASSET_IDS, Columns, ddl, declared_name
 from rotorwear.session import small_table
 from rotorwear.sources import files
+from rotorwear.sources.registers import parse_declared
 from rotorwear.sources.site_folders import site_key
 
 # Quoted line breaks keep Spark from splitting a file between tasks, so files are kept moderate.
@@ -50,6 +51,25 @@ def scan_snapshot_csv(spark: SparkSession, path: str, columns: Columns) -> DataF
     return stack_csv_outputs(spark, [path], columns)
 
 
+def scan_any_snapshot_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Read a CSV snapshot of any origin under those of the declared ``columns`` that it has.
+
+    Turbine and farm ids are numbers if all of them are written as numbers, and otherwise text.
+    """
+    header = next(csv.reader([files.first_line(spark, csv_files(spark, path)[0])]))
+    present = [name for name in (declared_name(field, columns) for field in header) if name in columns]
+    text = stack_csv_outputs(spark, [path], dict.fromkeys(present, "string"))
+    ids = [name for name in ASSET_IDS if name in present]
+    non_numbers = [F.count_if(~F.col(name).rlike(r"\A\s*(-?[0-9]+(\.0+)?)?\s*\z")) for name in ids]
+    text_ids = {name: "string" for name, n in zip(ids, text.select(*non_numbers).first() or ()) if n}
+    return parse_declared(text, {**columns, **text_ids})
+
+
+def csv_files(spark: SparkSession, output: str) -> list[str]:
+    """The files of a CSV output, which is a folder or a ``.csv`` file; none for any other path."""
+    return files.find(spark, f"{output}/*.csv") or ([output] if output.endswith(".csv") else [])
+
+
 def scan_site_csv(spark: SparkSession, root: str, columns: Columns) -> DataFrame:
     """Read the outputs of all sites under ``root`` as one table."""
     return stack_csv_outputs(spark, files.find(spark, f"{root}/site_key=*"), columns)
@@ -63,8 +83,7 @@ def stack_csv_outputs(spark: SparkSession, outputs: Iterable[str], columns: Colu
     """
     layouts = {}
     for output in outputs:
-        parts = files.find(spark, f"{output}/*.csv") or ([output] if output.endswith(".csv") else [])
-        if parts:
+        if parts := csv_files(spark, output):
             layouts.setdefault(files.first_line(spark, parts[0]), []).append(output)
     scans = [_scan(spark, members, header, columns) for header, members in layouts.items()]
     return reduce(DataFrame.unionByName, scans) if scans else small_table(spark, [], ddl(columns))

@@ -68,6 +68,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "wear_archive": [_archive_row(draw, number) for number in range(400)],
         "storm_reports": [_storm(draw, number) for number in range(60)],
         "register_lines": [_register_line(draw, number) for number in range(300)],
+        "blade_repairs": [_repair(draw, number) for number in range(90)],
+        "power_prices": [_price(draw, number) for number in range(70)],
         "turbines": [
             {"wtg_id": 1, "wpp_id": 1, "oem_id": 1, "wtg_model_id": 2, "cod_date": date(2019, 1, 1)},
             {"wtg_id": 2, "wpp_id": 2, "oem_id": None, "wtg_model_id": 10, "cod_date": None},
@@ -215,3 +217,19 @@ def _register_line(draw: _Draw, number: int) -> dict:
     text = draw.among([",".join(fields)] * 12 + [",".join(fields[:3]), ",".join([*fields, "x"]), "", "   ", "\t"])
     header = "WTG_ID,WPP_ID,OEM_ID,WTG_Model_ID,COD_Date,Remark"
     return {"line_id": number, "file_name": f"{number // 100}.csv", "line_text": text if number % 100 else header}
+
+
+def _repair(draw: _Draw, number: int) -> dict:
+    return {
+        "repair_id": number,
+        "wtg_id": draw.among(TURBINE_IDS),
+        "blade": draw.among(["A", " a", "B ", "C", "D"]),
+        "repair_date": draw.among([*DAYS, date(2020, 3, 14), date(2020, 12, 31)]),
+        "repair_kind": draw.among(["erosion", " Erosion", "REPLACEMENT ", "crack"]),
+        "cost": draw.measure(100, 9000, special=[-50.0]),
+    }
+
+
+def _price(draw: _Draw, number: int) -> dict:
+    price = draw.measure(-20, 90)
+    return {"price_id": number, "site": draw.among(SITES[:-1]), "valid_from": draw.among(DAYS), "price_per_mwh": price}

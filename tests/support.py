@@ -37,6 +37,8 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.s
 
 def data_folder(scale: str) -> str:
     """The sample fleet of one size, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample fleets sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

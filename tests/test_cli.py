@@ -20,6 +20,16 @@ def test_options_are_typed_like_the_parameters():
     assert (options.data_dir, options.as_of, options.output_dir) == ("fleet", date(2024, 5, 1), None)
 
 
+def test_a_list_option_takes_several_values():
+    assert build_parser().parse_args(["tune_snapshot", "fleet.csv", "--depths", "2", "6"]).depths == [2, 6]
+
+
+def test_a_table_can_be_read_from_elsewhere(spark, odd_fleet, tmp_path):
+    moved = f"wear_archive={odd_fleet}/wear_archive.parquet"
+    main(["snapshot_preview", str(tmp_path), "--input", moved, "--save-to", f"{tmp_path}/preview"])
+    assert spark.read.parquet(f"{tmp_path}/preview").count() == 5
+
+
 def test_a_report_is_shown_or_saved(spark, odd_fleet, tmp_path, capsys):
     main(["snapshot_preview", odd_fleet])
     assert "rain_wind" in capsys.readouterr().out

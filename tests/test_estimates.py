@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from rotorwear.plans import features, profiles, telemetry
 from rotorwear.plans.common_sql import READING_WEAR
 from rotorwear.plans.profiles_sql import CHANNEL_VALUES, EXACT_COVERAGE
 from rotorwear.sources.fleet import FleetData
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
 
 
 def assert_about_a_share(chosen: Counter, everything: Counter, share: float) -> None:
@@ -31,14 +32,25 @@ def test_the_sample_is_a_repeatable_tenth_of_every_site(spark, sample_fleet):
     assert len(reseeded & {row.reading_id for row in sample}) < 0.2 * len(sample)
 
 
-def test_the_estimate_scales_up_exactly_the_sampled_readings(spark, odd_fleet):
-    drawn = {row.reading_id for row in telemetry.sample_telemetry(spark, odd_fleet).collect()}
-    _, readings = run_sql(f"SELECT site, reading_id, rain_wind FROM ({READING_WEAR})", odd_fleet)
-    expected = []
-    for site, n in Counter(site for site, _, _ in readings).items():
-        kept = np.array([wear for other, number, wear in readings if other == site and number in drawn])
-        expected.append((site, n, len(kept), float(10 * kept.sum()), math.sqrt(90 * (kept**2).sum())))
-    assert_same_rows(telemetry.sampled_fatigue_estimate(spark, odd_fleet), expected)
+def test_a_sample_of_everything_gives_the_exact_totals(spark, odd_fleet):
+    sql = f"SELECT site, count(*), count(*), sum(rain_wind), 0 FROM ({READING_WEAR}) GROUP BY site"
+    assert_same_rows(telemetry.sampled_fatigue_estimate(spark, odd_fleet, fraction=1.0), run_sql(sql, odd_fleet)[1])
+
+
+def test_copies_of_a_reading_are_drawn_one_by_one(spark, tmp_path):
+    # With this rotor, each reading's rain impact is 7. One reading is a third of the site.
+    same = {"site": "A", "wtg_id": 1, "reading_ts": datetime(2020, 1, 1), "rotor_spd": 7.0}
+    data_dir = write_tables(
+        tmp_path,
+        telemetry=[{"reading_id": max(number, 3000), **same} for number in range(9000)],
+        turbines=[{"wtg_id": 1, "wtg_model_id": 1}],
+        turbine_models=[{"wtg_model_id": 1, "rotor_diameter_m": 2 / math.pi}],
+    )
+    (estimate,) = telemetry.sampled_fatigue_estimate(spark, data_dir).collect()
+    assert abs(estimate.n_sampled - 900) <= 2 * math.sqrt(9000)
+    assert abs(estimate.rain_wind_estimate - 7 * 9000) <= 20 * math.sqrt(49 * 9000)
+    assert estimate[3:] == pytest.approx((70 * estimate.n_sampled, math.sqrt(90 * 49 * estimate.n_sampled)))
+    assert telemetry.sampled_fatigue_estimate(spark, data_dir).collect() == [estimate]
 
 
 def test_the_split_holds_out_a_fifth_however_the_rows_are_arranged(spark, sample_fleet):

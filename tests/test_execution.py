@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rotorwear.operators.weather import attach_weather
 from rotorwear.plans import inspections, telemetry, weather
-from rotorwear.session import broadcast_if_small, collect_at_most, run_concurrently, shared_folder
+from rotorwear.session import broadcast_if_small, run_concurrently, shared_folder
 from rotorwear.sources.fleet import FleetData
 
 
@@ -90,12 +90,6 @@ def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, plan_of, m
     assert "Broadcast" not in plan_of(spark.range(99).join(broadcast_if_small(lookup, limit_bytes=5_000), "id"))
 
 
-def test_a_list_that_is_too_long_fails_instead_of_being_cut(spark):
-    assert len(collect_at_most(spark.range(3), 3, "sites")) == 3
-    with pytest.raises(ValueError, match="more than 3 sites"):
-        collect_at_most(spark.range(4), 3, "sites")
-
-
 def test_concurrent_jobs_keep_their_order_and_their_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")

@@ -5,11 +5,13 @@ from datetime import datetime
 
 import pytest
 
-from rotorwear.plans import ingest, ingest_sql
-from rotorwear.sources.fleet import FleetData
+from rotorwear.operators.readings import compact_readings
+from rotorwear.plans import ingest, ingest_sql, power, telemetry, telemetry_sql
+from rotorwear.schemas import TELEMETRY
+from rotorwear.sources.fleet import FleetData, Inputs
 from rotorwear.sources.stores import ParquetStore
 from tests.odd_fleet import SITES, odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, write_tables
 
 
 def test_valid_and_quarantined_defects_add_up_to_the_input(spark, odd_fleet, tmp_path):
@@ -29,6 +31,21 @@ def test_compacted_and_quarantined_readings_add_up_to_the_input(spark, odd_fleet
     assert len(list((tmp_path / "current_readings.parquet").glob("site_key=*"))) == len(SITES)
 
 
+def test_the_compacted_readings_serve_other_jobs_as_telemetry(spark, odd_fleet, tmp_path):
+    ingest.telemetry_deduplicate(spark, odd_fleet, str(tmp_path))
+    inputs = Inputs(odd_fleet, {"telemetry": f"{tmp_path}/current_readings.parquet"})
+    assert TELEMETRY.keys() <= set(FleetData(spark, inputs).telemetry.columns)
+    assert not power.power_curve(spark, inputs).isEmpty()
+    assert_matches_sql(telemetry.fault_count_snapshot(spark, inputs), telemetry_sql.FAULT_COUNT_SNAPSHOT, odd_fleet)
+
+
+def test_a_stuck_clock_is_compacted_like_any_other_time(spark):
+    rows = [{"reading_id": number // 2, "wtg_id": 1, "reading_ts": datetime(2020, 1, 1)} for number in range(400)]
+    rows.append({"reading_id": 999, "wtg_id": 2, "reading_ts": datetime(2020, 1, 1)})
+    compacted = compact_readings(frame(spark, "telemetry", rows), task_limit=100)
+    assert_same_rows(compacted.select("reading_id", "n_versions", "n_rows"), [(199, 200, 400), (999, 1, 1)])
+
+
 def test_bad_register_lines_are_quarantined_with_their_text(spark, odd_fleet, tmp_path):
     parsed = ingest.register_csv_load(spark, odd_fleet, str(tmp_path)).collect()
     text = {line["line_id"]: line["line_text"] for line in odd_tables()["register_lines"]}

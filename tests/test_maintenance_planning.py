@@ -58,20 +58,23 @@ def test_remaining_life_follows_pace_and_last_inspection(spark):
 
 def test_drones_go_where_the_most_damage_is_unseen(spark):
     states = [
-        (1, 3.0, 3.4, "forecast"),
-        (2, None, 2.5, "forecast"),
-        (3, 2.0, 3.0, "forecast"),
+        (1, 3.0, 3.1, "forecast"),
+        (2, None, 2.125, "forecast"),
+        (3, 2.0, 2.5, "forecast"),
         (4, 2.0, 4.5, "structural_found"),
         (5, 3.0, 3.0, "forecast"),
         (6, None, None, "no_telemetry"),
         (7, 3.0, 3.25, "due_now"),
+        (8, None, 3.0, "forecast"),
     ]
     forecast = small_table(spark, states, "wtg_id long, last_severity double, current_severity double, outlook string")
     turbines = frame(spark, "turbines", [{"wtg_id": number, "wpp_id": number // 5} for number in range(1, 8)])
     farms = frame(spark, "farms", [{"wpp_id": 0, "site": "A"}, {"wpp_id": 1, "site": "B"}])
     plan = plan_inspections(forecast.withColumn("last_inspect_date", F.lit(AS_OF)), turbines, farms, per_site=2)
-    chosen = plan.select("site", "priority", "wtg_id", "unseen_rise")
-    assert_same_rows(chosen, [("A", 1, 2, 1.5), ("A", 2, 3, 1.0), ("B", 1, 7, 0.25)])
+    chosen = plan.select("site", "priority", "wtg_id", "unseen_rise", "site_unknown")
+    assert_same_rows(
+        chosen, [("A", 1, 3, 0.5, False), ("A", 2, 2, 0.125, False), ("B", 1, 7, 0.25, False), (None, 1, 8, 1.0, True)]
+    )
 
 
 def test_the_sample_fleets_plan_fills_each_sites_slots_in_order(spark, sample_fleet):
@@ -80,21 +83,34 @@ def test_the_sample_fleets_plan_fills_each_sites_slots_in_order(spark, sample_fl
     assert plan[0].unseen_rise >= plan[1].unseen_rise >= plan[2].unseen_rise > 0
 
 
-def test_repair_payback_prices_the_loss_against_the_first_year(spark):
-    later_power = {1: 950.0, 2: 950.0, 3: 999.9, 4: 950.0, 5: 1000.0}
+def payback(spark, later_power, defects, n_readings=1):
+    """Each turbine's row, if it gave 1000 kW in its first year and ``later_power`` since."""
     readings = [
         {"wtg_id": number, "reading_ts": datetime(year, 6, 1), "wind_speed": 9.0, "fault_code": 0, "power_kw": kw}
         for number, later in later_power.items()
-        for year, kw in [(2018, 1000.0), (2021, later)]
+        for year, kw in [(2018, 1000.0), (2021, later)] * n_readings
     ]
-    day = date(2022, 1, 1)
-    defects = [erosion(1, day, 3), erosion(1, day, 3, "B"), erosion(2, day, 2), erosion(3, day, 4), erosion(5, day, 5)]
-    defects.append(erosion(2, date(2020, 1, 1), 5))
     turbines = frame(spark, "turbines", [{"wtg_id": number, "cod_date": date(2018, 1, 1)} for number in range(1, 7)])
     prices = RepairEconomics(price_per_mwh=40, down_days_per_blade=0)
-
     losses = erosion_losses(frame(spark, "telemetry", readings), turbines, frame(spark, "inspections", defects), prices)
-    found = {row.wtg_id: row for row in repair_payback(losses, prices).collect()}
+    return {row.wtg_id: row for row in repair_payback(losses, prices).collect()}
+
+
+def test_a_large_loss_is_reported_in_full(spark):
+    assert payback(spark, {1: 800.0}, [erosion(1, AS_OF, 4)], n_readings=500)[1].loss_share == pytest.approx(0.2)
+
+
+def test_a_loss_that_sound_blades_share_calls_for_no_repair(spark):
+    found = payback(spark, {1: 950.0, 2: 950.0}, [erosion(1, AS_OF, 3), erosion(2, AS_OF, 2)])
+    assert (found[1].measured_loss, found[1].loss_share) == pytest.approx((0.05, 0))
+    assert found[1].advice == "monitor"
+
+
+def test_repair_payback_prices_the_loss_against_the_first_year(spark):
+    day = date(2022, 1, 1)
+    defects = [erosion(1, day, 3), erosion(1, day, 3, "B"), erosion(2, day, 2), erosion(3, day, 4), erosion(5, day, 5)]
+    defects.append(erosion(2, date(2020, 1, 1), 5))
+    found = payback(spark, {1: 950.0, 2: 1000.0, 3: 999.9, 4: 950.0, 5: 1000.0}, defects)
     advice = [found[number].advice for number in range(1, 7)]
     assert advice == ["repair", "monitor", "monitor", "inspect", "repair_now", "no_data"]
     lost = 0.975 * 24 * 365.25 * 40 * 0.05 / 0.95

@@ -12,7 +12,9 @@ from rotorwear.models.baseline import score_with_line
 from rotorwear.models.boosting import BoostedModel, TrainingSet, TreeSettings, fit_severity_model
 from rotorwear.models.extended import compare_feature_sets
 from rotorwear.models.importance import partial_dependence, rank_importances
+from rotorwear.models.power_baseline import PowerBaseline
 from rotorwear.models.preparation import Preparation
+from rotorwear.operators.preprocessing import learn_categories, one_hot
 from rotorwear.operators.training_rows import train_test_split
 from rotorwear.session import materialize, small_table
 from tests.support import assert_same_rows
@@ -49,6 +51,41 @@ def test_the_model_finds_the_rule(rows, model):
     assert rank_importances(shares)[:2] == [("rain_wind_log", 1), ("wtg_model_id", 2)]
 
 
+@pytest.mark.parametrize("learning_rate", [0.2, 0.9])
+def test_error_reductions_add_up_to_the_fall_in_squared_error(rows, training, learning_rate):
+    fitted = training.fit(TreeSettings(max_depth=2, n_trees=3, learning_rate=learning_rate))
+    fall = (F.var_pop("severity") - diagnostics.mean_squared_error()) * F.count("*")
+    assert sum(fitted.error_reductions().values()) == pytest.approx(fitted.predict(rows).agg(fall).first()[0])
+
+
+def test_a_turbine_model_with_a_hundredth_of_the_rows_gets_its_own_offset(spark):
+    table = [(2.0 + number % 2 + (number < 20), float(number % 2), 0, 0.0, int(number < 20)) for number in range(2000)]
+    fleet = small_table(spark, table, f"severity double, {FEATURES}")
+    scored = fit_severity_model(fleet, TreeSettings(max_depth=2, n_trees=1)).predict(fleet)
+    assert scored.agg(diagnostics.mean_squared_error()).first()[0] == pytest.approx(0)
+
+
+def test_the_power_baseline_learns_a_narrow_wind_sector(spark):
+    in_wake = F.col("wind_dir").between(118, 128)
+    conditions = (
+        spark.range(3600)
+        .select((F.col("id") / 10).alias("wind_dir"))
+        .withColumns({name: F.lit(8.0) for name in ("wind_speed", "turbulence", "tem_out", "elevation_m")})
+        .withColumns({"life_year": F.lit(1), "wtg_model_id": F.lit(1)})
+        .withColumn("power_kw", F.when(in_wake, 600.0).otherwise(1000.0))
+    )
+    baseline = PowerBaseline.fit(conditions, TreeSettings(max_depth=3, n_trees=1))
+    expected = dict(baseline.predict(conditions).groupBy(in_wake).avg("expected_kw").collect())
+    assert expected == pytest.approx({True: 600, False: 1000}, abs=50)
+
+
+def test_any_number_of_categories_can_be_encoded(spark):
+    values = spark.range(12_000)
+    slots = one_hot("id", learn_categories(values, "id"))
+    encoded = values.where("id = 11000").select(F.size(slots), F.array_position(slots, 1))
+    assert encoded.collect() == [(12_000, 11_001)]
+
+
 def test_cells_stand_for_every_row_and_share_the_plain_preparation(rows, training):
     totals = training.cells.agg(F.sum("n_rows"), F.sum(F.col("n_rows") * F.col("severity")))
     assert_same_rows(totals, rows.agg(F.count("*"), F.sum("severity")))
@@ -108,10 +145,13 @@ def test_a_single_site_cannot_be_held_out(rows):
     assert_same_rows(report, [("site", 0, None, None)])
 
 
-def test_the_search_refits_the_better_candidate(rows):
+def test_the_search_refits_only_the_better_candidate(rows, monkeypatch):
+    fits, fit = [], TrainingSet.fit
+    monkeypatch.setattr(TrainingSet, "fit", lambda self, settings: fits.append(settings) or fit(self, settings))
     search = selection.random_search(rows, ["id"], [TreeSettings(max_depth=1, n_trees=1), FEW_TREES])
     assert search.scores[0] < search.scores[1] < 0
     assert (search.best_index, search.model.trees.getNumTrees) == (1, FEW_TREES.n_trees)
+    assert len(fits) == 2 * 3 + 1
 
 
 def test_candidates_are_distinct_repeatable_points_of_the_grid():

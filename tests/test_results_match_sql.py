@@ -13,6 +13,7 @@ from rotorwear.plans import (
     inspections_sql,
     power_sql,
     profiles_sql,
+    repairs_sql,
     severity_sql,
     snapshots_sql,
     telemetry_sql,
@@ -28,6 +29,7 @@ SQL_MODULES = (
     weather_sql,
     power_sql,
     profiles_sql,
+    repairs_sql,
     features_sql,
     severity_sql,
     baseline_sql,

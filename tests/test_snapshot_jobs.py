@@ -84,6 +84,30 @@ def test_inputs_may_be_site_datasets_without_rainfall_and_csv_registers(spark, t
     assert_same_rows(snapshot.select(*FIGURES), [(1, FIRST_VISIT, 3.5, 0.35, 1250 * math.pi, 10)])
 
 
+@pytest.mark.parametrize("hours, rain_wind", [(None, 2750), (15, 3750)])
+def test_exports_may_have_text_ids_fractional_scores_and_a_time_of_day(spark, tmp_path, hours, rain_wind):
+    text_id = {"wtg_id": F.lpad(F.col("wtg_id").cast("string"), 3, "0")}
+    cutoff = F.lit(FIRST_VISIT) if hours is None else F.expr(f"timestamp_ntz'{FIRST_VISIT} {hours}:00:00'")
+    defects = frame(spark, "inspections", DEFECTS[:2]).withColumns({**text_id, "severity": F.col("severity") - 0.25})
+    paths = [f"{tmp_path}/{name}" for name in ("flights", "scada", "assets.csv", "types.csv")]
+    defects.drop("inspect_date").withColumn("Date", cutoff).write.parquet(paths[0])
+    write_site_datasets(frame(spark, "telemetry", READINGS).withColumns(text_id), paths[1])
+    Path(paths[2]).write_text("WTG_ID,OEM_ID,WTG_Model_ID,COD_Date\n001,1,100,2018-01-01\n1,2,7,2001-01-01\n")
+    Path(paths[3]).write_text("WTG_Model_ID,Rotor_Diameter_m\n100,100\n")
+
+    snapshot = snapshots.export_snapshot(spark, *paths, f"{tmp_path}/output")
+    figures = snapshot.select("wtg_id", "inspect_date", "severity", "rain_wind", "turbine_age")
+    assert_same_rows(figures, [("001", FIRST_VISIT, 3.25, rain_wind * math.pi, 10)])
+    assert csv_files(tmp_path / "output" / "fleet")
+
+
+def test_any_number_of_sites_is_reported(spark, tmp_path):
+    misspelt = [{**DEFECTS[0], "site": f"site {number}"} for number in range(12_000)]
+    data_dir = write_tables(tmp_path / "data", telemetry=READINGS, inspections=DEFECTS + misspelt, **REGISTERS)
+    assert snapshots.fleet_snapshot(spark, data_dir, str(tmp_path)).count() == 3
+    assert scan_snapshot_csv(spark, f"{tmp_path}/site_report", snapshots.SITE_REPORT).count() == 12_001
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     write_rows(tmp_path / "inspections.parquet", "inspections", DEFECTS)
     frame(spark, "telemetry", READINGS).drop("rotor_spd").write.parquet(f"{tmp_path}/telemetry.parquet")
@@ -131,7 +155,7 @@ def test_a_restart_keeps_finished_sites_and_replaces_half_written_ones(spark, od
 
 
 def test_any_division_into_increments_ends_in_the_full_snapshot(spark, odd_fleet, tmp_path):
-    data, stored = FleetData(spark, odd_fleet), IncrementalSnapshot(spark, str(tmp_path))
+    data, stored = FleetData(spark, odd_fleet), IncrementalSnapshot(spark, str(tmp_path), buckets=3, compact_every=1)
 
     def part(rows, key, number):
         return rows.where(F.floor(uniform_draw(key, purpose="increment") * 3) == number)

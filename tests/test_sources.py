@@ -15,7 +15,7 @@ from rotorwear.plans import exports, exports_sql, ingest, ingest_sql
 from rotorwear.schemas import INSPECTIONS, TELEMETRY, SchemaError, conform
 from rotorwear.session import small_table
 from rotorwear.sources.fleet import FleetData
-from rotorwear.sources.keyed_table import KeyedTable
+from rotorwear.sources.keyed_table import KeyedTable, by_day
 from rotorwear.sources.registers import parse_register_lines, scan_metadata_csv
 from rotorwear.sources.site_datasets import list_site_datasets, scan_telemetry, write_site_datasets
 from rotorwear.sources.site_folders import site_folder
@@ -170,6 +170,38 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
 
 
+def test_compaction_neither_reads_nor_rewrites_untouched_partitions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"day": "date", "value": "int"}, ["day"], by_day("day"), compact_every=1)
+    old, new = date(1970, 1, 2), date(1970, 1, 3)
+
+    def upsert(version, day):
+        table.upsert(version, small_table(spark, [(day, version)], "day date, value int"))
+
+    upsert(0, old)
+    upsert(1, new)
+    (untouched,) = tmp_path.rglob("part=1/*.parquet")
+    content = untouched.read_bytes()
+    # Deliberately corrupted for the test, so that any read of the file fails.
+    untouched.write_bytes(b"not parquet")
+    upsert(2, new)
+    upsert(3, new)
+    assert_same_rows(table.read(matching=small_table(spark, [(new,)], "day date")), [(new, 3)])
+    assert_same_rows(table.read(first_partition=2), table.last_change())
+    assert list(tmp_path.rglob("part=1/*.parquet")) == [untouched] and len(list(tmp_path.rglob("part=2"))) == 2
+
+    untouched.write_bytes(content)
+    assert_same_rows(table.read(), [(old, 0), (new, 3)])
+
+
+def test_whole_floating_point_scores_and_text_ids_are_accepted(spark):
+    exported = small_table(spark, [("T7", 3.0), ("T8", float("nan"))], "WTG_ID string, Severity double")
+    accepted = conform(exported, INSPECTIONS, "inspections")
+    assert accepted.dtypes == [("wtg_id", "string"), ("severity", "int")]
+    assert_same_rows(accepted, [("T7", 3), ("T8", None)])
+    with pytest.raises(SparkRuntimeException, match="whole numbers"):
+        conform(small_table(spark, [(2.5,)], "Severity double"), INSPECTIONS, "inspections").collect()
+
+
 def test_a_keyed_table_ignores_unfinished_and_repeated_upserts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "int", "value": "string"}, ["key"])
 
@@ -178,7 +210,7 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_upserts(spark, tmp_path):
 
     upsert(0, "first")
     upsert(1, "stopped")
-    next(tmp_path.glob("*1-changes/_SUCCESS")).unlink()
+    next(tmp_path.rglob("*1-changes/_SUCCESS")).unlink()
     assert table.read().first().value == "first"
     upsert(1, "redone")
     upsert(1, "repeated")
