@@ -5,6 +5,7 @@ per document, which ``numpy.frombuffer(value, "<u4")`` views without a copy.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,53 +16,60 @@ from rotorwear.llm.tasks import BATCH_BYTES, map_rows, map_slices
 from rotorwear.llm.text import texts
 from rotorwear.llm.transducer import Decoder, Encoder, Vocabulary
 
+# The characters or ids that a transducer is fed at a time.
 CHUNK_SIZE = 1 << 15
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
     """Every row's ``doc_id``, null or repeated, with its ``n_tokens`` and ``token_ids``.
 
     The ids are those of the ``tokenizers`` library. No special token is added, but one that is spelled out in a
-    text gets its id. A null or empty text has no tokens. Texts are read ``chunk_size`` characters at a time.
+    text gets its id. A null or empty text has no tokens. With ``decode``, the same task also adds the ``text`` that
+    :func:`decode_documents` would make of the ids.
     """
-    encoder = _once_per_task(docs, Encoder, vocabulary)
+    encoder, decoder = _once_per_task(docs, vocabulary, Encoder, Decoder)
 
     def encode(batch: pa.RecordBatch) -> list:
         token_ids = [bytearray() for _ in range(len(batch))]
-        for row, ids in encoder().encode(_chunks(text, chunk_size) for text in batch["text"].to_pylist()):
+        for row, ids in encoder().encode(_chunks(text.as_py()) for text in batch["text"]):
             token_ids[row] += ids
-        return [batch["doc_id"], [len(ids) // 4 for ids in token_ids], token_ids]
+        columns = [batch["doc_id"], [len(ids) // 4 for ids in token_ids], token_ids]
+        return [*columns, [_spelled(decoder(), ids) for ids in token_ids]] if decode else columns
 
-    return map_slices(texts(docs), encode, "doc_id long, n_tokens long, token_ids binary", BATCH_BYTES)
+    fields = "doc_id long, n_tokens long, token_ids binary"
+    return map_slices(texts(docs), encode, f"{fields}, text string" if decode else fields, BATCH_BYTES)
 
 
-def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row's ``doc_id`` and ``token_ids`` with the ``text`` that they spell, special tokens included.
 
     Null ids are none, unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
-    decoder = _once_per_task(encoded, Decoder, vocabulary)
+    (decoder,) = _once_per_task(encoded, vocabulary, Decoder)
 
     def decode(row: dict) -> Iterator[tuple]:
-        ids = np.frombuffer(row["token_ids"] or b"", "<u4")
-        yield row["doc_id"], row["token_ids"], "".join(decoder().decode(_chunks(ids, chunk_size)))
+        yield row["doc_id"], row["token_ids"], _spelled(decoder(), row["token_ids"] or b"")
 
     rows = encoded.select(F.col("doc_id").cast("long"), "token_ids")
     return map_rows(rows, decode, "doc_id long, token_ids binary, text string")
 
 
-def _once_per_task(df: DataFrame, build: Callable, vocabulary: Vocabulary) -> Callable:
-    """Broadcast a vocabulary, whose size does not depend on the data, and build a task's transducer on first use."""
+def _spelled(decoder: Decoder, token_ids: bytes) -> str:
+    return "".join(decoder.decode(_chunks(np.frombuffer(token_ids, "<u4"))))
+
+
+def _once_per_task(df: DataFrame, vocabulary: Vocabulary, *kinds: type) -> list[Callable]:
+    """Broadcast a vocabulary, whose size does not depend on the data, and build a task's transducers on first use."""
     shared = df.sparkSession.sparkContext.broadcast(vars(vocabulary))
-    built = []
+    built = {}
 
-    def transducer():
-        if not built:
-            built.append(build(Vocabulary(**shared.value)))
-        return built[0]
+    def transducer(kind: type):
+        if kind not in built:
+            built[kind] = kind(Vocabulary(**shared.value))
+        return built[kind]
 
-    return transducer
+    return [partial(transducer, kind) for kind in kinds]
 
 
-def _chunks(values: Sequence, size: int) -> Iterator[Sequence]:
-    return (values[at : at + size] for at in range(0, len(values), size))
+def _chunks(values: Sequence) -> Iterator[Sequence]:
+    return (values[at : at + CHUNK_SIZE] for at in range(0, len(values), CHUNK_SIZE))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwear.llm.bpe import decode_documents, encode_documents
+from rotorwear.llm.bpe import encode_documents
 from rotorwear.llm.exact_dedup import mark_exact_copies
 from rotorwear.llm.katz import train_and_score
 from rotorwear.llm.line_dedup import drop_template_lines
@@ -80,10 +80,9 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each text's number of tokens, with digests of their ids and of the text that they decode to."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    return decode_documents(encode_documents(read_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_documents(read_documents(spark, data_dir), standard_vocabulary(tokenizer_dir), decode=True).select(
         "doc_id",
-        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )

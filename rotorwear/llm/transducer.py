@@ -6,6 +6,7 @@ import re
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -265,16 +266,17 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
 
+@cache
 def _piece_patterns() -> list[str]:
     """The piece pattern for texts within the basic plane and for all texts.
 
     The character classes are those of the ``tokenizers`` library, whose version of Unicode need not be Python's.
     """
     codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
-    everything = codes.tobytes().decode("utf-32-le")
+    everything = [part.tobytes().decode("utf-32-le") for part in np.array_split(codes, 64)]
     members = {}
     for name, category in {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}.items():
-        found = normalizers.Replace(Regex(f"[^{category}]+"), "").normalize_str(everything)
+        found = "".join(map(normalizers.Replace(Regex(f"[^{category}]+"), "").normalize_str, everything))
         members[name] = np.frombuffer(found.encode("utf-32-le"), "<u4")
 
     def as_ranges(chosen: np.ndarray) -> str:
