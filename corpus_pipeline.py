@@ -7,7 +7,7 @@ as Parquet to the shared folder and read back, so a lost executor never costs mo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwear.llm.bpe import decode_documents, encode_documents
+from rotorwear.llm.bpe import encode_documents
 from rotorwear.llm.exact_dedup import drop_exact_copies
 from rotorwear.llm.mixing import apply_mix
 from rotorwear.llm.near_dedup import drop_near_copies
@@ -37,13 +37,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, their number, and the digest of their decoded text, against which to verify them."""
-    vocabulary = standard_vocabulary()
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids",
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    encoded = encode_documents(docs, standard_vocabulary(), decode=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [
