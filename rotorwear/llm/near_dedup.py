@@ -51,8 +51,8 @@ def mark_near_copies(
         to_first = _confirmed(_plausible(members, distinct, minhash), candidates, minhash)
         components = connected_components(twinned.select("doc_id", "other").unionByName(to_first), scratch)
 
-        cells = _cells(members, components, block_documents, scratch)
-        open_pairs = scratch.store(_plausible_in_cells(cells.join(distinct, "doc_id"), minhash))
+        cells = _cells(scratch.store(_with_components(members, components)), distinct, block_documents)
+        open_pairs = scratch.store(_plausible_in_cells(cells, minhash))
         bridges = scratch.store(_confirmed_in_cells(open_pairs.join(shuffled(candidates), "doc_id"), minhash))
         if not bridges.isEmpty():
             components = connected_components(components.unionByName(bridges), scratch)
@@ -122,17 +122,17 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> Dat
     return map_slices(_both_sides(pairs, candidates, "text"), confirm, "doc_id long, other long")
 
 
-def _cells(members: DataFrame, components: DataFrame, block_documents: int, scratch: Scratch) -> DataFrame:
-    """Deal the members of buckets that span several components to cells, each a pair of the bucket's blocks.
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    places = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places")
+    labelled = members.drop("other").join(components, "doc_id", "left")
+    return labelled.select("bucket", "band", "doc_id", F.coalesce("other", "doc_id").alias("component"), places)
+
+
+def _cells(labelled: DataFrame, distinct: DataFrame, block_documents: int) -> DataFrame:
+    """Deal the signatures in buckets that span several components to cells, each a pair of the bucket's blocks.
 
     A bucket's largest component has blocks of its own, which come last and are never paired with each other.
     """
-    places = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places")
-    labelled = scratch.store(
-        members.drop("other")
-        .join(components, "doc_id", "left")
-        .select("bucket", "band", "doc_id", F.coalesce("other", "doc_id").alias("component"), places)
-    )
 
     def blocks_for(n_places: Column) -> Column:
         return F.ceil(n_places / block_documents)
@@ -150,7 +150,8 @@ def _cells(members: DataFrame, components: DataFrame, block_documents: int, scra
     partner_blocks = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
         labelled.join(layouts.where(outer > 0), "bucket")
-        .select("bucket", "band", "doc_id", "component", block.alias("block"), F.explode(partner_blocks).alias("mate"))
+        .join(distinct, "doc_id")
+        .select("*", block.alias("block"), F.explode(partner_blocks).alias("mate"))
         .withColumns({"first_block": F.least("block", "mate"), "second_block": F.greatest("block", "mate")})
     )
 
