@@ -72,9 +72,9 @@ class _RepeatSearch:
         """Ranges of such positions, from ``start`` up to ``end``, in the ``text`` of the rows that ``keys`` name."""
         fragments = self._shared_fragments(rows, keys, anchor_bytes)
         distinct = self._store(fragments.groupBy("anchor", "digest", "text").agg(F.count("*").alias("copies")))
-        found = self._store(self._starts_in_fragments(distinct, anchor_bytes))
-        in_row = {name: F.col("offset") + F.col(name) for name in ("start", "end")}
-        return fragments.join(found, "digest").withColumns(in_row).select(*keys, "start", "end")
+        found = self._store(merged_spans(self._starts_in_fragments(distinct, anchor_bytes), ["digest"]))
+        spans = fragments.join(shuffled(found), "digest").select(*keys, "offset", F.inline(span_list()))
+        return spans.select(*keys, *((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")))
 
     def _shared_fragments(self, rows: DataFrame, keys: Sequence[str], anchor_bytes: int) -> DataFrame:
         """Cut out the fragments whose anchor occurs more than once."""
@@ -108,9 +108,10 @@ class _RepeatSearch:
             buckets = unsorted.where("not hot").select(bucket.alias("bucket"), "digest", "text")
             found = found.unionByName(_sorted_repeats(buckets, self._length))
         if True in sizes:
-            # A phrase with too many different surroundings for one task: longer anchors tell them apart.
+            # A phrase with too many different surroundings for one task. Longer anchors tell them apart, and
+            # leave each fragment an eighth as much of them.
             crowded = unsorted.where("hot").select(F.col("digest").alias("parent"), "text")
-            deeper = self.starts(crowded, ["parent"], min(2 * anchor_bytes + 1, self._length))
+            deeper = self.starts(crowded, ["parent"], self._length - (self._length - anchor_bytes) // 8)
             found = found.unionByName(deeper.withColumnRenamed("parent", "digest"))
         return found
 
