@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwear.llm.hashing import Words, minimizers, ranges, runs, split_words, window_hashes, word_hashes
-from rotorwear.llm.stages import Scratch, store, summarize
+from rotorwear.llm.stages import Scratch, shuffled, store, summarize
 from rotorwear.llm.tasks import map_slices
 from rotorwear.llm.text import TEXT_KEY, keyed_texts, merged_spans, span_list, span_total, with_spans
 
@@ -41,12 +41,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_probe: int
     with Scratch(docs.sparkSession) as scratch:
         stretches = rows.where(F.col("doc_id").isNotNull()).withColumn("offset", F.lit(0))
         for length in lengths:
-            probes = scratch.store(_probes(stretches, window, lengths, length))
-            survivors = scratch.store(merged_spans(_in_several_documents(probes), _STRETCH_KEY))
-            stretches = scratch.store(_narrow(stretches.join(survivors, _STRETCH_KEY), window))
+            with Scratch(docs.sparkSession) as level:
+                probes = level.store(_probes(stretches, window, lengths, length))
+                survivors = level.store(merged_spans(_in_several_documents(probes), _STRETCH_KEY))
+                stretches = scratch.store(_narrow(stretches.join(shuffled(survivors), _STRETCH_KEY), window))
             if stretches.isEmpty():
                 break
-        removed = store(merged_spans(_seen_before(stretches, window), TEXT_KEY), "repeated-passages")
+        removed = store(merged_spans(_seen_before(stretches, window, scratch), TEXT_KEY), "repeated-passages")
 
     fields = "doc_id long, starts array<int>, ends array<int>, n_words long, text string"
     cut = map_slices(with_spans(rows, removed), _cut_spans, fields)
@@ -90,7 +91,7 @@ def _narrow(stretches: DataFrame, window: int) -> DataFrame:
     return map_slices(stretches, narrow, f"{_STRETCH_FIELDS}, text binary")
 
 
-def _seen_before(stretches: DataFrame, window: int) -> DataFrame:
+def _seen_before(stretches: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """The words, from ``start`` up to ``end``, of each full window that a smaller ``doc_id`` has too."""
 
     def fingerprint(batch: pa.RecordBatch) -> list:
@@ -101,12 +102,10 @@ def _seen_before(stretches: DataFrame, window: int) -> DataFrame:
         return [*batch.select(TEXT_KEY).take(row).columns, start, *halves]
 
     windows = map_slices(stretches, fingerprint, "doc_id long, variant int, start int, high long, low long")
-    owners = summarize(windows, ["high", "low"], F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_holder"))
-    return (
-        windows.join(owners.where("owner < last_holder"), ["high", "low"])
-        .where("doc_id > owner")
-        .withColumn("end", F.col("start") + window)
-    )
+    holders = windows.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    owners = scratch.store(holders.where("owner < last").drop("last"))
+    copies = windows.join(shuffled(owners), ["high", "low"]).where("doc_id > owner")
+    return copies.withColumn("end", F.col("start") + window)
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
