@@ -10,6 +10,7 @@ from rotorwear.functions.values import all_present
 from rotorwear.operators.defects import LABEL_KEYS
 from rotorwear.operators.frames import nulls_for_nan
 from rotorwear.operators.preprocessing import fill_gaps, learn_medians
+from rotorwear.operators.quantiles import column_quantiles
 from rotorwear.schemas import require_columns
 
 WEAR_TOTALS = ("turbulence_turbine", "rain_wind")
@@ -52,6 +53,16 @@ def clean_snapshot(
     return rows.where(is_complete(required or rows.columns) & is_plausible(limit))
 
 
+def without_gauge_faults(rows: DataFrame) -> DataFrame:
+    """Drop the cleaned rows whose rain impact is out of all proportion to their turbulence, by Tukey's fence.
+
+    Both totals grow with every reading, so a turbine with much more of the first has had error values for rain.
+    """
+    excess = F.col("rain_wind_log") - F.col("turbulence_turbine_log")
+    lower, upper = column_quantiles(rows.select(excess.alias("excess")), ["excess"], [0.25, 0.75]).get("excess", (0, 0))
+    return rows.where(excess <= upper + 1.5 * (upper - lower))
+
+
 def training_table(snapshot: DataFrame) -> DataFrame:
     """:func:`clean_snapshot`, with missing ages first set to the median of all rows."""
     aged = fill_median(require_columns(snapshot, MODEL_COLUMNS, "the snapshot"))

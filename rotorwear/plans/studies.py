@@ -12,7 +12,7 @@ from rotorwear.models.boosting import TrainingSet, fit_severity_model
 from rotorwear.models.power_baseline import PowerBaseline, operating_conditions
 from rotorwear.operators.defect_summaries import severity_history
 from rotorwear.operators.snapshots import visit_snapshot
-from rotorwear.operators.training_rows import clean_snapshot, row_keys, train_test_split
+from rotorwear.operators.training_rows import clean_snapshot, row_keys, train_test_split, without_gauge_faults
 from rotorwear.session import materialize
 from rotorwear.sources.fleet import FleetData
 from rotorwear.sources.stores import Store, output_store
@@ -93,8 +93,12 @@ def permutation_importance(spark: SparkSession, data_dir: str, seed: int = DEFAU
 
 
 def severity_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how predicted severity responds to rain impact, age and turbulence, one at a time."""
-    training = TrainingSet.build(_clean_archive(spark, data_dir))
+    """Show how predicted severity responds to rain impact, age and turbulence, one at a time.
+
+    Rows with a faulty rain gauge are left out. Trees recognise them by much rain impact with little turbulence,
+    which is just what raising rain impact alone looks like, and the curve would bend down at its upper end.
+    """
+    training = TrainingSet.build(without_gauge_faults(_clean_archive(spark, data_dir)))
     return importance.partial_dependence(training.fit(), training)
 
 
