@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rotorwear.functions.values import all_present
-from rotorwear.operators.frames import cast_columns, long_form, nulls_for_nan, select_by_type
-from rotorwear.operators.quantiles import exact_quantiles
+from rotorwear.operators.frames import long_form, nulls_for_nan, select_by_type
+from rotorwear.operators.quantiles import exact_summary
 from rotorwear.operators.readings import attributable
-from rotorwear.session import materialize
+from rotorwear.session import materialize, small_table
 
 MAX_HISTOGRAM_BINS = 50
 
@@ -31,8 +31,11 @@ def summarize_columns(
     return df.groupBy(*by).agg(rows.alias("_rows")).select(*by, F.inline("_rows"))
 
 
-def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return nulls_for_nan(cast_columns(df.select(*columns), dict.fromkeys(columns, "double")))
+def _column_summaries(df: DataFrame, columns: Sequence[str], name: str, probabilities: Sequence[float]) -> DataFrame:
+    """The :func:`exact_summary` of every column. One without values has the count 0 and nothing else."""
+    summaries = exact_summary(long_form(df, columns, name), [name], "value", probabilities)
+    names = small_table(df.sparkSession, zip(columns), f"{name} string")
+    return names.join(summaries, name, "left").fillna({"n": 0})
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -56,20 +59,14 @@ def preview(df: DataFrame, order_by: Sequence[Column], n: int = 5) -> DataFrame:
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Give the count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     columns = select_by_type(df, NumericType).columns
-    figures = {
-        name: [
-            F.count(name).alias("n_values"),
-            F.avg(name).alias("mean_value"),
-            F.stddev_samp(name).alias("std_value"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        ]
-        for name in columns
-    }
-    moments = summarize_columns(_as_doubles(df, columns), figures, "column_name")
-    quartiles = exact_quantiles(long_form(df, columns), ["column_name"], "value", [0.25, 0.5, 0.75])
-    return moments.join(quartiles, "column_name", "left").select(
-        "column_name", "n_values", "mean_value", "std_value", "min_value", *quartile_columns(), "max_value"
+    return _column_summaries(df, columns, "column_name", [0.25, 0.5, 0.75]).select(
+        "column_name",
+        F.col("n").alias("n_values"),
+        F.col("mean").alias("mean_value"),
+        F.col("std").alias("std_value"),
+        F.col("low").alias("min_value"),
+        *quartile_columns(),
+        F.col("high").alias("max_value"),
     )
 
 
@@ -80,10 +77,8 @@ def quartile_columns() -> list[Column]:
 
 def center_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each ``feature`` its number of values, its mean and its exact median."""
-    figures = {name: [F.count(name).alias("n_rows"), F.avg(name).alias("mean")] for name in columns}
-    means = summarize_columns(_as_doubles(df, columns), figures, "feature")
-    medians = exact_quantiles(long_form(df, columns, "feature"), ["feature"], "value", [0.5])
-    return means.join(medians.select("feature", F.col("quantiles")[0].alias("median")), "feature", "left")
+    summaries = _column_summaries(df, columns, "feature", [0.5])
+    return summaries.select("feature", F.col("n").alias("n_rows"), "mean", F.col("quantiles")[0].alias("median"))
 
 
 def _extents(values: DataFrame) -> DataFrame:
@@ -106,10 +101,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int | None = None) ->
     values = long_form(df, columns, "feature").where(all_present("value"))
     low, high, n, n_bins = F.col("low"), F.col("high"), F.col("n"), F.col("n_bins")
     if bins is None:
-        quartiles = exact_quantiles(values, ["feature"], "value", [0.25, 0.75])
         ideal_width = 2 * (F.col("quantiles")[1] - F.col("quantiles")[0]) / F.cbrt(n)
         wanted = F.when(ideal_width > 0, F.ceil((high - low) / ideal_width)).otherwise(F.floor(F.sqrt(n)))
-        axes = _extents(values).join(quartiles, "feature")
+        axes = exact_summary(values, ["feature"], "value", [0.25, 0.75]).where(low < high)
         axes = axes.withColumn("n_bins", F.least(wanted, F.lit(MAX_HISTOGRAM_BINS)).cast("int"))
     else:
         axes = _extents(values).withColumn("n_bins", F.lit(bins))

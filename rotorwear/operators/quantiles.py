@@ -35,16 +35,59 @@ def exact_quantiles(
     how often each row's value occurs. ``df`` is read twice, and once more for each time that a range
     of over ``task_limit`` values has to be divided again, so it must give the same values every time.
     """
+    values = _ranged_values(df, keys, value, frequency)
+    return _select_ranks(values, _count_spans(values, [*keys, "_range"]), keys, probabilities, task_limit)
+
+
+def exact_summary(df: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
+    """:func:`exact_quantiles` with each group's ``n``, ``mean``, sample deviation ``std``, ``low`` and ``high``.
+
+    They take no further pass over ``df``: the first one also gives each range its sum and variance, and the squared
+    deviations within the ranges and between them add up to the group's. ``std`` is null for a single value.
+    """
+    values = _ranged_values(df, keys, value)
+    spread = F.sum("_value").alias("_sum"), F.var_pop("_value").alias("_variance")
+    ranges = materialize(_count_spans(values, [*keys, "_range"], *spread))
+
+    group, size, n = Window.partitionBy(*keys), F.col("_size"), F.sum("_size")
+    offset = F.col("_sum") / size - F.sum("_sum").over(group) / n.over(group)
+    moments = (
+        ranges.withColumn("_squares", size * (F.col("_variance") + offset * offset))
+        .groupBy(*keys)
+        .agg(
+            n.alias("n"),
+            (F.sum("_sum") / n).alias("mean"),
+            F.sqrt(F.try_divide(F.sum("_squares"), n - 1)).alias("std"),
+            F.min("_low").alias("low"),
+            F.max("_high").alias("high"),
+        )
+    )
+    return join_null_safe(moments, _select_ranks(values, ranges, keys, probabilities, TASK_ROW_LIMIT), keys)
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list[float]]:
+    """Exact quantiles of several columns in the same passes. A column without values has no entry."""
+    found = exact_quantiles(long_form(df, columns), ["column_name"], "value", probabilities)
+    return {row.column_name: row.quantiles for row in found.collect()}
+
+
+def _ranged_values(df: DataFrame, keys: Sequence[str], value: str, frequency: str | None = None) -> DataFrame:
     values = df.select(
         *keys,
         nan_to_null(F.col(value).cast("double")).alias("_value"),
         (F.col(frequency) if frequency else F.lit(1)).alias("_frequency"),
     )
-    values = values.where(F.col("_value").isNotNull()).withColumn("_range", _range_of(F.col("_value")))
+    return values.where(F.col("_value").isNotNull()).withColumn("_range", _range_of(F.col("_value")))
+
+
+def _select_ranks(
+    values: DataFrame, ranges: DataFrame, keys: Sequence[str], probabilities: Sequence[float], task_limit: int
+) -> DataFrame:
+    """Narrow the counted ``ranges`` down to the values on either side of each quantile, and interpolate."""
     positions = F.transform(constant_array(probabilities), lambda p: p * (F.col("_total") - 1))
 
     in_order = Window.partitionBy(*keys).orderBy("_range")
-    spans = _count_spans(values, [*keys, "_range"]).withColumns(
+    spans = ranges.withColumns(
         {
             "_below": F.sum("_size").over(in_order) - F.col("_size"),
             "_total": F.sum("_size").over(Window.partitionBy(*keys)),
@@ -62,22 +105,16 @@ def exact_quantiles(
     return ladder.select(*keys, F.transform(positions, _interpolate).alias("quantiles"))
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list[float]]:
-    """Exact quantiles of several columns in the same passes. A column without values has no entry."""
-    found = exact_quantiles(long_form(df, columns), ["column_name"], "value", probabilities)
-    return {row.column_name: row.quantiles for row in found.collect()}
-
-
 def _range_of(value: Column) -> Column:
     """Number ranges on a logarithmic scale, in the order of their values, so that outliers do no harm."""
     magnitude = F.floor((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * _RANGES_PER_LOG_UNIT)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
-def _count_spans(values: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+def _count_spans(values: DataFrame, keys: Sequence[str | Column], *further: Column) -> DataFrame:
     """A span is a run of a group's sorted values: ``_size`` of them, from ``_low`` to ``_high``."""
     return values.groupBy(*keys).agg(
-        F.sum("_frequency").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.sum("_frequency").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high"), *further
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rotorwear.models.importance import with_shuffled_values
 from rotorwear.operators.preprocessing import ordinal_encode
-from rotorwear.operators.quantiles import column_quantiles, exact_quantiles
+from rotorwear.operators.profiling import describe_numeric
+from rotorwear.operators.quantiles import column_quantiles, exact_quantiles, exact_summary
 from rotorwear.operators.ranking import number_in_time, number_rows
 from rotorwear.session import small_table
 from tests.support import assert_same_rows
@@ -51,6 +52,36 @@ def test_crowded_ranges_are_divided_until_they_fit_a_task(spark, many_tasks):
     assert_quantiles_match_numpy(spark, groups, task_limit=16)
 
 
+def test_moments_pooled_from_the_ranges_match_numpy(spark, many_tasks):
+    draw = random.Random(3)
+    groups = {
+        None: [draw.gauss(0, 50) for _ in range(900)],
+        "far from zero": [draw.gauss(1e9, 1e5) for _ in range(900)],
+        "one outlier": [0.0] * 300 + [1e12],
+        "constant": [0.1] * 77,
+    }
+    rows = [(key, value) for key, values in groups.items() for value in (*values, None, float("nan"))]
+    found = exact_summary(small_table(spark, rows, "key string, value double"), ["key"], "value", [0.5]).collect()
+    assert {row.key for row in found} == groups.keys()
+    for key, *moments, (median,) in found:
+        values = groups[key]
+        expected = [len(values), np.mean(values), np.std(values, ddof=1), min(values), max(values), np.median(values)]
+        assert [*moments, median] == pytest.approx(expected, rel=1e-10, abs=1e-15)
+
+
+def test_a_description_reads_its_table_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    table = small_table(spark, [(4, None)], "once int, never double")
+    described = describe_numeric(table.mapInArrow(counted, table.schema)).collect()
+    assert sorted(described) == [("never", 0, *[None] * 7), ("once", 1, 4.0, None, *[4.0] * 5)]
+    assert reads.value == 2
+
+
 def test_frequencies_stand_for_repeated_rows(spark):
     counted = small_table(spark, [(1.0, 3), (2.0, 1), (10.0, 4)], "value double, n bigint")
     (found,) = exact_quantiles(counted, [], "value", PROBABILITIES, frequency="n").first()
