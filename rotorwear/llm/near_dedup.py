@@ -48,7 +48,8 @@ def mark_near_copies(
         involved = members.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
         candidates = scratch.store(rows.join(shuffled(involved), "doc_id", "left_semi").distinct())
 
-        to_first = _confirmed(_plausible(members, distinct, minhash), candidates, minhash)
+        pairs = scratch.store(_pairs_in_blocks(members, block_documents))
+        to_first = _confirmed(scratch.store(_plausible(pairs, distinct, minhash)), candidates, minhash)
         components = connected_components(twinned.select("doc_id", "other").unionByName(to_first), scratch)
 
         cells = _cells(scratch.store(_with_components(members, components)), distinct, block_documents)
@@ -94,24 +95,35 @@ def _bucket_members(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     return placed.join(firsts.where("other < last").drop("last"), "bucket").where("doc_id > other")
 
 
+def _pairs_in_blocks(members: DataFrame, block_documents: int) -> DataFrame:
+    """Each pair of ``doc_id`` and ``other`` once, with a ``block`` that splits the pairs of a much-copied ``other``."""
+    pairs = members.select("doc_id", "other").distinct()
+    sizes = summarize(pairs, ["other"], F.ceil(F.count("*") / block_documents).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
+    return pairs.join(sizes, "other").select("doc_id", "other", block.alias("block"))
+
+
 def _both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Look up ``column`` for ``doc_id``, and as ``other_<column>`` for ``other``."""
-    theirs = table.select(F.col("doc_id").alias("other"), F.col(column).alias(f"other_{column}"))
-    return pairs.join(table.select("doc_id", column), "doc_id").join(theirs, "other")
+    """Look up ``column`` for ``doc_id``, and as ``other_<column>`` for ``other``, whose value goes once to each block.
+
+    Near copies compress so well that the size of their files says nothing, so ``table`` is never broadcast.
+    """
+    ours = table.select("doc_id", column)
+    theirs = pairs.select("other", "block").distinct().join(shuffled(ours.toDF("other", f"other_{column}")), "other")
+    return pairs.join(shuffled(ours), "doc_id").join(shuffled(theirs), ["other", "block"])
 
 
-def _plausible(members: DataFrame, distinct: DataFrame, minhash: MinHash) -> DataFrame:
+def _plausible(pairs: DataFrame, distinct: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs of a member and its bucket's first document that the sequential test lets through."""
     least_matches = minhash.least_matches()
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = _signature_matrix(batch["signature"].to_pylist() + batch["other_signature"].to_pylist(), minhash)
-            pairs = minhash.survivors(both, np.arange(len(both)).reshape(2, -1).T, least_matches)
-            yield batch.select(["doc_id", "other"]).take(pairs[:, 0])
+            passed = minhash.survivors(both, np.arange(len(both)).reshape(2, -1).T, least_matches)
+            yield batch.select(["doc_id", "other", "block"]).take(passed[:, 0])
 
-    pairs = _both_sides(members.select("doc_id", "other").distinct(), distinct, "signature")
-    return pairs.mapInArrow(prune, "doc_id long, other long")
+    return _both_sides(pairs, distinct, "signature").mapInArrow(prune, "doc_id long, other long, block long")
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
