@@ -2,12 +2,16 @@
 
 No bucket is ever expanded into all its pairs. Texts with equal shingle sets are represented by one of them. Every
 member of a bucket is then tested against the bucket's first document, which connects most groups outright. Only
-where a bucket still spans several components are its members compared across those, in blocks of bounded size
-that report no more links than it takes to connect them. So no candidate is dropped, however large a bucket is.
+where a bucket still spans several components are its members compared across those, in cells that report no more
+links than it takes to connect them. Both steps deal a large bucket to blocks of bounded size, so no candidate is
+dropped and no task grows with a bucket.
+
+Near copies compress so well that the size of their files says nothing. Texts and signatures are never broadcast.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ BLOCK_DOCUMENTS = 256
 
 # A document takes one more place in a block for so many shingles, which bounds a block's text as well.
 _SHINGLES_PER_PLACE = 4096
+_STAR = ["other", "block"]
 _CELL = ["bucket", "first_block", "second_block"]
 
 
@@ -48,7 +53,9 @@ def mark_near_copies(
         involved = members.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
         candidates = scratch.store(rows.join(shuffled(involved), "doc_id", "left_semi").distinct())
 
-        to_first = _confirmed(_plausible(members, distinct, minhash), candidates, minhash)
+        stars = _stars(members, block_documents).join(shuffled(distinct), "doc_id")
+        open_stars = _plausible_in_stars(stars, minhash)
+        to_first = _confirmed_in_stars(open_stars.join(shuffled(candidates), "doc_id"), minhash)
         components = connected_components(twinned.select("doc_id", "other").unionByName(to_first), scratch)
 
         cells = _cells(scratch.store(_with_components(members, components)), distinct, block_documents)
@@ -83,43 +90,56 @@ def _signature_matrix(signatures: list[bytes], minhash: MinHash) -> np.ndarray:
 
 
 def _bucket_members(distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each document in each ``bucket`` whose first document, ``other``, it is not."""
+    """Each document in each ``bucket`` whose first document, ``other``, it is not, with the bucket's ``size``."""
     width = 4 * minhash.band_rows
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(minhash.n_bands - 1)),
         lambda band: F.xxhash64(band, F.substring("signature", band * width + 1, F.lit(width))),
     )
     placed = distinct.select("doc_id", "n_shingles", F.posexplode(bands).alias("band", "bucket"))
-    firsts = summarize(placed, ["bucket"], F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))
-    return placed.join(firsts.where("other < last").drop("last"), "bucket").where("doc_id > other")
+    firsts = summarize(placed, ["bucket"], F.min("doc_id").alias("other"), F.count("*").alias("size"))
+    return placed.join(firsts.where("size > 1"), "bucket").where("doc_id > other")
+
 
+def _stars(members: DataFrame, block_documents: int) -> DataFrame:
+    """Deal the members to stars: a ``block`` of those that share the first document ``other``, and ``other`` itself.
 
-def _both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Look up ``column`` for ``doc_id``, and as ``other_<column>`` for ``other``."""
-    theirs = table.select(F.col("doc_id").alias("other"), F.col(column).alias(f"other_{column}"))
-    return pairs.join(table.select("doc_id", column), "doc_id").join(theirs, "other")
+    A much-copied document thus travels once per block rather than once per copy. It has its star's smallest id.
+    """
+    pairs = members.groupBy("doc_id", "other").agg(F.ceil(F.max("size") / block_documents).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).alias("block")
+    return pairs.select("other", block, F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
 
 
-def _plausible(members: DataFrame, distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs of a member and its bucket's first document that the sequential test lets through."""
+def _plausible_in_stars(stars: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of each star that are in a pair with ``other`` which the sequential test lets through."""
     least_matches = minhash.least_matches()
 
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = _signature_matrix(batch["signature"].to_pylist() + batch["other_signature"].to_pylist(), minhash)
-            pairs = minhash.survivors(both, np.arange(len(both)).reshape(2, -1).T, least_matches)
-            yield batch.select(["doc_id", "other"]).take(pairs[:, 0])
+    def prune(group: Iterator[dict]) -> Iterator[tuple]:
+        rows = list(group)
+        other, block = (rows[0][name] for name in _STAR)
+        ids = np.array([row["doc_id"] for row in rows])
+        signatures = _signature_matrix([row["signature"] for row in rows], minhash)
+        pairs = np.array(list(product(np.flatnonzero(ids == other), np.flatnonzero(ids != other))))
+        for doc_id in np.unique(ids[minhash.survivors(signatures, pairs, least_matches)]):
+            yield other, block, doc_id
+
+    return map_groups(stars.select(*_STAR, "doc_id", "signature"), _STAR, prune, "other long, block long, doc_id long")
 
-    pairs = _both_sides(members.select("doc_id", "other").distinct(), distinct, "signature")
-    return pairs.mapInArrow(prune, "doc_id long, other long")
 
+def _confirmed_in_stars(stars: DataFrame, minhash: MinHash) -> DataFrame:
+    """The links to ``other`` that full sets confirm. Its set is built once, and the star's texts stream past it."""
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    def confirm(batch: pa.RecordBatch) -> list:
-        sets = minhash.shingle_sets(batch["text"]), minhash.shingle_sets(batch["other_text"])
-        return batch.select(["doc_id", "other"]).filter(list(map(minhash.are_similar, *sets))).columns
+    def confirm(group: Iterator[dict]) -> Iterator[tuple]:
+        central_sets = []
+        for row in group:
+            (shingles,) = minhash.shingle_sets(pa.array([row["text"]]))
+            if row["doc_id"] == row["other"]:
+                central_sets.append(shingles)
+            elif any(minhash.are_similar(shingles, central) for central in central_sets):
+                yield row["doc_id"], row["other"]
 
-    return map_slices(_both_sides(pairs, candidates, "text"), confirm, "doc_id long, other long")
+    return map_groups(stars, _STAR, confirm, "doc_id long, other long", order=["doc_id"])
 
 
 def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -150,7 +170,7 @@ def _cells(labelled: DataFrame, distinct: DataFrame, block_documents: int) -> Da
     partner_blocks = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
         labelled.join(layouts.where(outer > 0), "bucket")
-        .join(distinct, "doc_id")
+        .join(shuffled(distinct), "doc_id")
         .select("*", block.alias("block"), F.explode(partner_blocks).alias("mate"))
         .withColumns({"first_block": F.least("block", "mate"), "second_block": F.greatest("block", "mate")})
     )

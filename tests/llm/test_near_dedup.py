@@ -51,6 +51,14 @@ def test_groups_match_brute_force_however_buckets_are_divided(spark, block_docum
     assert Counter(map(tuple, marked.collect())) == Counter(by_brute_force(rows, 85))
 
 
+def test_a_much_copied_document_reaches_every_block_with_each_of_its_texts(spark):
+    versions = [prose(1, 150), prose(2, 150)]
+    rows = [(0, text) for text in versions]
+    rows += [(n, edited(versions[n % 2], [n % 150], mark=n)) for n in range(1, 300)]
+    marked = mark_near_copies(documents(spark, rows), block_documents=8)
+    assert Counter(row.component_id for row in marked.collect()) == {0: len(rows)}
+
+
 def test_dropping_keeps_one_document_of_each_group_with_all_its_columns(spark):
     docs = documents(spark, [(2, prose(1, 99)), (1, edited(prose(1, 99), [50])), (3, prose(2, 99)), (4, None)])
     assert sorted(drop_near_copies(docs).collect()) == sorted(docs.where("doc_id != 2").collect())
