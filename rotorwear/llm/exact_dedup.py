@@ -3,9 +3,10 @@
 Texts are equal if they are identical once all white space is deleted. Of equal texts, the one with the most
 code points stays, and among those the one with the smallest ``doc_id``; a null ``doc_id`` comes last.
 
-Misra-Gries summaries propose the digests that hold more than ``1 / (counters + 1)`` of the rows. Their true sizes
-and winners are then computed and broadcast, so that their copies are settled where they are read. The other
-digests, none of which can be that frequent, are shuffled. Everything here runs in the JVM.
+Misra-Gries counters, kept in the tasks that read the digests, propose those that hold more than
+``1 / (counters + 1)`` of the rows. Their true sizes and winners are then computed and broadcast, so that their
+copies are settled where they are read. Only the other digests, none of which can be that frequent, are shuffled.
+Everything here runs in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ COUNTERS = 1024
 
 # The number of summaries left after each round of merging.
 _MERGE_ROUNDS = (4096, 64, 1)
+# With so many working counters for each reported one, all decrements add up to under half of the allowed error.
+_WORKING_COUNTERS = 6
 
 
 def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -52,7 +55,8 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def frequent_winners(rows: DataFrame, counters: int) -> DataFrame:
     """The exact ``group_size`` and ``winner`` of at most ``counters`` digests, among them all frequent ones."""
-    proposed = misra_gries(rows, "digest", counters).select("digest")
+    spelled = rows.select(F.base64("digest").alias("digest"))
+    proposed = misra_gries(spelled, "digest", counters).select(F.unbase64("digest").alias("digest"))
     verified = (
         rows.join(F.broadcast(proposed), "digest", "left_semi")
         .groupBy("digest")
@@ -64,25 +68,23 @@ def frequent_winners(rows: DataFrame, counters: int) -> DataFrame:
 def misra_gries(rows: DataFrame, key: str, counters: int) -> DataFrame:
     """At most ``counters`` keys with a ``weight`` that falls short of their count by at most ``n / (counters + 1)``.
 
-    Every key more frequent than that is among them. Each input split is summarised on its own, and the summaries
-    are merged in a tree: add up the weights, subtract the largest one that finds no counter, keep what is left.
+    Every key more frequent than that is among them. Keys are numbers or strings.
+
+    Spark's ``approx_top_k`` aggregates are mergeable Misra-Gries summaries (Anderson et al., 2017): when a key finds
+    no free counter, all counters are decremented and those that reach zero are freed. Each task summarises its own
+    rows, so only summaries of a fixed size are shuffled, and these are merged in a tree. They report a counter with
+    its decrements added back. One last decrement, by the whole allowed error, leaves at most ``counters`` of them.
     """
-    summaries = rows.select(F.spark_partition_id().alias("summary"), key, F.lit(1).alias("weight"))
-    summaries = _reduce_to_counters(summaries, key, counters)
-    for remaining in _MERGE_ROUNDS:
-        summaries = _reduce_to_counters(summaries.withColumn("summary", F.col("summary") % remaining), key, counters)
-    return summaries.drop("summary")
-
-
-def _reduce_to_counters(summaries: DataFrame, key: str, counters: int) -> DataFrame:
-    summed = summaries.repartition("summary").groupBy("summary", key).agg(F.sum("weight").alias("weight"))
-    heaviest_first = (
-        Window.partitionBy("summary")
-        .orderBy(F.desc("weight"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    decrement = F.coalesce(F.nth_value("weight", counters + 1).over(heaviest_first), F.lit(0))
-    return summed.withColumn("weight", F.col("weight") - decrement).where("weight > 0")
+    working = F.lit(_WORKING_COUNTERS * (counters + 1))
+    summaries = rows.select(F.spark_partition_id().alias("branch"), F.col(key).alias("summary"), F.lit(1).alias("n"))
+    for level, remaining in enumerate(_MERGE_ROUNDS):
+        merge = "approx_top_k_combine" if level else "approx_top_k_accumulate"
+        summaries = summaries.groupBy((F.col("branch") % remaining).alias("branch")).agg(
+            F.call_function(merge, F.col("summary"), working).alias("summary"), F.sum("n").alias("n")
+        )
+    counted = summaries.select("n", F.inline(F.call_function("approx_top_k_estimate", "summary", F.lit(counters))))
+    weight = F.col("count") - F.floor(F.col("n") / (counters + 1))
+    return counted.select(F.col("item").alias(key), weight.alias("weight")).where("weight > 0")
 
 
 def _digest_and_standing() -> list[Column]:

@@ -54,3 +54,13 @@ def test_the_summary_is_bounded_and_holds_every_frequent_key(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert mark_exact_copies(documents(spark, [])).isEmpty() and drop_exact_copies(documents(spark, [])).isEmpty()
+
+
+def test_a_key_just_over_the_bound_outlasts_a_flood_of_unique_ones(spark):
+    n_rows, counters = 40_000, 9
+    allowed_error = n_rows // (counters + 1)
+    # The frequent key comes first, so every later decrement hits it.
+    keys = spark.range(n_rows, numPartitions=5).selectExpr(f"if(id <= {allowed_error}, -1, id) AS key")
+    ((key, weight),) = misra_gries(keys, "key", counters).collect()
+    assert key == -1
+    assert 0 < weight <= allowed_error + 1
