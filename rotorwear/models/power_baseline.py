@@ -17,7 +17,7 @@ from rotorwear.models.boosting import BoostedModel, TrainingSet, TreeSettings
 from rotorwear.models.preparation import ModelInputs
 from rotorwear.operators.frames import replace_sentinel
 from rotorwear.operators.power import producing, wind_bin
-from rotorwear.operators.registers import attach_farm, attach_turbine
+from rotorwear.operators.registers import attach_elevation, attach_turbine
 from rotorwear.session import broadcast_if_small, materialize
 
 # Wind speed decides most of the output, and is resolved twice as finely as the other inputs.
@@ -52,7 +52,7 @@ class PowerBaseline:
 
 def add_conditions(telemetry: DataFrame, turbines: DataFrame, farms: DataFrame) -> DataFrame:
     """Give readings the model's inputs and their ``life_year``."""
-    readings = attach_farm(attach_turbine(telemetry, turbines, "wtg_model_id", "cod_date"), farms, "elevation_m")
+    readings = attach_elevation(attach_turbine(telemetry, turbines, "wtg_model_id", "cod_date"), farms)
     return replace_sentinel(readings, ["tem_out", "wind_dir"]).withColumns(
         {
             "life_year": life_year(day_of("reading_ts")),

@@ -13,7 +13,7 @@ from rotorwear.operators.frames import stack
 from rotorwear.operators.operating_history import CUT_IN_WIND, CUT_OUT_WIND, HIGH_WIND
 from rotorwear.operators.quantiles import exact_quantiles
 from rotorwear.operators.readings import add_density_adjustment, dated
-from rotorwear.operators.registers import attach_farm, attach_rotor, attach_turbine
+from rotorwear.operators.registers import attach_elevation, attach_rotor, attach_turbine
 from rotorwear.session import broadcast_if_small, fits_broadcast, materialize
 
 # Differences of power or energy below this many kW or kWh are taken for rounding.
@@ -80,7 +80,7 @@ def power_curve(telemetry: DataFrame, turbines: DataFrame, farms: DataFrame) ->
     """
     keys = ["wtg_model_id", "wind_bin_tenths"]
     readings = _with_model(producing(telemetry).where(all_present(sensor_value("tem_out"))), turbines)
-    adjusted = add_density_adjustment(attach_farm(readings, farms, "elevation_m"))
+    adjusted = add_density_adjustment(attach_elevation(readings, farms))
     binned = adjusted.withColumn("wind_bin_tenths", physics.wind_speed_tenths("wind_speed_adj").cast("int"))
     counts = materialize(binned.groupBy(*keys, "power_kw").count()).where(all_present("wind_bin_tenths"))
 

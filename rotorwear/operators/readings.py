@@ -12,7 +12,7 @@ from rotorwear.functions.values import all_present, or_zero, sensor_value
 from rotorwear.functions.weather import direction_components
 from rotorwear.operators.frames import ensure_column, fill_zero
 from rotorwear.operators.ranking import number_in_time
-from rotorwear.operators.registers import attach_farm, attach_rotor
+from rotorwear.operators.registers import attach_elevation, attach_rotor
 from rotorwear.schemas import require_columns
 from rotorwear.session import TASK_ROW_LIMIT, broadcast_if_small, materialize
 
@@ -93,7 +93,7 @@ def enrich_readings(telemetry: DataFrame, turbines: DataFrame, models: DataFrame
     Ids are never filled.
     """
     readings = require_columns(ensure_column(telemetry), ["reading_ts", "wpp_id", "wtg_id", *CHANNELS], "telemetry")
-    enriched = attach_farm(attach_rotor(dated(readings), turbines, models), farms, "elevation_m")
+    enriched = attach_elevation(attach_rotor(dated(readings), turbines, models), farms)
     keys = [name for name in READING_KEYS if name in readings.columns]
     return fill_zero(enriched.select(*keys, *_ENRICHED_MEASURES), _ENRICHED_MEASURES)
 

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwear.schemas import TURBINES, require_columns
+from rotorwear.session import is_auto_broadcast
 
 TURBINE_ATTRIBUTES = ("oem_id", "wtg_model_id", "cod_date")
 
+# The join keys over which one farm's readings are spread. A farm has thousands of readings, so its copies cost little.
+FARM_SALTS = 256
+
 
 def attach_turbine(df: DataFrame, turbines: DataFrame, *attributes: str) -> DataFrame:
     """Add the named attributes of each row's turbine."""
@@ -23,6 +27,20 @@ def attach_farm(df: DataFrame, farms: DataFrame, *attributes: str) -> DataFrame:
     return df.join(farms.select("wpp_id", *attributes), "wpp_id", "left")
 
 
+def attach_elevation(readings: DataFrame, farms: DataFrame, salts: int = FARM_SALTS) -> DataFrame:
+    """Add the ``elevation_m`` of each reading's farm.
+
+    One farm may hold a large share of all readings. If the register is too large to broadcast, each farm is
+    therefore repeated under ``salts`` join keys, of which a reading's turbine and time choose one.
+    """
+    elevations = require_columns(farms, ["wpp_id", "elevation_m"], "farms").select("wpp_id", "elevation_m")
+    if is_auto_broadcast(elevations):
+        return attach_farm(readings, elevations, "elevation_m")
+    salted = readings.withColumn("farm_salt", F.pmod(F.hash("wtg_id", "reading_ts"), F.lit(salts)))
+    repeated = elevations.withColumn("farm_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, ["wpp_id", "farm_salt"], "left").drop("farm_salt")
+
+
 def turbine_specs(turbines: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``rotor_diameter_m`` to any table that has a ``wtg_model_id``."""
     require_columns(models, ["wtg_model_id", "rotor_diameter_m"], "turbine_models")

@@ -85,6 +85,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def is_auto_broadcast(df: DataFrame) -> bool:
+    """Tell, without running a job, whether Spark estimates a table to be within its own limit for broadcasts."""
+    limit_bytes = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit_bytes
+
+
 def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure a flat, materialized table and tell whether it is small enough to send to every executor."""
     text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rotorwear.operators.registers import attach_elevation
 from rotorwear.operators.weather import attach_weather
 from rotorwear.plans import inspections, telemetry, weather
-from rotorwear.session import broadcast_if_small, run_concurrently, shared_folder
+from rotorwear.session import broadcast_if_small, run_concurrently, shared_folder, small_table
 from rotorwear.sources.fleet import FleetData
 
 
@@ -63,6 +64,19 @@ def test_a_flood_of_readings_at_one_farm_and_time_is_split(spark, odd_fleet, pla
     assert "skew=true" in plan_of(joined)
 
 
+def test_one_turbines_readings_are_spread_over_all_tasks_to_meet_a_shuffled_register(spark, many_tasks):
+    readings = spark.range(40_000).select(
+        F.when(F.col("id") % 10 > 0, 1).when(F.col("id") % 20 == 0, 99).cast("long").alias("wpp_id"),
+        F.lit(7).alias("wtg_id"),
+        F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, 0, int(id))").alias("reading_ts"),
+    )
+    farms = small_table(spark, [(1, 450.0), (2, 10.0)], "wpp_id long, elevation_m double")
+    tallies = attach_elevation(readings, farms).groupBy("elevation_m", F.spark_partition_id()).count().collect()
+    assert sum(n for elevation, _, n in tallies if elevation == 450) == 36_000
+    assert sum(n for elevation, _, n in tallies if elevation is None) == 4_000
+    assert max(n for _, _, n in tallies) < 8_000
+
+
 def test_top_turbines_are_chosen_before_a_site_is_brought_together(spark, sample_fleet, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(inspections.repair_priority(spark, sample_fleet)))
 
