@@ -18,9 +18,11 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of at most ``max_examples`` documents, drawn by a hash of their ids.
 
-    The bound makes the drawn ids small enough to broadcast, so that no text is shuffled to meet its label.
+    The bound makes the drawn ids small enough to broadcast, so that no other text is shuffled. An id is one example
+    however often it is repeated; if it has several texts, the last in sort order stands for it.
     """
     rows = texts(docs)
     present = known_labels(labels, column).join(rows, "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return store(rows.join(F.broadcast(drawn), "doc_id"), "examples")
+    examples = rows.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return store(examples, "examples")
