@@ -1,16 +1,19 @@
 """Removing boilerplate lines by the templates that they share, after the Drain log parser.
 
 Lines descend a tree of fixed depth: first by their number of tokens, then by each of their leading tokens. A token
-with a digit in it is a variable field from the start. In a leaf, a token that too few lines have at its position
-becomes a variable field as well, and what is left is the line's template. Unlike in a sequential parser, the
-templates do not depend on the order of the lines. Everything here runs in the JVM.
+with a digit in it is a variable field from the start. In a leaf, a line's tokens are ranked by how many lines have
+them at their position. The commonest are the line's template, and the others become variable fields as well. Counts
+are only compared with each other, so a field stays variable however often its values recur. Unlike in a sequential
+parser, the templates do not depend on the order of the lines. Everything here runs in the JVM.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwear.llm.stages import Scratch, shuffled, store, summarize
-from rotorwear.llm.text import TEXT_KEY, counting, keyed_texts, words
+from rotorwear.llm.text import TEXT_KEY, counting, keyed_texts, using, words
 
 VARIABLE = "<*>"
 
@@ -22,18 +25,16 @@ def drop_template_lines(
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_dropped``.
 
-    A line is generalised only if at least the share ``similarity`` of its tokens is left; otherwise it is its
-    own template. Blank lines and lines of nothing but variable fields always stay, so a null or empty text comes
-    back as one empty line. Repeated rows get equal results. Rows without a ``doc_id`` are left as they are.
+    A template keeps at least the share ``similarity`` of a line's tokens, and at least one without a digit. Blank
+    lines and lines of nothing but variable fields always stay, so a null or empty text comes back as one empty
+    line. Repeated rows get equal results. Rows without a ``doc_id`` are left as they are.
     """
     rows = keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
         leaves = scratch.store(_place_lines(rows, leading_tokens))
         suspects = scratch.store(_line_numbers(_recurring(leaves, "leaf", min_docs)))
         lines = scratch.store(_parse_lines(rows.join(shuffled(suspects), TEXT_KEY), leading_tokens))
-        templates = scratch.store(_templates(lines, min_docs, similarity))
-        templated = scratch.store(lines.join(templates, "shape").select(*TEXT_KEY, "number", "template"))
-        dropped = store(_line_numbers(_recurring(templated, "template", min_docs)), "template-lines")
+        dropped = store(_line_numbers(_boilerplate(lines, min_docs, similarity, scratch)), "template-lines")
 
     marked = rows.join(shuffled(dropped), TEXT_KEY, "left").select(
         "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("numbers", F.array()).alias("numbers")
@@ -90,19 +91,39 @@ def _parse_lines(rows: DataFrame, leading_tokens: int) -> DataFrame:
     )
 
 
-def _templates(lines: DataFrame, min_support: int, similarity: float) -> DataFrame:
+def _boilerplate(lines: DataFrame, min_docs: int, similarity: float, scratch: Scratch) -> DataFrame:
+    """The lines whose template occurs in enough documents.
+
+    The values in a frequent template's fields can outrank the constants of a rare one in the same leaf. A leaf that
+    loses lines is therefore ranked again without them, until it loses no more.
+    """
+    found = []
+    while not found or not lines.isEmpty():
+        templates = scratch.store(_templates(lines, similarity))
+        templated = scratch.store(lines.drop("tokens").join(shuffled(templates), "shape"))
+        recurring = scratch.store(_recurring(templated, "template", min_docs).drop("template"))
+        found.append(recurring)
+        others = lines.join(shuffled(recurring), [*TEXT_KEY, "number"], "left_anti")
+        others = scratch.store(others.join(summarize(recurring, ["leaf"]), "leaf", "left_semi"))
+        lines = scratch.store(_recurring(others, "leaf", min_docs))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _templates(lines: DataFrame, similarity: float) -> DataFrame:
     """The ``template`` of each ``shape`` that has a literal token."""
     shapes = lines.groupBy("leaf", "shape", "tokens").agg(F.count("*").alias("n_lines"))
     cells = shapes.select("leaf", "shape", "n_lines", F.posexplode("tokens").alias("position", "token"))
     cell = ["leaf", "position", "token"]
-    support = summarize(cells, cell, (F.sum("n_lines") >= min_support).alias("constant"))
-    fields = F.sort_array(F.collect_list(F.struct("position", "token", "constant"))).alias("fields")
-    judged = cells.join(support, cell).groupBy("shape").agg(fields, F.count_if("constant").alias("n_constant"))
-
-    generalised = F.transform("fields", lambda field: F.when(field["constant"], field["token"]).otherwise(VARIABLE))
-    is_similar = F.col("n_constant") >= similarity * F.size("fields")
-    return (
-        judged.select("shape", F.when(is_similar, generalised).otherwise(F.col("fields.token")).alias("tokens"))
-        .where(F.exists("tokens", lambda token: token != VARIABLE))
-        .select("shape", _digest(F.col("tokens")).alias("template"))
+    support = summarize(cells, cell, F.sum("n_lines").alias("support"))
+    fields = F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields")
+    literal_support = F.max(F.when(F.col("token") != VARIABLE, F.col("support"))).alias("literal_support")
+    counted = cells.join(support, cell).groupBy("shape").agg(fields, literal_support)
+
+    def generalised(cutoff: Column) -> Column:
+        return F.transform("fields", lambda field: F.when(field.support >= cutoff, field.token).otherwise(VARIABLE))
+
+    n_constant = F.ceil(similarity * F.size("fields")).cast("int")
+    cutoff = F.least(F.get(F.sort_array("fields.support", asc=False), n_constant - 1), "literal_support")
+    return counted.where(F.col("literal_support").isNotNull()).select(
+        "shape", _digest(using(cutoff, generalised)).alias("template")
     )

@@ -1,12 +1,26 @@
 """Dropping lines by their templates."""
 
+import random
 from collections import Counter
+from itertools import product
+
+import pytest
 
 from rotorwear.llm.line_dedup import drop_template_lines
 from tests.llm.corpus import documents, odd_rows, prose
 
 # The names and notices are made up for the test.
 NAMES = ["ana", "bo", "cy", "dee", "eli", "fay"]
+STEMS = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+EDITED = "This page was last edited by {}son in {}ville"
+
+
+def filled(template, seed):
+    return template.format(*random.Random(seed).choices(STEMS, k=2))
+
+
+def remaining_texts(spark, texts):
+    return [row.text for row in sorted(drop_template_lines(documents(spark, list(enumerate(texts)))).collect())]
 
 
 def test_recurring_templates_go_and_everything_else_stays(spark):
@@ -35,5 +49,29 @@ def test_recurring_templates_go_and_everything_else_stays(spark):
     assert Counter(map(tuple, drop_template_lines(documents(spark, rows)).collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("n_docs", [100, 5_000, 20_000])
+def test_a_template_with_two_fields_goes_however_often_their_values_recur(spark, n_docs):
+    clean = [f"This page was {prose(doc_id, 6, STEMS)}\n{prose(doc_id, 12)}" for doc_id in range(n_docs)]
+    remaining = remaining_texts(spark, [f"{filled(EDITED, doc_id)}\n{text}" for doc_id, text in enumerate(clean)])
+    assert sum("last edited by" in text for text in remaining) == 0
+    assert remaining == clean
+
+
+def test_rare_templates_go_beside_a_frequent_one_with_the_same_start_and_values(spark):
+    boilerplate = [
+        *(filled(EDITED, seed) for seed in range(20_000)),
+        *(filled("This page was first written for {}son near {}ville", seed) for seed in range(5)),
+        *["This page was left blank on purpose, dear reader"] * 5,
+    ]
+    too_rare = [filled("This page was once read to {}son outside {}ville", seed) for seed in range(4)]
+    remaining = remaining_texts(spark, too_rare + boilerplate)
+    assert remaining[:4] == too_rare and not any(remaining[4:])
+
+
+def test_lines_of_mostly_numbers_go_only_if_they_share_a_word(spark):
+    clean = [f"1 2 3 4 {name}" for name in NAMES]
+    assert remaining_texts(spark, [f"{text}\n5 6 7 8 views" for text in clean]) == clean
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_template_lines(documents(spark, [])).isEmpty()
