@@ -18,14 +18,11 @@ from rotorwear.functions.statistics import uniform_draw
 from rotorwear.llm.labels import MAX_EXAMPLES, labelled_sample
 from rotorwear.llm.rules import Condition, Rule
 from rotorwear.llm.stages import Scratch
-from rotorwear.llm.statistics import FEATURES, text_statistics
+from rotorwear.llm.statistics import FEATURES, SEGMENT_WORDS, text_statistics
 from rotorwear.llm.text import evaluated_once
 
 THRESHOLD = 0.7
 
-# The share of distinct words reveals repetition too, at a fraction of the cost of comparing windows.
-INPUTS = [name for name in FEATURES if name != "repeat_share"]
-
 
 @dataclass(frozen=True)
 class RuleEnsemble:
@@ -67,24 +64,25 @@ def fit_rule_ensemble(
 
     A larger ``penalty`` leaves fewer rules. The examples' statistics are blurred by up to the share ``jitter``, so
     that thresholds with room on both sides win over those that only just fit. With no bad example every document
-    scores 1, and with only bad ones 0.
+    scores 1, and with only bad ones 0. Otherwise each long good example is joined by a bad twin that loops a passage.
     """
 
     def blurred(name: str) -> Column:
-        return (F.col(name) * (1 + jitter * (2 * uniform_draw(*INPUTS, purpose=name) - 1))).alias(name)
+        return (F.col(name) * (1 + jitter * (2 * uniform_draw(*FEATURES, purpose=name) - 1))).alias(name)
 
     measured = text_statistics(labelled_sample(docs, labels, label, max_examples))
-    examples = measured.select((F.col("document.label") != 0).cast("double").alias("label"), *map(blurred, INPUTS))
     with Scratch(docs.sparkSession) as scratch:
-        # The bounded sample is put in one order, so that the trees do not depend on how the input was split.
-        examples = scratch.store(examples.repartition(1).sortWithinPartitions(*examples.columns))
-        n_examples, n_bad = examples.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
+        judged = scratch.store(measured.select((F.col("document.label") != 0).cast("double").alias("label"), *FEATURES))
+        n_examples, n_bad = judged.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
         if n_bad in (0, n_examples):
             return RuleEnsemble(-math.inf if n_bad else math.inf)
 
+        examples = judged.unionByName(_looped_twins(judged)).select("label", *map(blurred, FEATURES))
+        # The bounded sample is put in one order, so that the trees do not depend on how the input was split.
+        examples = scratch.store(examples.repartition(1).sortWithinPartitions(*examples.columns))
         forest = RandomForestClassifier(
             numTrees=n_trees, maxDepth=max_depth, maxBins=1024, featureSubsetStrategy="0.6", seed=0
-        ).fit(_with_features(examples, map(F.col, INPUTS)))
+        ).fit(_with_features(examples, map(F.col, FEATURES)))
         rules = sorted({rule for tree in forest.trees for rule in _paths(tree._java_obj.rootNode(), Rule())})
         if not rules:
             return RuleEnsemble(math.log((n_examples - n_bad) / n_bad))
@@ -97,6 +95,16 @@ def fit_rule_ensemble(
     return RuleEnsemble(fitted.intercept, tuple((rule, weight) for rule, weight in terms if weight))
 
 
+def _looped_twins(judged: DataFrame) -> DataFrame:
+    """Each good example of at least two segments as a bad one, with the statistics that it would have as a loop.
+
+    A loop of a long passage differs from clean prose in ``repeat_share`` alone. Labels whose repetitive texts all have
+    few distinct words would not teach the trees to look there.
+    """
+    long_and_good = judged.where((F.col("label") == 1) & (F.col("n_words") >= 2 * SEGMENT_WORDS))
+    return long_and_good.withColumns({"label": F.lit(0.0), "repeat_share": F.lit(1.0)})
+
+
 def _with_features(examples: DataFrame, values: Iterator[Column]) -> DataFrame:
     vector = array_to_vector(F.array(*(value.cast("double") for value in values)))
     return examples.select("label", vector.alias("features"))
@@ -106,7 +114,7 @@ def _paths(node, rule: Rule) -> Iterator[Rule]:
     """The rules that lead to the nodes below a node of an MLlib tree, which ``rule`` leads to."""
     if node.numDescendants():
         split = node.split()
-        feature, threshold = INPUTS[split.featureIndex()], split.threshold()
+        feature, threshold = FEATURES[split.featureIndex()], split.threshold()
         for above, child in ((False, node.leftChild()), (True, node.rightChild())):
             longer = Rule(tuple(sorted((*rule.conditions, Condition(feature, above, threshold)))))
             yield longer

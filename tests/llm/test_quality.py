@@ -85,6 +85,24 @@ def test_the_rule_ensemble_scores_unseen_documents(spark):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_the_rule_ensemble_rejects_a_long_passage_looped_on_one_line(spark):
+    # The loops are made up for the test. They are as long as the clean texts, and as varied within any 100 words.
+    rows = [(doc_id, prose(doc_id, 600) if doc_id % 3 else " ".join([prose(doc_id, 150)] * 4)) for doc_id in range(360)]
+    labels = labels_table(spark, [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(300)])
+    kept = fit_rule_ensemble(documents(spark, rows), labels).keep_good(documents(spark, rows[300:]))
+    assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id in range(300, 360) if doc_id % 3]
+
+
+def test_long_loops_are_rejected_even_if_none_is_labelled(spark):
+    clean = [(doc_id, prose(doc_id, doc_id - 800)) for doc_id in range(1000, 1600, 6)]
+    labels = labels_table(spark, [*LABELS, *((doc_id, 1) for doc_id, _ in clean)])
+    model = fit_rule_ensemble(documents(spark, ROWS + clean), labels)
+    # The loops and the refrain are made up for the test.
+    unseen = [(times, " ".join([prose(2000, 150)] * times)) for times in (1, 2, 4, 30)]
+    with_refrain = (0, f"{prose(2001, 600)} {prose(2001, 20)}")
+    assert sorted(row.doc_id for row in model.keep_good(documents(spark, [with_refrain, *unseen])).collect()) == [0, 1]
+
+
 @pytest.mark.parametrize("labels, score", [([], 1.0), ([(1, 1)], 1.0), ([(1, 0)], 0.0), ([(1, 0), (2, 1)], 0.5)])
 def test_labels_that_allow_no_rule_give_a_constant_score(spark, labels, score):
     docs = documents(spark, [(1, "the same"), (2, "the same")])
