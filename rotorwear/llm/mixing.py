@@ -1,11 +1,13 @@
 """Mixing a corpus to target weights when documents belong to their domains only by degree.
 
 A classifier gives each document a posterior over the domains, so that a document which is used ``rate`` times adds
-``rate × tokens × posterior`` expected tokens to each. Projected gradient descent finds rates between 0 and a ceiling
+``rate × tokens × posterior`` expected tokens to each. Projected gradient descent finds nonnegative rates
 whose totals are closest to the targets in least squares. The rates stay in a distributed table: a step is one
 aggregation, which returns a number per domain, followed by a column expression.
 """
 
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +22,7 @@ from rotorwear.llm.labels import MAX_EXAMPLES, labelled_sample
 from rotorwear.llm.stages import shuffled, store
 from rotorwear.llm.text import TEXT_KEY, counting, keyed_texts, whole_row, whole_text, words
 
-MAX_RATE = 4.0
+log = logging.getLogger(__name__)
 
 # Naive Bayes takes every word for new evidence. Letting a text count for no more than so many keeps posteriors soft.
 _EVIDENCE_WORDS = 8
@@ -70,15 +72,16 @@ def mixing_rates(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     seed: int = 0,
 ) -> DataFrame:
     """Add to :meth:`DomainClassifier.classify` each row's ``rate`` and the whole number ``n_copies`` drawn from it.
 
     The targets are ``total_tokens``, by default the size of the corpus, shared out by ``weights``. A domain without
     a weight has the target 0, and weights of domains that the classifier does not know are ignored. If none is left
-    there is nothing to aim at, and every text stays once. Targets that no rates up to ``max_rate`` reach are
-    approached as nearly as possible. Null, empty and blank texts get the rate 0; repeated rows count each time.
+    there is nothing to aim at, and every text stays once. Rates have no ceiling unless ``max_rate`` sets one. Targets
+    out of reach are approached as nearly as possible, with a warning. Null, empty and blank texts get the rate 0;
+    repeated rows count each time.
     """
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights cannot be negative")
@@ -104,30 +107,34 @@ def fit_rates(
     rated: DataFrame,
     shares: np.ndarray,
     total_tokens: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 200,
 ) -> DataFrame:
     """Move ``rate`` until the expected totals of ``n_tokens`` by ``posterior`` are ``shares`` of ``total_tokens``.
 
     Residuals are weighted by the inverse of the domains' overlap, which makes 1 the ideal step however soft the
-    memberships are. Descent ends when no total moves by more than the share ``tolerance`` of all tokens.
+    memberships are. Descent ends when no total moves by more than the share ``tolerance`` of all tokens, or
+    after ``max_steps``. If a total is then further than that from its target, a warning gives totals and targets.
     """
     membership = [F.col("posterior")[domain] for domain in range(len(shares))]
     overlap = _token_sums(rated, [a * b for a in membership for b in membership]).reshape(len(shares), -1)
     targets = shares * (overlap.sum() if total_tokens is None else total_tokens)
     weighting = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
 
-    previous = np.full(len(shares), np.inf)
+    usage = [F.col("rate") * share for share in membership]
+    previous, totals = np.full(len(shares), np.inf), _token_sums(rated, usage)
     for step in range(1, max_steps + 1):
-        totals = _token_sums(rated, [F.col("rate") * share for share in membership])
         if min(np.abs(totals - targets).max(), np.abs(totals - previous).max()) <= tolerance * targets.sum():
             break
         gradient = sum(share * slope for share, slope in zip(membership, (weighting @ (totals - targets)).tolist()))
         rated = rated.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate)))
         if step % _STEPS_PER_TABLE == 0:
             rated = store(rated, "mixing-rates")
-        previous = totals
+        previous, totals = totals, _token_sums(rated, usage)
+    if np.abs(totals - targets).max() > tolerance * targets.sum():
+        reached, wanted = totals.round(1).tolist(), targets.round(1).tolist()
+        log.warning("The mix misses its targets: %s tokens by domain instead of %s", reached, wanted)
     return rated
 
 

@@ -55,6 +55,27 @@ def test_rates_stay_within_their_bounds(spark, max_rate, reached):
         assert fitted[0].rate == max_rate
 
 
+def test_a_rare_domain_is_repeated_until_it_meets_its_weight(spark, caplog):
+    docs = documents(spark, [row for row in ROWS if row[0] % 4 or row[0] < 12])
+    classifier = fit_domain_classifier(docs, domain_labels(spark, 12))
+    rates = mixing_rates(docs, classifier, {"north": 1, "south": 1})
+    assert totals(rates.collect()) == pytest.approx([4590, 4590], rel=0.001)
+    assert apply_mix(docs, rates).where("doc_id % 4 = 0").count() == pytest.approx(4590 / 60, abs=3)
+    assert "misses its targets" not in caplog.text
+
+
+@pytest.mark.parametrize(
+    "posterior, limits",
+    [([1.0, 0.0], {"max_rate": 1.0}), ([0.8, 0.2], {"max_steps": 1}), ([0.6, 0.4], {})],
+    ids=["ceiling", "too few steps", "out of reach"],
+)
+def test_missed_targets_are_reported_with_the_totals_reached(spark, caplog, posterior, limits):
+    rows = [(100, posterior, 1.0), (100, [0.5, 0.5], 1.0), (100, [0.0, 1.0], 1.0)]
+    table = small_table(spark, rows, "n_tokens long, posterior array<double>, rate double")
+    reached = totals(fit_rates(table, np.array([0.75, 0.25]), **limits).collect())
+    assert f"{reached.round(1).tolist()} tokens by domain instead of [225.0, 75.0]" in caplog.text
+
+
 @pytest.mark.parametrize("n_labelled", [0, 1])
 def test_with_fewer_than_two_domains_every_text_stays_once(spark, n_labelled):
     docs = documents(spark, [*ROWS[:5], (6, prose(6, 60_000))])
