@@ -66,7 +66,7 @@ def telemetry_deduplicate(spark: SparkSession, data_dir: str, output_dir: str |
     store.write(unattributable.withColumn("reason", reason), "quarantined_readings")
 
     by_site = nulls_for_nan(compact_readings(telemetry)).withColumn("site_key", site_key("site"))
-    writer = files.overwriting(by_site.hint("rebalance", "site_key")).option("partitionOverwriteMode", "static")
+    writer = files.overwriting(by_site).option("partitionOverwriteMode", "static")
     writer.partitionBy("site_key").parquet(store.path("current_readings"))
     current = spark.read.schema(by_site.schema).parquet(store.path("current_readings"))
     return current.select(

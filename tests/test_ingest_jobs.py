@@ -1,13 +1,16 @@
 """What the ingest jobs store: quarantines that account for every row, and upserts that can be repeated."""
 
+import re
 from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rotorwear.operators.readings import compact_readings
 from rotorwear.plans import ingest, ingest_sql, power, telemetry, telemetry_sql
 from rotorwear.schemas import TELEMETRY
+from rotorwear.sources import files
 from rotorwear.sources.fleet import FleetData, Inputs
 from rotorwear.sources.stores import ParquetStore
 from tests.odd_fleet import SITES, odd_tables
@@ -46,6 +49,44 @@ def test_a_stuck_clock_is_compacted_like_any_other_time(spark):
     assert_same_rows(compacted.select("reading_id", "n_versions", "n_rows"), [(199, 200, 400), (999, 1, 1)])
 
 
+def test_readings_are_shuffled_once_on_their_way_to_the_site_folders(spark, odd_fleet, tmp_path, monkeypatch, capsys):
+    overwriting = files.overwriting
+
+    def explaining(df):
+        df.explain()
+        return overwriting(df)
+
+    monkeypatch.setattr(files, "overwriting", explaining)
+    ingest.telemetry_deduplicate(spark, odd_fleet, str(tmp_path))
+    assert len(re.findall(r"\bExchange ", capsys.readouterr().out)) == 1
+
+
+def test_compaction_leaves_small_tasks_with_few_sites_each(spark):
+    rows = [
+        {"reading_id": number, "site": f"S{number % 5}", "wtg_id": number, "reading_ts": datetime(2020, 1, 1)}
+        for number in range(10_000)
+    ]
+    compacted = compact_readings(frame(spark, "telemetry", rows), task_limit=1000)
+    placed = compacted.select(F.spark_partition_id(), "site").collect()
+    sizes = Counter(task for task, _ in placed)
+    assert sizes.total() == 10_000 and max(sizes.values()) <= 1000
+    assert len(set(placed)) < len(sizes) + 5
+
+
+def test_a_correction_replaces_a_reading_that_named_another_site(spark):
+    versions = [(1, "A"), (1, "Z"), (2, "Z"), (2, None), (3, None), (3, ""), (4, "M")]
+    rows = [
+        {"reading_id": number, "site": site, "wtg_id": wtg_id, "reading_ts": datetime(2020, 1, 1)}
+        for number, (wtg_id, site) in enumerate(versions)
+    ]
+    readings = frame(spark, "telemetry", rows)
+    assert_same_rows(
+        compact_readings(readings).select("wtg_id", "site", "n_versions"),
+        [(1, "Z", 2), (2, None, 2), (3, "", 2), (4, "M", 1)],
+    )
+    assert_same_rows(compact_readings(readings.drop("site")).select("reading_id"), [(1,), (3,), (5,), (6,)])
+
+
 def test_bad_register_lines_are_quarantined_with_their_text(spark, odd_fleet, tmp_path):
     parsed = ingest.register_csv_load(spark, odd_fleet, str(tmp_path)).collect()
     text = {line["line_id"]: line["line_text"] for line in odd_tables()["register_lines"]}
