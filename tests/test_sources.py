@@ -82,6 +82,19 @@ def test_a_reading_without_a_site_is_refused_rather_than_lost(spark, tmp_path, r
         write_site_datasets(telemetry, f"{tmp_path}/telemetry")
 
 
+@pytest.mark.parametrize("rainfall", [None, 1.0])
+def test_one_split_of_one_site_is_shared_among_writing_tasks(spark, tmp_path, configure, rainfall):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    rows = [{"reading_id": number, "site": "A", "wtg_id": number, "rainfall": rainfall} for number in range(6000)]
+    write_site_datasets(frame(spark, "telemetry", rows).coalesce(1), f"{tmp_path}/telemetry")
+
+    stored = spark.read.parquet(f"{tmp_path}/telemetry/A_tenAvg.parquet")
+    ids, paths = zip(*stored.select("reading_id", F.input_file_name()).collect())
+    assert sorted(ids) == list(range(6000))
+    assert max(Counter(paths).values()) < 3000
+
+
 def test_one_site_that_lacks_a_sensor_is_named(spark, tmp_path):
     readings = frame(spark, "telemetry", [{}]).drop("site")
     readings.write.parquet(f"{tmp_path}/A_tenAvg.parquet")
