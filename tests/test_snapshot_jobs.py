@@ -1,7 +1,7 @@
 """The snapshot jobs: a case worked by hand, their outputs, restarts and refreshes."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -101,6 +101,23 @@ def test_exports_may_have_text_ids_fractional_scores_and_a_time_of_day(spark, tm
     assert csv_files(tmp_path / "output" / "fleet")
 
 
+def test_one_turbines_long_history_is_exported_by_many_tasks_and_counted_whole(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    text_id = {"wtg_id": F.concat(F.lit("T"), "wtg_id")}
+    history = [reading(1, datetime(2018, 1, 10) - timedelta(hours=hour), 8.0, 2.0, 10.0, 0.0) for hour in range(6000)]
+    paths = [f"{tmp_path}/{name}" for name in ("flights", "scada", "assets.csv", "types.csv")]
+    frame(spark, "inspections", DEFECTS[:2]).withColumns(text_id).write.parquet(paths[0])
+    write_site_datasets(frame(spark, "telemetry", history).withColumns(text_id).coalesce(1), paths[1])
+    Path(paths[2]).write_text("WTG_ID,OEM_ID,WTG_Model_ID,COD_Date\nT1,1,100,2017-01-01\n")
+    Path(paths[3]).write_text("WTG_Model_ID,Rotor_Diameter_m\n100,100\n")
+
+    exported = spark.read.parquet(f"{paths[1]}/A_tenAvg.parquet")
+    assert max(n for _, n in exported.groupBy("_metadata.file_name").count().collect()) < 3000
+    snapshot = snapshots.export_snapshot(spark, *paths, f"{tmp_path}/output")
+    assert_same_rows(snapshot.select("wtg_id", "turbulence_turbine"), [("T1", 6000 * 2.0 / 8.0)])
+
+
 def test_any_number_of_sites_is_reported(spark, tmp_path):
     misspelt = [{**DEFECTS[0], "site": f"site {number}"} for number in range(12_000)]
     data_dir = write_tables(tmp_path / "data", telemetry=READINGS, inspections=DEFECTS + misspelt, **REGISTERS)
