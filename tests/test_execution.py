@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rotorwear.operators import snapshots
 from rotorwear.operators.registers import attach_elevation
 from rotorwear.operators.weather import attach_weather
 from rotorwear.plans import inspections, telemetry, weather
-from rotorwear.session import broadcast_if_small, run_concurrently, shared_folder, small_table
+from rotorwear.session import broadcast_if_small, materialize, run_concurrently, shared_folder, small_table
 from rotorwear.sources.fleet import FleetData
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -77,6 +79,24 @@ def test_one_turbines_readings_are_spread_over_all_tasks_to_meet_a_shuffled_regi
     assert max(n for _, _, n in tallies) < 8_000
 
 
+def test_readings_are_not_sorted_to_meet_shuffled_inspections(spark, odd_fleet, plan_of, many_tasks, monkeypatch):
+    data = FleetData(spark, odd_fleet)
+    morning = F.expr("CAST(inspect_date AS timestamp_ntz) + INTERVAL 9 HOURS")
+    inputs = data.inspections.withColumn("inspect_ts", morning), data.telemetry, data.turbines, data.turbine_models
+    by_broadcast, plans = snapshots.timed_snapshot(*inputs).collect(), []
+
+    def explained(df):
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr(snapshots, "fits_broadcast", lambda _: False)
+    monkeypatch.setattr(snapshots, "materialize", explained)
+    assert by_broadcast
+    assert_same_rows(snapshots.timed_snapshot(*inputs), by_broadcast)
+    (over_readings,) = [plan for plan in plans if "rotor_spd" in plan]
+    assert "ShuffledHashJoin" in over_readings and "SortMergeJoin" not in over_readings
+
+
 def test_top_turbines_are_chosen_before_a_site_is_brought_together(spark, sample_fleet, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(inspections.repair_priority(spark, sample_fleet)))
 

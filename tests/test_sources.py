@@ -95,6 +95,38 @@ def test_one_split_of_one_site_is_shared_among_writing_tasks(spark, tmp_path, co
     assert max(Counter(paths).values()) < 3000
 
 
+def rows_per_file(spark, pattern: str) -> list[int]:
+    return [n for _, n in spark.read.parquet(pattern).groupBy("_metadata.file_path").count().collect()]
+
+
+def test_readings_that_compress_well_are_not_left_to_one_writing_task(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    readings = spark.range(1_000_000).selectExpr("'A' AS site", "id div 100 AS wtg_id", "0D AS rainfall")
+    write_site_datasets(readings, f"{tmp_path}/telemetry")
+
+    sizes = rows_per_file(spark, f"{tmp_path}/telemetry/A_tenAvg.parquet")
+    assert sum(sizes) == 1_000_000 and max(sizes) < 500_000
+
+
+@pytest.mark.parametrize("n_readings, wtg_id", [(10_000, "id div 5"), (40_000, "id div 5"), (20_000, "bigint(NULL)")])
+def test_more_readings_make_more_writing_tasks_rather_than_larger_ones(spark, tmp_path, n_readings, wtg_id):
+    readings = spark.range(n_readings).selectExpr(
+        "id AS reading_id",
+        "IF(id < 100, 'SMALL', 'LARGE') AS site",
+        f"{wtg_id} AS wtg_id",
+        "timestamp_ntz'2020-01-01 00:00:00' AS reading_ts",
+        "0D AS rainfall",
+    )
+    root = f"{tmp_path}/telemetry"
+    write_site_datasets(readings, root, rows_per_task=1000)
+
+    assert max(rows_per_file(spark, f"{root}/LARGE_tenAvg.parquet")) < 1300
+    assert len(rows_per_file(spark, f"{root}/SMALL_tenAvg.parquet")) <= 2
+    stored = scan_telemetry(spark, root, required=()).drop("has_rainfall")
+    assert sorted(stored.columns) == sorted(readings.columns)
+    assert_same_rows(stored.select(*readings.columns), readings)
+
+
 def test_one_site_that_lacks_a_sensor_is_named(spark, tmp_path):
     readings = frame(spark, "telemetry", [{}]).drop("site")
     readings.write.parquet(f"{tmp_path}/A_tenAvg.parquet")
